@@ -26,7 +26,7 @@ def click_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return clicklog.accepted_clicks(parsed_click_lines(spark, data_dir))
 
 
-_PARSED_LINES_SQL = r"""
+CLICK_LINE_PARSE_CTE = r"""
 WITH p AS (SELECT line_id, value, received, string_split(value, ',') AS parts FROM click_lines),
 t AS (
   SELECT line_id, value, received, len(parts) >= 3 AS enough,
@@ -41,7 +41,7 @@ parsed AS (
   SELECT *, coalesce(ms IS NOT NULL AND abs(ms) <= 9223372036854775, false) AS ok FROM m)
 """
 
-CLICK_LOG_INGEST_SQL = _PARSED_LINES_SQL + r"""
+CLICK_LOG_INGEST_SQL = CLICK_LINE_PARSE_CTE + r"""
 SELECT line_id, user_id, url, timezone('UTC', make_timestamp(ms * 1000)) AS ts
 FROM parsed WHERE ok
 """
@@ -52,7 +52,7 @@ def click_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return clicklog.rejected_lines(parsed_click_lines(spark, data_dir))
 
 
-CLICK_LOG_REJECTS_SQL = _PARSED_LINES_SQL + "SELECT line_id, value FROM parsed WHERE NOT ok"
+CLICK_LOG_REJECTS_SQL = CLICK_LINE_PARSE_CTE + "SELECT line_id, value FROM parsed WHERE NOT ok"
 
 
 def topic_click_rewrite(spark: SparkSession, data_dir: str,
@@ -77,7 +77,7 @@ def union_click_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed.unionByName(logged)
 
 
-UNION_CLICK_STREAMS_SQL = _PARSED_LINES_SQL + r"""
+UNION_CLICK_STREAMS_SQL = CLICK_LINE_PARSE_CTE + r"""
 SELECT 'page_events' AS source, event_id AS id, user_id, url, ts FROM page_events
 UNION ALL
 SELECT 'click_lines', line_id, user_id, url, timezone('UTC', make_timestamp(ms * 1000))
@@ -118,7 +118,7 @@ def union_watermark_trace(spark: SparkSession, data_dir: str) -> DataFrame:
                           wm.alias("watermark"))
 
 
-TOPIC_CLICK_REWRITE_SQL = _PARSED_LINES_SQL + r"""
+TOPIC_CLICK_REWRITE_SQL = CLICK_LINE_PARSE_CTE + r"""
 , f AS (
   SELECT line_id, user_id, url, make_timestamp(ms * 1000) AS t,
          coalesce(nullif(regexp_replace(lpad(CAST(((ms % 1000) + 1000) % 1000 AS VARCHAR), 3, '0'), '0+$', ''), ''), '0') AS frac
