@@ -9,6 +9,7 @@ the executor heap.
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -66,9 +67,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a shared folder"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; point it at a shared folder")
+        # A single-machine session has no executors elsewhere to lose, so a
+        # folder of its own machine serves.
+        root = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="eventide-checkpoints-"))
     return root.rstrip("/")
 
 
