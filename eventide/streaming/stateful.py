@@ -34,7 +34,7 @@ def _pair_with_previous(key: tuple, chunks: Iterator[pd.DataFrame],
     rows = pd.concat(list(chunks), ignore_index=True).sort_values(
         ["ts", "action_id"], kind="stable", ignore_index=True)
     prev_action = rows["action"].shift(1).astype(object)
-    prev_id = rows["action_id"].shift(1).astype("Int64")
+    prev_id = rows["action_id"].astype("Int64").shift(1)
     if state.exists:
         last_action, last_id = state.get
         prev_action.iloc[0] = last_action
