@@ -5,8 +5,8 @@ Words are cut at single spaces per line (lines end at line feeds); see
 ``eventide.functions.text.line_words``. A word as common as "the" is one
 aggregation key holding a large share of all occurrences, so the final
 count relies on partial aggregation before the shuffle, and the running
-trace uses a two-level ordered scan (per document, then per block of
-documents) instead of one window over all occurrences of a word.
+trace uses a two-level ordered scan (per block of documents, then per block
+of blocks) instead of one window over all occurrences of a word.
 """
 
 from __future__ import annotations
@@ -18,7 +18,9 @@ from eventide.functions.text import line_words, text_lines
 from eventide.operators.ordered import ordered_scan
 from eventide.sources.tables import read_table
 
-DOC_BLOCK = 1024
+# Documents per chunk of the running count, and chunks per super-chunk.
+DOCS_PER_CHUNK = 64
+CHUNKS_PER_SUPER = 1024
 
 
 def document_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -58,8 +60,8 @@ def word_count_running(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     words = document_words(docs)
     scanned = ordered_scan(words, ["word"], [F.col("doc_id"), F.col("pos")],
-                           F.col("doc_id"), position="cnt",
-                           super_chunk=lambda c: F.floor(c / DOC_BLOCK))
+                           F.floor(F.col("doc_id") / DOCS_PER_CHUNK), position="cnt",
+                           super_chunk=lambda c: F.floor(c / CHUNKS_PER_SUPER))
     return scanned.select("doc_id", "pos", "word", "cnt")
 
 
