@@ -5,7 +5,10 @@
         --checkpoint CK [--once]
 
 ``run`` executes a batch query over the tables in ``--input`` and writes
-its result to ``--output`` as parquet (replacing an earlier result).
+its result to ``--output`` as parquet (replacing an earlier result); routed
+results (clicks per route, late-data labels) get one folder per route or
+label, so too-late rows land in their own folder. ``word_count_files``
+reads ``--input`` as text files, line by line.
 ``stream`` starts a Structured Streaming job reading arriving files below
 ``--input``; with ``--once`` it processes what has arrived and stops,
 otherwise it runs until stopped. A restart with the same ``--checkpoint``
@@ -23,7 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from eventide.plans import (clicks, delivery, ingest, joins, lateness, payments, ranking,
                             rolling, rules, site_visits, timers, windows, words)
 from eventide.session import build_session
-from eventide.streaming import jobs, stateful
+from eventide.sinks import files
+from eventide.streaming import jobs, more, stateful
 
 BATCH: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "url_views_per_window": windows.url_views_per_window,
@@ -83,6 +87,7 @@ BATCH: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "periodic_pv_reports": timers.periodic_pv_reports,
     "word_count_batch": words.word_count_batch,
     "word_count_running": words.word_count_running,
+    "word_count_files": words.word_count_files,
     "click_file_sink": delivery.click_file_sink,
     "buffered_sink_batches": delivery.buffered_sink_batches,
     "latest_url_upsert": delivery.latest_url_upsert,
@@ -104,8 +109,26 @@ STREAM = {
     "url_views_late_data": lambda s, i, o, c, once: stateful.stream_url_views_with_lateness(
         s, i, o, c, once),
     "action_rule_matches": lambda s, i, o, c, once: _rules_job(s, i, o, c, once),
+    "interval_join_purchases_clicks": lambda s, i, o, c, once: more.stream_interval_join(
+        s, i, o, c, available_now=once),
+    "payment_reconciliation": lambda s, i, o, c, once: more.stream_reconciliation(
+        s, i, o, c, available_now=once),
+    "map_state_window_counts": lambda s, i, o, c, once: more.stream_bucket_counts(
+        s, i, o, c, once),
+    "changelog_clicks_per_user": lambda s, i, o, c, once: more.stream_changelog(
+        s, i, o, c, once),
+    "click_file_sink": lambda s, i, o, c, once: more.stream_click_files(
+        s, i, o, c, available_now=once),
+    "buffered_sink_batches": lambda s, i, o, c, once: more.stream_buffered_clicks(
+        s, i, c, lambda: files.FolderFlushWriter(o), available_now=once),
+    "site_visit_json_load": lambda s, i, o, c, once: more.stream_visit_load(
+        s, i, os.path.join(o, "rejects"), c,
+        lambda: files.FolderLoader(os.path.join(o, "loads")), available_now=once),
 }
 
+# Queries written as one folder per value of a column, in one pass.
+ROUTED = {"events_by_user_route": "route", "late_row_labels": "label"}
+
 
 def _rules_job(spark, source, output, checkpoint, once):
     rules_table = os.path.join(output, "rules")
@@ -136,7 +159,10 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session(f"eventide-{args.mode}")
     if args.mode == "run":
-        BATCH[args.query](spark, args.input).write.mode("overwrite").parquet(args.output)
+        writer = BATCH[args.query](spark, args.input).write.mode("overwrite")
+        if args.query in ROUTED:
+            writer = writer.partitionBy(ROUTED[args.query])
+        writer.parquet(args.output)
         return
     query = STREAM[args.job](spark, args.input, args.output, args.checkpoint, args.once)
     if args.once:
