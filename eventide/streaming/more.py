@@ -314,3 +314,95 @@ def stream_changelog(spark: SparkSession, source: str, output: str, checkpoint:
     changes = changelog_stream(stream_table(spark, source, "page_events"))
     writer = changes.writeStream.foreachBatch(per_batch_folder(output))
     return _start(writer, checkpoint, available_now, interval)
+
+
+# -- chained window aggregates --------------------------------------------------------------
+
+
+def unique_visitors_stream(clicks: DataFrame, delay: str = "2 seconds",
+                           size: str = "10 seconds") -> DataFrame:
+    """Exact distinct users per tumbling window: a (window, user) aggregate
+    chained into a per-window count, each emitted once in append mode."""
+    per_user = (clicks.where(F.col("user_id").isNotNull()).withWatermark("ts", delay)
+                      .groupBy(F.window("ts", size).alias("w"), "user_id")
+                      .agg(F.count(F.lit(1)).alias("_n")))
+    per_window = (per_user.groupBy(F.window(F.window_time("w"), size).alias("w2"))
+                          .agg(F.count(F.lit(1)).alias("uv")))
+    return per_window.select(F.col("w2.start").alias("window_start"),
+                             F.col("w2.end").alias("window_end"), "uv")
+
+
+def top_urls_stream(clicks: DataFrame, n: int = 3, delay: str = "2 seconds",
+                    size_s: int = 20, slide_s: int = 10) -> DataFrame:
+    """Top ``n`` URLs per sliding window: URL counts per window, then per
+    window the ``n`` best (count descending, URL ascending). Each sliding
+    window ends in its own slide-wide bucket, which keys the second stage."""
+    counts = (clicks.where(F.col("url").isNotNull()).withWatermark("ts", delay)
+                    .groupBy(F.window("ts", f"{size_s} seconds", f"{slide_s} seconds").alias("w"),
+                             "url")
+                    .agg(F.count(F.lit(1)).alias("cnt")))
+    best = (counts.groupBy(F.window(F.window_time("w"), f"{slide_s} seconds").alias("b"))
+                  .agg(F.slice(F.sort_array(F.collect_list(
+                      F.struct((-F.col("cnt")).alias("neg"), F.col("url").alias("url")))), 1, n)
+                      .alias("top")))
+    ranked = best.select(F.col("b.end").alias("window_end"),
+                         F.posexplode("top").alias("pos", "t"))
+    return ranked.select(
+        (F.col("window_end") - F.expr(f"INTERVAL {size_s} SECONDS")).alias("window_start"),
+        "window_end", (F.col("pos") + 1).cast("int").alias("rank"),
+        F.col("t.url").alias("url"), (-F.col("t.neg")).alias("cnt"))
+
+
+def sessions_stream(clicks: DataFrame, gap: str = "2 seconds",
+                    delay: str = "2 seconds") -> DataFrame:
+    """Clicks per user session (gap-based), each session emitted once when
+    the watermark passes its end."""
+    return (clicks.where(F.col("user_id").isNotNull()).withWatermark("ts", delay)
+                  .groupBy("user_id", F.session_window("ts", gap).alias("s"))
+                  .agg(F.count(F.lit(1)).alias("cnt"))
+                  .select("user_id", F.col("s.start").alias("session_start"),
+                          F.col("s.end").alias("session_end"), "cnt"))
+
+
+# -- two-input union and its watermark ------------------------------------------------------
+
+
+def union_click_stream(page_events: DataFrame, click_lines: DataFrame,
+                       page_delay: str = "2 seconds", log_delay: str = "5 seconds") -> DataFrame:
+    """Typed clicks and parsed log clicks as one stream, each input with its
+    own watermark; Spark's merged watermark is the smaller of the two."""
+    typed = page_events.withWatermark("ts", page_delay).select(
+        F.lit("page_events").alias("source"), F.col("event_id").alias("id"),
+        "user_id", "url", "ts")
+    logged = clicklog.accepted_clicks(clicklog.parse_click_lines(click_lines)).withWatermark(
+        "ts", log_delay).select(F.lit("click_lines").alias("source"),
+                                F.col("line_id").alias("id"), "user_id", "url", "ts")
+    return typed.unionByName(logged)
+
+
+def stream_union_clicks(spark: SparkSession, source: str, output: str, checkpoint: str,
+                        available_now: bool = True, interval: str = "10 seconds"):
+    merged = union_click_stream(stream_table(spark, source, "page_events"),
+                                stream_table(spark, source, "click_lines"))
+    writer = merged.writeStream.format("parquet").option("path", output).outputMode("append")
+    return _start(writer, checkpoint, available_now, interval)
+
+
+TRACE_SCHEMA = "source string, id long, ts timestamp, watermark timestamp"
+
+
+def _watermark_trace(key: tuple, chunks: Iterator[pd.DataFrame],
+                     state: GroupState) -> Iterator[pd.DataFrame]:
+    wm = state.getCurrentWatermarkMs()
+    for pdf in chunks:
+        mark = pd.to_datetime(wm, unit="ms") if wm > 0 else pd.NaT
+        yield pd.DataFrame({"source": pdf["source"], "id": pdf["id"], "ts": pdf["ts"],
+                            "watermark": pd.Series([mark] * len(pdf), dtype="datetime64[ns]")})
+
+
+def watermark_trace_stream(merged: DataFrame) -> DataFrame:
+    """Each merged row with the watermark in force when its micro-batch ran
+    (null before the first watermark); the stream form of the per-row trace."""
+    return (merged.groupBy("source")
+                  .applyInPandasWithState(_watermark_trace, TRACE_SCHEMA, "unused int",
+                                          "append", GroupStateTimeout.NoTimeout))

@@ -204,3 +204,64 @@ def test_kafka_rewrite_transform(spark):
     got = [r.value for r in more.kafka_click_rewrite(recs).collect()]
     assert got == ["Event{user='mikeykafka', url='./product?id=1000kafka', "
                    "timestamp=1970-01-01 00:00:10.0}"]
+
+
+def _with_sentinel(spark, d, work):
+    """The page_events files of ``d`` plus a far-future row, in one folder."""
+    arriving = os.path.join(work, "in")
+    _arrive(_parts(spark, read_table(spark, d, "page_events"), 2, "arrival_ts"), arriving)
+    s = os.path.join(work, "s")
+    spark.createDataFrame([(9, "zz", "./zz", ms(FAR), ms(FAR))], SCHEMAS["page_events"]) \
+        .coalesce(1).write.parquet(s)
+    return arriving, [os.path.join(s, f) for f in os.listdir(s) if f.endswith(".parquet")]
+
+
+def _drain(spark, frame_fn, name, work, sentinel, arriving):
+    q = _memory(frame_fn(_stream_folder(spark, arriving)), name, os.path.join(work, name))
+    q.processAllAvailable()
+    _arrive(sentinel, arriving)
+    q.processAllAvailable()
+    q.processAllAvailable()
+    q.stop()
+    return spark.table(name)
+
+
+def test_chained_window_streams_equal_batch(spark):
+    from eventide.plans import ranking
+    d = sf_dir("sf0.001")
+    work = tempfile.mkdtemp(prefix="eventide-chain-")
+    arriving, sentinel = _with_sentinel(spark, d, work)
+    uv = _drain(spark, lambda s: more.unique_visitors_stream(s, delay="2 days"), "uvs", work,
+                sentinel, arriving)
+    far = F.col("window_start") < F.timestamp_millis(F.lit(FAR - 60_000))
+    assert spark_rows(uv.where(far)) == spark_rows(windows.unique_visitors_per_window(spark, d))
+    work2 = tempfile.mkdtemp(prefix="eventide-chain2-")
+    arriving2, sentinel2 = _with_sentinel(spark, d, work2)
+    top = _drain(spark, lambda s: more.top_urls_stream(s, 3, delay="2 days"), "tops", work2,
+                 sentinel2, arriving2)
+    assert spark_rows(top.where(far)) == spark_rows(ranking.top_urls_sliding_window(spark, d))
+
+
+def test_session_stream_equals_batch(spark):
+    d = sf_dir("sf0.001")
+    work = tempfile.mkdtemp(prefix="eventide-sess-")
+    arriving, sentinel = _with_sentinel(spark, d, work)
+    got = _drain(spark, lambda s: more.sessions_stream(s, delay="2 days"), "sess", work,
+                 sentinel, arriving).where("user_id <> 'zz'")
+    assert spark_rows(got) == spark_rows(windows.session_windows_per_user(spark, d))
+
+
+def test_union_stream_and_watermark_trace(spark):
+    from eventide.plans import ingest
+    d = sf_dir("sf0.001")
+    work = tempfile.mkdtemp(prefix="eventide-union-")
+    out = os.path.join(work, "out")
+    jobs.run_to_end(more.stream_union_clicks(spark, d, out, os.path.join(work, "ck")))
+    assert spark_rows(spark.read.parquet(out)) == spark_rows(ingest.union_click_streams(spark, d))
+    merged = more.union_click_stream(jobs.stream_table(spark, d, "page_events"),
+                                     jobs.stream_table(spark, d, "click_lines"))
+    q = _memory(more.watermark_trace_stream(merged), "trace", os.path.join(work, "ck2"))
+    q.processAllAvailable()
+    q.stop()
+    trace = spark.table("trace")
+    assert trace.count() == ingest.union_click_streams(spark, d).count()
