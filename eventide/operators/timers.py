@@ -10,7 +10,8 @@ click after the firing arms it again. Each firing depends on the previous
 one, so no window frame expresses it. But a gap of more than ``period``
 between consecutive event times always re-arms the chain at the later
 row, whatever happened before. The rows of a key are therefore cut into
-segments at such gaps (two ordered scans). Segments are hash-partitioned
+segments at such gaps (two ordered scans, the first written to the
+checkpoint folder because the second reads it twice). Segments are hash-partitioned
 and sorted, and one Arrow-batched pass per task walks each segment's
 firings with numpy; the cumulative count before a segment is added back
 from the first scan's positions.
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.time import bucket_id, plus
 from eventide.operators.ordered import ordered_scan
+from eventide.session import cut_lineage
 
 
 def followups(df: DataFrame, key: str, ts: str, id_col: str, delay_us: int) -> DataFrame:
@@ -95,7 +97,8 @@ def periodic_reports(df: DataFrame, key: str, ts: str, tiebreak: str, period_us:
     first = ordered_scan(rows, [key], order, chunk, position="_n", previous=[ts])
     prev = F.col("prev_" + ts)
     starts = prev.isNull() | (F.unix_micros(F.col(ts)) - F.unix_micros(prev) > F.lit(period_us))
-    marked = first.withColumn("_start", F.when(starts, F.struct(F.col(ts), F.col("_n"))))
+    marked = cut_lineage(
+        first.withColumn("_start", F.when(starts, F.struct(F.col(ts), F.col("_n")))))
     second = ordered_scan(marked, [key], order, chunk,
                           maxes={"_seg": (F.col("_start"), False)})
     seg_rows = second.select(

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.ordered import ordered_scan
+from eventide.session import cut_lineage
 from eventide.plans.common import (GLOBAL_CHUNK_US, arrival_chunk, arrival_order,
                                    clicks)
 
@@ -149,14 +150,20 @@ WINDOW w AS (PARTITION BY user_id ORDER BY arrival_ts, event_id)
 
 def recent_clicks_per_user(spark: SparkSession, data_dir: str, n: int = RECENT_N) -> DataFrame:
     """Per user, the event ids of the last ``n`` arrivals (oldest first) and
-    the user's total; only those ``n`` rows per user are ever collected."""
+    the user's total. A scan in reverse arrival order numbers each user's
+    rows from the newest, so only ``n`` rows per user are kept and joined
+    with the per-user totals; no join ever sees all rows of a user."""
     df = clicks(spark, data_dir).where(F.col("user_id").isNotNull())
-    pos = _user_scan(df.select("user_id", "event_id", "arrival_ts"), position="_n")
+    newest_first = [F.col("arrival_ts").desc(), F.col("event_id").desc()]
+    rev = ordered_scan(df.select("user_id", "event_id", "arrival_ts"), ["user_id"],
+                       newest_first, -arrival_chunk(), position="_r")
+    last = (rev.where(F.col("_r") <= n)
+               .groupBy("user_id")
+               .agg(F.sort_array(F.collect_list(F.struct((-F.col("_r")).alias("o"),
+                                                         "event_id"))).alias("_l")))
     totals = df.groupBy("user_id").agg(F.count(F.lit(1)).alias("total"))
-    recent = (pos.join(totals, "user_id").where(F.col("_n") > F.col("total") - n)
-                 .groupBy("user_id", "total")
-                 .agg(F.sort_array(F.collect_list(F.struct("_n", "event_id"))).alias("_l")))
-    return recent.select("user_id", F.col("_l.event_id").alias("recent"), "total")
+    return last.join(totals, "user_id").select(
+        "user_id", F.col("_l.event_id").alias("recent"), "total")
 
 
 RECENT_CLICKS_PER_USER_SQL = """
@@ -235,11 +242,13 @@ def most_active_user_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     Two ordered scans: the user's running count per user, then over all rows
     the greatest running count of earlier rows and the row's position. Equal
     repeated rows are ordered by their running count in the second scan so
-    both scans agree on which copy came first.
+    both scans agree on which copy came first. The first scan's rows are
+    written to the checkpoint folder once, since the second scan reads them
+    in two branches.
     """
     df = clicks(spark, data_dir).where(F.col("user_id").isNotNull()).select(
         "event_id", "user_id", "arrival_ts")
-    counted = _user_scan(df, position="c")
+    counted = cut_lineage(_user_scan(df, position="c"))
     overall = ordered_scan(
         counted, [], arrival_order() + [F.col("c")], arrival_chunk(GLOBAL_CHUNK_US),
         position="pos", maxes={"_m": (F.col("c"), True)})

@@ -90,3 +90,13 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def checkpoint_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared checkpoint folder."""
     return os.path.join(checkpoint_root(spark), *parts)
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and continue from
+    it. Used between chained scans: the next stage reads the written rows
+    once instead of recomputing them for each of its branches, and a lost
+    executor no longer sends recomputation back through earlier stages."""
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    return df.checkpoint(eager=True)

@@ -403,6 +403,7 @@ def _watermark_trace(key: tuple, chunks: Iterator[pd.DataFrame],
 def watermark_trace_stream(merged: DataFrame) -> DataFrame:
     """Each merged row with the watermark in force when its micro-batch ran
     (null before the first watermark); the stream form of the per-row trace."""
-    return (merged.groupBy("source")
+    return (merged.withColumn("_b", F.pmod(F.xxhash64("source", "id"), F.lit(256)))
+                  .groupBy("_b")
                   .applyInPandasWithState(_watermark_trace, TRACE_SCHEMA, "unused int",
                                           "append", GroupStateTimeout.NoTimeout))

@@ -174,6 +174,9 @@ def processing_time_followups_stream(clicks: DataFrame, delay_s: int = 10) -> Da
 
 # -- late-data labels ------------------------------------------------------------------
 
+# Labels need only the global watermark, so rows are grouped by a hash of
+# their id: a busy URL spreads over all groups.
+LABEL_BUCKETS = 256
 LABEL_SCHEMA = ("event_id long, user_id string, url string, ts timestamp, "
                 "window_start timestamp, label string")
 
@@ -203,7 +206,8 @@ def labelled_click_stream(clicks: DataFrame, delay: str = "2 seconds",
     least as lenient as the per-row labels of the batch form, because the
     watermark only moves between micro-batches."""
     return (clicks.withWatermark("ts", delay)
-                  .groupBy("url")
+                  .withColumn("_b", F.pmod(F.xxhash64("event_id"), F.lit(LABEL_BUCKETS)))
+                  .groupBy("_b")
                   .applyInPandasWithState(_label_against_watermark(window_s * 1000,
                                                                    lateness_s * 1000),
                                           LABEL_SCHEMA, "unused int", "append",
