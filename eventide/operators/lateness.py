@@ -10,8 +10,8 @@ after every row. Against the row's window end, a row is
 - ``too_late`` otherwise (routed to a side output).
 
 The prefix maximum runs as a global ``ordered_scan`` in arrival-second
-chunks: each chunk is scanned in its own task, and only one small summary
-row per chunk travels through the single-task carry-over.
+chunks: each chunk is scanned in its own task, and the carry-over runs per
+hour over second summaries, then once over hour summaries.
 """
 
 from __future__ import annotations
@@ -29,10 +29,11 @@ ON_TIME, LATE, TOO_LATE = "on_time", "late", "too_late"
 
 def label_rows(df: DataFrame, ts: str, order: Sequence[Column], arrival: Column,
                chunk_us: int, delay_us: int, window_us: int, lateness_us: int,
-               previous: Sequence[str] = ()) -> DataFrame:
+               previous: Sequence[str] = (), super_chunk=None) -> DataFrame:
     """Add ``watermark``, ``window_start``, ``window_end`` and ``label``."""
     scanned = ordered_scan(df, [], order, bucket_id(arrival, chunk_us),
-                           maxes={"_seen": (F.col(ts), True)}, previous=previous)
+                           maxes={"_seen": (F.col(ts), True)}, previous=previous,
+                           super_chunk=super_chunk)
     wm = F.unix_micros("_seen") - F.lit(delay_us)
     end = F.unix_micros(plus(floor_to(F.col(ts), window_us), window_us))
     label = (F.when(F.col("_seen").isNull() | (wm < end), F.lit(ON_TIME))

@@ -15,6 +15,12 @@ USER_CHUNK_US = micros(1, "min")
 GLOBAL_CHUNK_US = micros(1, "s")
 
 
+def seconds_to_hours(second_chunk: Column) -> Column:
+    """Second level of a global scan: arrival seconds grouped by hour, so the
+    one-task carry-over runs over hours, not seconds."""
+    return F.floor(second_chunk / 3600)
+
+
 def clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed click stream (page_events)."""
     return read_table(spark, data_dir, "page_events")

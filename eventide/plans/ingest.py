@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventide.functions.text import event_text
 from eventide.functions.time import bucket_id, micros
 from eventide.operators.ordered import ordered_scan
-from eventide.plans.common import GLOBAL_CHUNK_US, clicks
+from eventide.plans.common import GLOBAL_CHUNK_US, clicks, seconds_to_hours
 from eventide.sources import clicklog
 from eventide.sources.tables import read_table
 
@@ -107,7 +107,8 @@ def union_watermark_trace(spark: SparkSession, data_dir: str) -> DataFrame:
         merged, [], [F.col("arrived"), F.col("source"), F.col("id")],
         bucket_id(F.col("arrived"), GLOBAL_CHUNK_US), position="seq",
         maxes={"_pe": (F.when(is_pe, F.col("ts")), True),
-               "_cl": (F.when(~is_pe, F.col("ts")), True)})
+               "_cl": (F.when(~is_pe, F.col("ts")), True)},
+        super_chunk=seconds_to_hours)
     pe_wm = F.unix_micros("_pe") - F.lit(PAGE_EVENTS_DELAY_US + 1000)
     cl_wm = F.unix_micros("_cl") - F.lit(CLICK_LINES_DELAY_US + 1000)
     wm = F.when(F.col("_pe").isNotNull() & F.col("_cl").isNotNull(),

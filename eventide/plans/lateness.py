@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from eventide.functions.time import bucket_id, micros
 from eventide.operators import lateness as lt
 from eventide.operators.ordered import ordered_scan
-from eventide.plans.common import GLOBAL_CHUNK_US, arrival_order, clicks
+from eventide.plans.common import (GLOBAL_CHUNK_US, arrival_order, clicks,
+                                   seconds_to_hours)
 from eventide.plans.ingest import CLICK_LINE_PARSE_CTE, parsed_click_lines
 from eventide.sources import clicklog
 
@@ -25,7 +26,7 @@ LATENESS_US = micros(60)
 def labelled_clicks(spark: SparkSession, data_dir: str, previous=()) -> DataFrame:
     return lt.label_rows(clicks(spark, data_dir), "ts", arrival_order(), F.col("arrival_ts"),
                          GLOBAL_CHUNK_US, DELAY_US, WINDOW_US, LATENESS_US,
-                         previous=previous)
+                         previous=previous, super_chunk=seconds_to_hours)
 
 
 def late_row_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +105,8 @@ def watermark_per_row(spark: SparkSession, data_dir: str) -> DataFrame:
     df = clicks(spark, data_dir).select("event_id", "ts", "arrival_ts")
     scanned = ordered_scan(df, [], arrival_order(),
                            bucket_id(F.col("arrival_ts"), GLOBAL_CHUNK_US),
-                           maxes={"_seen": (F.col("ts"), True)})
+                           maxes={"_seen": (F.col("ts"), True)},
+                           super_chunk=seconds_to_hours)
     wm = F.timestamp_micros(F.unix_micros("_seen") - F.lit(1000))
     return scanned.select("event_id", "ts", wm.alias("watermark"))
 
@@ -122,7 +124,7 @@ def labelled_log_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     accepted = clicklog.accepted_clicks(parsed, extra=("received",))
     order = [F.col("received"), F.col("line_id")]
     return lt.label_rows(accepted, "ts", order, F.col("received"), GLOBAL_CHUNK_US,
-                         DELAY_US, WINDOW_US, LATENESS_US)
+                         DELAY_US, WINDOW_US, LATENESS_US, super_chunk=seconds_to_hours)
 
 
 def log_url_views_late_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from eventide.operators.ordered import ordered_scan
 from eventide.session import cut_lineage
 from eventide.plans.common import (GLOBAL_CHUNK_US, arrival_chunk, arrival_order,
-                                   clicks)
+                                   clicks, seconds_to_hours)
 
 CLICK_VIEW = "clicks"
 SELECTED_USER = "nova7"
@@ -251,7 +251,7 @@ def most_active_user_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = cut_lineage(_user_scan(df, position="c"))
     overall = ordered_scan(
         counted, [], arrival_order() + [F.col("c")], arrival_chunk(GLOBAL_CHUNK_US),
-        position="pos", maxes={"_m": (F.col("c"), True)})
+        position="pos", maxes={"_m": (F.col("c"), True)}, super_chunk=seconds_to_hours)
     leaders = overall.where(F.col("c") >= F.coalesce(F.col("_m"), F.lit(0)))
     return leaders.select("pos", "event_id", "user_id", F.col("c").alias("cnt"))
 
