@@ -124,6 +124,20 @@ STREAM = {
     "site_visit_json_load": lambda s, i, o, c, once: more.stream_visit_load(
         s, i, os.path.join(o, "rejects"), c,
         lambda: files.FolderLoader(os.path.join(o, "loads")), available_now=once),
+    "unique_visitors_per_window": lambda s, i, o, c, once: jobs.append_to_parquet(
+        more.unique_visitors_stream(jobs.stream_table(s, i, "page_events")), o, c, once),
+    "top_urls_sliding_window": lambda s, i, o, c, once: jobs.append_to_parquet(
+        more.top_urls_stream(jobs.stream_table(s, i, "page_events")), o, c, once),
+    "session_windows_per_user": lambda s, i, o, c, once: jobs.append_to_parquet(
+        more.sessions_stream(jobs.stream_table(s, i, "page_events")), o, c, once),
+    "running_clicks_per_user": lambda s, i, o, c, once: jobs.append_to_parquet(
+        more.running_counts_stream(jobs.stream_table(s, i, "page_events")), o, c, once),
+    "periodic_pv_reports": lambda s, i, o, c, once: jobs.append_to_parquet(
+        more.periodic_reports_stream(jobs.stream_table(s, i, "page_events")), o, c, once),
+    "union_click_streams": lambda s, i, o, c, once: more.stream_union_clicks(
+        s, i, o, c, available_now=once),
+    "most_active_user_updates": lambda s, i, o, c, once: more.stream_leader_updates(
+        s, i, o, c, available_now=once),
 }
 
 # Queries written as one folder per value of a column, in one pass.

@@ -86,6 +86,13 @@ def per_batch_folder(output: str, partition_cols: tuple[str, ...] = ()):
     return run
 
 
+def append_to_parquet(frame: DataFrame, output: str, checkpoint: str,
+                      available_now: bool = True, interval: str = "10 seconds") -> StreamingQuery:
+    """Start an append-mode stream of ``frame`` into a parquet folder."""
+    writer = frame.writeStream.format("parquet").option("path", output).outputMode("append")
+    return _start(writer, checkpoint, available_now, interval)
+
+
 # Click table ingest -----------------------------------------------------------
 
 def ingest_page_events(spark: SparkSession, source_dir: str, output: str, checkpoint: str,

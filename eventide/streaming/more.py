@@ -407,3 +407,55 @@ def watermark_trace_stream(merged: DataFrame) -> DataFrame:
                   .groupBy("_b")
                   .applyInPandasWithState(_watermark_trace, TRACE_SCHEMA, "unused int",
                                           "append", GroupStateTimeout.NoTimeout))
+
+
+# -- running counts and the running leader ------------------------------------------------
+
+RUNNING_SCHEMA = "event_id long, user_id string, cnt long"
+COUNT_STATE = "cnt long"
+
+
+def _running_counts(key: tuple, chunks: Iterator[pd.DataFrame],
+                    state: GroupState) -> Iterator[pd.DataFrame]:
+    rows = pd.concat(list(chunks), ignore_index=True).sort_values(
+        ["arrival_ts", "event_id"], kind="stable", ignore_index=True)
+    start = state.get[0] if state.exists else 0
+    cnt = np.arange(start + 1, start + len(rows) + 1, dtype=np.int64)
+    state.update((int(cnt[-1]),))
+    yield pd.DataFrame({"event_id": rows["event_id"], "user_id": rows["user_id"], "cnt": cnt})
+
+
+def running_counts_stream(clicks: DataFrame) -> DataFrame:
+    """Each click with its user's count so far, the count kept in state."""
+    return (clicks.where(F.col("user_id").isNotNull())
+                  .select("event_id", "user_id", "arrival_ts").groupBy("user_id")
+                  .applyInPandasWithState(_running_counts, RUNNING_SCHEMA, COUNT_STATE,
+                                          "append", GroupStateTimeout.NoTimeout))
+
+
+def stream_leader_updates(spark: SparkSession, source: str, leader_table: str,
+                          checkpoint: str, available_now: bool = True,
+                          interval: str = "10 seconds"):
+    """Running leader of the most active user. Counts per user are kept in
+    update mode; each micro-batch folds its changed counts into the stored
+    leader (greater count wins, the later batch wins a tie) and writes the
+    new leader under its batch id when it changed."""
+    counts = (stream_table(spark, source, "page_events").where(F.col("user_id").isNotNull())
+              .groupBy("user_id").agg(F.count(F.lit(1)).alias("cnt")))
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        best = batch.orderBy(F.col("cnt").desc(), F.col("user_id")).limit(1)
+        try:
+            prior = spark.read.parquet(leader_table).orderBy(F.col("batch_id").desc()).limit(1)
+            prior_cnt = prior.first()
+        except Exception:
+            prior_cnt = None
+        top = best.first()
+        if top is None:
+            return
+        if prior_cnt is None or top["cnt"] >= prior_cnt["cnt"]:
+            (best.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+             .parquet(os.path.join(leader_table, f"batch_id={batch_id}")))
+
+    writer = counts.writeStream.outputMode("update").foreachBatch(fold)
+    return _start(writer, checkpoint, available_now, interval)

@@ -265,3 +265,50 @@ def test_union_stream_and_watermark_trace(spark):
     q.stop()
     trace = spark.table("trace")
     assert trace.count() == ingest.union_click_streams(spark, d).count()
+
+
+def test_running_counts_stream_equals_batch(spark):
+    d = sf_dir("sf0.001")
+    work = tempfile.mkdtemp(prefix="eventide-running-")
+    arriving = os.path.join(work, "in")
+    parts = _parts(spark, read_table(spark, d, "page_events"), 3, "arrival_ts")
+    q = _memory(more.running_counts_stream(_stream_folder(spark, arriving)), "running",
+                os.path.join(work, "ck"))
+    for p in parts:
+        _arrive([p], arriving)
+        q.processAllAvailable()
+    q.stop()
+    assert spark_rows(spark.table("running")) == spark_rows(
+        rolling.running_clicks_per_user(spark, d))
+
+
+def test_leader_stream_ends_with_final_leader(spark):
+    d = sf_dir("sf0.001")
+    work = tempfile.mkdtemp(prefix="eventide-leader-")
+    arriving = os.path.join(work, "in")
+    _arrive(_parts(spark, read_table(spark, d, "page_events"), 3, "arrival_ts"), arriving)
+    table = os.path.join(work, "leader")
+    jobs.run_to_end(more.stream_leader_updates(spark, arriving, table, os.path.join(work, "ck")))
+    last = spark.read.parquet(table).orderBy(F.col("batch_id").desc()).first()
+    final = rolling.most_active_user_updates(spark, d).orderBy(F.col("pos").desc()).first()
+    assert last["cnt"] == final["cnt"]
+
+
+def test_processing_time_followups_fire_on_the_clock(spark):
+    import time
+    from eventide.streaming import stateful
+    d = make_tables(spark, page_events=clicks([("u", "./a", 1000), ("v", "./b", 2000)]))
+    src = os.path.join(d, "page_events.parquet")
+    work = tempfile.mkdtemp(prefix="eventide-pt-")
+    q = (stateful.processing_time_followups_stream(jobs.stream_table(spark, src, "page_events"),
+                                                   delay_s=1)
+         .writeStream.format("memory").queryName("pt").outputMode("append")
+         .option("checkpointLocation", os.path.join(work, "ck"))
+         .trigger(processingTime="500 milliseconds").start())
+    deadline = time.time() + 60
+    while time.time() < deadline and spark.table("pt").count() < 2:
+        time.sleep(0.5)
+    q.stop()
+    got = spark.table("pt").collect()
+    assert sorted(r.event_id for r in got) == [1, 2]
+    assert all(r.fired_at >= r.due for r in got)
