@@ -138,6 +138,10 @@ STREAM = {
         s, i, o, c, available_now=once),
     "most_active_user_updates": lambda s, i, o, c, once: more.stream_leader_updates(
         s, i, o, c, available_now=once),
+    "count_window_per_user": lambda s, i, o, c, once: jobs.append_to_parquet(
+        more.count_windows_stream(jobs.stream_table(s, i, "page_events")), o, c, once),
+    "url_select_one_user": lambda s, i, o, c, once: jobs.stream_sql_select(
+        s, i, o, c, "nova7", available_now=once),
 }
 
 # Queries written as one folder per value of a column, in one pass.

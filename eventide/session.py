@@ -98,5 +98,5 @@ def cut_lineage(df):
     once instead of recomputing them for each of its branches, and a lost
     executor no longer sends recomputation back through earlier stages."""
     spark = df.sparkSession
-    checkpoint_root(spark)
+    ensure_checkpoint_dir(spark, checkpoint_root(spark))
     return df.checkpoint(eager=True)

@@ -179,7 +179,21 @@ def stream_click_log(spark: SparkSession, source_dir: str, output: str, checkpoi
     return _start(writer, checkpoint, available_now, interval)
 
 
-# Continuous SQL over the click stream ----------------------------------------------
+# Continuous SQL over the click stream ---
+
+
+def stream_sql_select(spark: SparkSession, source: str, output: str, checkpoint: str,
+                      user: str, view: str = "clicks", available_now: bool = True,
+                      interval: str = "10 seconds") -> StreamingQuery:
+    """``SELECT url, user, ... WHERE user = :user`` over the streaming click
+    view, appended (a selection never retracts a row)."""
+    stream_table(spark, source, "page_events").createOrReplaceTempView(view)
+    rows = spark.sql(f"SELECT url, user_id, event_id FROM {view} WHERE user_id = :user",
+                     args={"user": user})
+    return append_to_parquet(rows, output, checkpoint, available_now, interval)
+
+
+# Continuous counts over the click stream ----------------------------------------------
 
 def stream_sql_counts(spark: SparkSession, source_dir: str, output: str, checkpoint: str,
                       view: str = "clicks", available_now: bool = True,

@@ -459,3 +459,39 @@ def stream_leader_updates(spark: SparkSession, source: str, leader_table: str,
 
     writer = counts.writeStream.outputMode("update").foreachBatch(fold)
     return _start(writer, checkpoint, available_now, interval)
+
+
+# -- count windows ---------------------------------------------------------------------------
+
+COUNT_WINDOW_SCHEMA = ("user_id string, k long, cnt long, first_event_id long, "
+                       "last_event_id long")
+COUNT_WINDOW_STATE = "k long, last_ids array<long>"
+
+
+def _count_windows(size: int, every: int):
+    def run(key: tuple, chunks: Iterator[pd.DataFrame],
+            state: GroupState) -> Iterator[pd.DataFrame]:
+        k, last = (state.get[0], list(state.get[1])) if state.exists else (0, [])
+        rows = pd.concat(list(chunks), ignore_index=True).sort_values(
+            ["arrival_ts", "event_id"], kind="stable")
+        out = []
+        for eid in rows["event_id"].tolist():
+            k += 1
+            last = (last + [eid])[-size:]
+            if k % every == 0:
+                out.append((key[0], k, min(k, size), last[0], eid))
+        state.update((k, last))
+        if out:
+            yield pd.DataFrame(out, columns=["user_id", "k", "cnt", "first_event_id",
+                                             "last_event_id"])
+    return run
+
+
+def count_windows_stream(clicks: DataFrame, size: int = 10, every: int = 2) -> DataFrame:
+    """On every ``every``-th click of a user, the window of its last ``size``
+    clicks; the last ids and the click number live in list state."""
+    return (clicks.where(F.col("user_id").isNotNull())
+                  .select("user_id", "event_id", "arrival_ts").groupBy("user_id")
+                  .applyInPandasWithState(_count_windows(size, every), COUNT_WINDOW_SCHEMA,
+                                          COUNT_WINDOW_STATE, "append",
+                                          GroupStateTimeout.NoTimeout))

@@ -312,3 +312,22 @@ def test_processing_time_followups_fire_on_the_clock(spark):
     got = spark.table("pt").collect()
     assert sorted(r.event_id for r in got) == [1, 2]
     assert all(r.fired_at >= r.due for r in got)
+
+
+def test_count_window_and_selection_streams(spark):
+    d = sf_dir("sf0.001")
+    work = tempfile.mkdtemp(prefix="eventide-countwin-")
+    arriving = os.path.join(work, "in")
+    parts = _parts(spark, read_table(spark, d, "page_events"), 3, "arrival_ts")
+    q = _memory(more.count_windows_stream(_stream_folder(spark, arriving)), "countwin",
+                os.path.join(work, "ck"))
+    for p in parts:
+        _arrive([p], arriving)
+        q.processAllAvailable()
+    q.stop()
+    assert spark_rows(spark.table("countwin")) == spark_rows(
+        rolling.count_window_per_user(spark, d))
+    out = os.path.join(work, "sel")
+    jobs.run_to_end(jobs.stream_sql_select(spark, d, out, os.path.join(work, "ck2"), "nova7"))
+    assert spark_rows(spark.read.parquet(out)) == spark_rows(
+        rolling.url_select_one_user(spark, d))
