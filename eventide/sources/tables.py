@@ -2,7 +2,8 @@
 
 Schemas are declared, never inferred, so a stream can start on an empty
 folder and a batch read does not scan file footers for types. Readers take
-the folder that holds the tables as an argument.
+the folder that holds the tables as an argument; the stream reader is
+``eventide.streaming.jobs.stream_table``.
 """
 
 from __future__ import annotations
@@ -45,9 +46,6 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
-# The click record every click operator works on.
-CLICK_SCHEMA = _schema(("event_id", _L), ("user_id", _S), ("url", _S), ("ts", _TS))
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of one table below a data folder."""
@@ -60,21 +58,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(data_dir, name))
-
-
-def stream_table(
-    spark: SparkSession,
-    path: str,
-    name: str,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Incremental read of a folder of parquet files holding one table.
-
-    New files dropped into ``path`` are picked up by later micro-batches;
-    progress lives in the query's checkpoint, so a restart resumes after the
-    last committed file.
-    """
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
