@@ -101,6 +101,8 @@ BATCH: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 STREAM = {
     "page_event_ingest": lambda s, i, o, c, once: jobs.ingest_page_events(s, i, o, c, once),
     "word_count_stream": lambda s, i, o, c, once: jobs.stream_word_counts(s, i, o, c, once),
+    "word_count_text_stream": lambda s, i, o, c, once: jobs.stream_text_word_counts(
+        s, i, o, c, once),
     "url_views_per_window": lambda s, i, o, c, once: jobs.stream_url_views(
         s, i, o, c, available_now=once),
     "click_log_ingest": lambda s, i, o, c, once: jobs.stream_click_log(s, i, o, c, once),

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventide.functions.text import line_words
 from eventide.plans.words import WORD_COUNT_BATCH_SQL, document_words
 from eventide.session import checkpoint_path
 from eventide.sources import clicklog
@@ -125,6 +126,22 @@ def stream_word_counts(spark: SparkSession, source_dir: str, output: str, checkp
     return _start(writer, checkpoint, available_now, interval)
 
 
+def stream_text_word_counts(spark: SparkSession, text_dir: str, output: str,
+                            checkpoint: str, available_now: bool = True,
+                            interval: str = "10 seconds",
+                            max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Running word counts over text files arriving in ``text_dir``, read
+    line by line; each micro-batch writes the counts it changed."""
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    lines = reader.load(text_dir)
+    counts = (lines.select(F.explode(line_words(F.col("value"))).alias("word"))
+                   .groupBy("word").agg(F.count(F.lit(1)).alias("cnt")))
+    writer = counts.writeStream.outputMode("update").foreachBatch(per_batch_folder(output))
+    return _start(writer, checkpoint, available_now, interval)
+
+
 def latest_counts(spark: SparkSession, output: str) -> DataFrame:
     """Current count per word from the change folders (counts only grow)."""
     changes = spark.read.parquet(output)

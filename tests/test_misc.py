@@ -42,3 +42,19 @@ def test_command_line_batch_run(spark):
     cli.main(["run", "top_urls_sliding_window", "--input", d, "--output", out])
     assert spark_rows(spark.read.parquet(out)) == spark_rows(
         ranking.top_urls_sliding_window(spark, d))
+
+
+def test_text_stream_word_counts_after_restart(spark):
+    from eventide.streaming import jobs
+    work = tempfile.mkdtemp(prefix="eventide-textstream-")
+    arriving = os.path.join(work, "in")
+    os.makedirs(arriving)
+    out, ck = os.path.join(work, "out"), os.path.join(work, "ck")
+    with open(os.path.join(arriving, "a.txt"), "w", encoding="utf-8") as fh:
+        fh.write("hello flink\nhello java\n")
+    jobs.run_to_end(jobs.stream_text_word_counts(spark, arriving, out, ck))
+    with open(os.path.join(arriving, "b.txt"), "w", encoding="utf-8") as fh:
+        fh.write("hello scala\n")
+    jobs.run_to_end(jobs.stream_text_word_counts(spark, arriving, out, ck))
+    got = dict((r.word, r.cnt) for r in jobs.latest_counts(spark, out).collect())
+    assert got == {"hello": 3, "flink": 1, "java": 1, "scala": 1}
