@@ -159,10 +159,15 @@ def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 # Windowed URL views ---------------------------------------------------------------
 
 def stream_url_views(spark: SparkSession, source_dir: str, output: str, checkpoint: str,
-                     delay: str = "2 seconds", available_now: bool = True,
+                     delay: str = "1 day", available_now: bool = True,
                      interval: str = "10 seconds") -> StreamingQuery:
     """Views per URL and 10 s window, one row per window once the
-    watermark (greatest event time minus ``delay``) passes its end."""
+    watermark (greatest event time minus ``delay``) passes its end.
+
+    Rows behind the watermark are dropped, so the delay trades latency for
+    completeness: it must exceed the latest arrival for the output to count
+    every row (clicks arrive up to hours late); the late-data job
+    (``stateful.stream_url_views_with_lateness``) is the low-latency form."""
     clicks = (stream_table(spark, source_dir, "page_events")
               .where(F.col("url").isNotNull())
               .withWatermark("ts", delay))
