@@ -20,8 +20,10 @@ With ``super_chunk`` the summary is itself split in two levels, for orders
 (such as document ids) whose chunk count grows with the data.
 
 ``keys`` may be empty for a scan over the whole table in one global order;
-then the chunk summary is scanned in one task, which is fine because it is
-small (for example one row per arrival second).
+then the carry-over runs in one task over the chunk summary (one row per
+arrival second, say), or with ``super_chunk`` per super-chunk and then over
+one row per super-chunk (per hour), which keeps that task small for any
+time span.
 """
 
 from __future__ import annotations

@@ -10,7 +10,7 @@ rolls files on age, and an idle stream writes nothing, closing no file
 half-way.
 
 The file-backed writers at the end store each flush or batch under its id
-in a folder, replacing an earlier copy atomically; they serve as reference
+in a folder, replacing an earlier copy atomically; they serve as example
 implementations of idempotent writers for the buffered and batched sinks.
 """
 

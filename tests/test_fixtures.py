@@ -40,9 +40,9 @@ def c8(spark):
 
 
 def test_word_counts(spark):
-    d = make_tables(spark, documents=[(1, "hello flink\nhello java\nhello scala", "en", "s", 34)])
+    d = make_tables(spark, documents=[(1, "hello world\nhello java\nhello scala", "en", "s", 34)])
     got = dict(rows(words.word_count_batch(spark, d), "word", "cnt"))
-    assert got == {"hello": 3, "flink": 1, "java": 1, "scala": 1}
+    assert got == {"hello": 3, "world": 1, "java": 1, "scala": 1}
     trace = rows(words.word_count_running(spark, d).where("word = 'hello'"), "pos", "cnt")
     assert trace == [(1, 1), (3, 2), (5, 3)]
 

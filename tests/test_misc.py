@@ -29,11 +29,11 @@ def test_rule_join_without_broadcast_matches(spark):
 def test_word_count_over_text_files(spark):
     folder = tempfile.mkdtemp(prefix="eventide-text-")
     with open(os.path.join(folder, "a.txt"), "w", encoding="utf-8") as fh:
-        fh.write("hello flink\nhello java\n")
+        fh.write("hello world\nhello java\n")
     with open(os.path.join(folder, "b.txt"), "w", encoding="utf-8") as fh:
         fh.write("hello scala\n  \n")
     got = dict((r.word, r.cnt) for r in words.word_count_files(spark, folder).collect())
-    assert got == {"hello": 3, "flink": 1, "java": 1, "scala": 1}
+    assert got == {"hello": 3, "world": 1, "java": 1, "scala": 1}
 
 
 def test_command_line_batch_run(spark):
@@ -51,10 +51,10 @@ def test_text_stream_word_counts_after_restart(spark):
     os.makedirs(arriving)
     out, ck = os.path.join(work, "out"), os.path.join(work, "ck")
     with open(os.path.join(arriving, "a.txt"), "w", encoding="utf-8") as fh:
-        fh.write("hello flink\nhello java\n")
+        fh.write("hello world\nhello java\n")
     jobs.run_to_end(jobs.stream_text_word_counts(spark, arriving, out, ck))
     with open(os.path.join(arriving, "b.txt"), "w", encoding="utf-8") as fh:
         fh.write("hello scala\n")
     jobs.run_to_end(jobs.stream_text_word_counts(spark, arriving, out, ck))
     got = dict((r.word, r.cnt) for r in jobs.latest_counts(spark, out).collect())
-    assert got == {"hello": 3, "flink": 1, "java": 1, "scala": 1}
+    assert got == {"hello": 3, "world": 1, "java": 1, "scala": 1}
