@@ -1,11 +1,10 @@
 """More stream forms: event-time joins, reconciliation, periodic reports,
 bounded recent lists, changelogs, bucket counts and sink jobs.
 
-Joins are Spark's stream-stream joins: both inputs carry a watermark and
-the join condition bounds event time, so Spark drops join state once no
-later row can match, and (for the outer join) emits an unmatched row once
-its wait has passed. Keyed processors use ``applyInPandasWithState`` with
-their state in the query checkpoint.
+The interval join is Spark's stream-stream join: both inputs carry a
+watermark and the join condition bounds event time, so Spark drops join
+state once no later row can match. Reconciliation and the keyed processors
+use ``applyInPandasWithState`` with their state in the query checkpoint.
 """
 
 from __future__ import annotations
@@ -20,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventide.functions.text import event_text
-from eventide.plans.payments import label_reconciled
 from eventide.sinks import batches, buffered, files, keyvalue
 from eventide.sources import clicklog, sitevisits
 from eventide.streaming.jobs import _start, per_batch_folder, stream_table
@@ -50,25 +48,68 @@ def stream_interval_join(spark: SparkSession, source: str, output: str, checkpoi
 # -- payment reconciliation ------------------------------------------------------------
 
 
+REC_SCHEMA = "order_id string, app_ts timestamp, provider_ts timestamp, label string"
+REC_STATE = "app_ms long, provider_ms long"
+
+
+def _reconcile_order(app_wait_ms: int):
+    """Earliest app and provider times of one order, decided once the
+    watermark has passed everything that could still change the outcome:
+    the app record's wait, and the callback's own time (callbacks wait 0 s
+    for the app). The order's state is removed after it is reported."""
+    def run(key: tuple, chunks: Iterator[pd.DataFrame],
+            state: GroupState) -> Iterator[pd.DataFrame]:
+        app_ms, prov_ms = state.get if state.exists else (None, None)
+        if not state.hasTimedOut:
+            for pdf in chunks:
+                ms = pdf["ts"].astype("int64") // 1_000_000
+                a = ms[pdf["side"] == "app"]
+                p = ms[pdf["side"] == "provider"]
+                if len(a):
+                    app_ms = int(a.min()) if app_ms is None else min(app_ms, int(a.min()))
+                if len(p):
+                    prov_ms = int(p.min()) if prov_ms is None else min(prov_ms, int(p.min()))
+        due = max(x for x in (None if app_ms is None else app_ms + app_wait_ms, prov_ms)
+                  if x is not None)
+        if due >= state.getCurrentWatermarkMs() and not state.hasTimedOut:
+            state.update((app_ms, prov_ms))
+            state.setTimeoutTimestamp(due + 1)
+            return
+        matched = (app_ms is not None and prov_ms is not None
+                   and app_ms <= prov_ms <= app_ms + app_wait_ms)
+        if matched:
+            out = [(key[0], app_ms, prov_ms, "matched")]
+        else:
+            out = []
+            if app_ms is not None:
+                out.append((key[0], app_ms, None, "provider_missing"))
+            if prov_ms is not None:
+                out.append((key[0], None, prov_ms, "app_missing"))
+        state.remove()
+        frame = pd.DataFrame(out, columns=["order_id", "app_ms", "prov_ms", "label"])
+        frame["app_ts"] = pd.to_datetime(frame.pop("app_ms"), unit="ms")
+        frame["provider_ts"] = pd.to_datetime(frame.pop("prov_ms"), unit="ms")
+        yield frame[["order_id", "app_ts", "provider_ts", "label"]]
+    return run
+
+
 def reconcile_streams(app: DataFrame, provider: DataFrame, output: str, checkpoint: str,
                       delay: str = "10 seconds", available_now: bool = True,
-                      interval: str = "10 seconds"):
-    """Matched pairs as soon as both records are in; an unmatched app record
-    once its 5 s wait has passed the watermark, an unmatched callback once
-    the app side can no longer match it. Repeats of an order are dropped
-    within the watermark, and Spark clears an order's join state after it
-    is reported."""
-    a = (app.withWatermark("ts", delay).dropDuplicatesWithinWatermark(["order_id"])
-         .select("order_id", F.col("ts").alias("app_ts")))
-    p = (provider.withWatermark("ts", delay).dropDuplicatesWithinWatermark(["order_id"])
-         .select(F.col("order_id").alias("p_order_id"), F.col("ts").alias("provider_ts")))
-    cond = F.expr("order_id = p_order_id AND provider_ts >= app_ts "
-                  "AND provider_ts <= app_ts + INTERVAL 5 SECONDS")
-    joined = a.join(p, cond, "full_outer").select(
-        F.coalesce(F.col("order_id"), F.col("p_order_id")).alias("order_id"),
-        "app_ts", "provider_ts")
-    writer = (label_reconciled(joined).writeStream.format("parquet").option("path", output)
-              .outputMode("append"))
+                      interval: str = "10 seconds", app_wait_s: int = 5):
+    """Reconcile app records with provider callbacks as they arrive.
+
+    Both inputs are watermarked and merged; each order keeps its earliest
+    app and callback times in state (later repeats are ignored) and is
+    reported, matched or unmatched, once its wait has passed the watermark.
+    """
+    merged = app.withWatermark("ts", delay).select(
+        "order_id", F.lit("app").alias("side"), "ts").unionByName(
+        provider.withWatermark("ts", delay).select(
+            "order_id", F.lit("provider").alias("side"), "ts"))
+    labelled = merged.groupBy("order_id").applyInPandasWithState(
+        _reconcile_order(app_wait_s * 1000), REC_SCHEMA, REC_STATE, "append",
+        GroupStateTimeout.EventTimeTimeout)
+    writer = labelled.writeStream.format("parquet").option("path", output).outputMode("append")
     return _start(writer, checkpoint, available_now, interval)
 
 

@@ -82,7 +82,7 @@ def _reconcile(spark, src, out, ck):
            .parquet(os.path.join(src, "app_payments")))
     prov = (spark.readStream.schema(SCHEMAS["provider_payments"])
             .parquet(os.path.join(src, "provider_payments")))
-    return more.reconcile_streams(app, prov, out, ck, delay="1 second", available_now=True)
+    return more.reconcile_streams(app, prov, out, ck, delay="1 day", available_now=True)
 
 
 def test_periodic_reports_stream(spark):
@@ -331,3 +331,22 @@ def test_count_window_and_selection_streams(spark):
     jobs.run_to_end(jobs.stream_sql_select(spark, d, out, os.path.join(work, "ck2"), "nova7"))
     assert spark_rows(spark.read.parquet(out)) == spark_rows(
         rolling.url_select_one_user(spark, d))
+
+
+def test_reconciliation_stream_equals_batch_with_repeats(spark):
+    d = sf_dir("sf0.001")
+    src = tempfile.mkdtemp(prefix="eventide-rec-full-")
+    for name in ("app_payments", "provider_payments"):
+        parts = _parts(spark, read_table(spark, d, name), 2, "ts")
+        _arrive(parts, os.path.join(src, name))
+    work = tempfile.mkdtemp(prefix="eventide-rec-full-out-")
+    out, ck = os.path.join(work, "out"), os.path.join(work, "ck")
+    jobs.run_to_end(_reconcile(spark, src, out, ck))
+    spark.createDataFrame([("zz", "app", ms(FAR))], SCHEMAS["app_payments"]) \
+        .coalesce(1).write.mode("append").parquet(os.path.join(src, "app_payments"))
+    spark.createDataFrame([("zz", "app", "success", ms(FAR))], SCHEMAS["provider_payments"]) \
+        .coalesce(1).write.mode("append").parquet(os.path.join(src, "provider_payments"))
+    jobs.run_to_end(_reconcile(spark, src, out, ck))
+    jobs.run_to_end(_reconcile(spark, src, out, ck))
+    got = spark.read.parquet(out).where("order_id <> 'zz'")
+    assert spark_rows(got) == spark_rows(payments.payment_reconciliation(spark, d))
