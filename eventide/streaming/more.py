@@ -49,17 +49,25 @@ def stream_interval_join(spark: SparkSession, source: str, output: str, checkpoi
 
 
 REC_SCHEMA = "order_id string, app_ts timestamp, provider_ts timestamp, label string"
-REC_STATE = "app_ms long, provider_ms long"
+REC_STATE = "app_ms long, provider_ms long, reported boolean"
+# How long a reported order keeps ignoring repeats (client retries and
+# repeated callbacks come within seconds) before its state is dropped.
+REPEAT_HORIZON_MS = 60_000
 
 
 def _reconcile_order(app_wait_ms: int):
     """Earliest app and provider times of one order, decided once the
     watermark has passed everything that could still change the outcome:
     the app record's wait, and the callback's own time (callbacks wait 0 s
-    for the app). The order's state is removed after it is reported."""
+    for the app). After the report the order only ignores repeats until the
+    watermark passes its horizon; then its state is removed."""
     def run(key: tuple, chunks: Iterator[pd.DataFrame],
             state: GroupState) -> Iterator[pd.DataFrame]:
-        app_ms, prov_ms = state.get if state.exists else (None, None)
+        app_ms, prov_ms, reported = state.get if state.exists else (None, None, False)
+        if reported:
+            if state.hasTimedOut:
+                state.remove()
+            return
         if not state.hasTimedOut:
             for pdf in chunks:
                 ms = pdf["ts"].astype("int64") // 1_000_000
@@ -72,7 +80,7 @@ def _reconcile_order(app_wait_ms: int):
         due = max(x for x in (None if app_ms is None else app_ms + app_wait_ms, prov_ms)
                   if x is not None)
         if due >= state.getCurrentWatermarkMs() and not state.hasTimedOut:
-            state.update((app_ms, prov_ms))
+            state.update((app_ms, prov_ms, False))
             state.setTimeoutTimestamp(due + 1)
             return
         matched = (app_ms is not None and prov_ms is not None
@@ -85,7 +93,8 @@ def _reconcile_order(app_wait_ms: int):
                 out.append((key[0], app_ms, None, "provider_missing"))
             if prov_ms is not None:
                 out.append((key[0], None, prov_ms, "app_missing"))
-        state.remove()
+        state.update((app_ms, prov_ms, True))
+        state.setTimeoutTimestamp(max(due, state.getCurrentWatermarkMs()) + REPEAT_HORIZON_MS)
         frame = pd.DataFrame(out, columns=["order_id", "app_ms", "prov_ms", "label"])
         frame["app_ts"] = pd.to_datetime(frame.pop("app_ms"), unit="ms")
         frame["provider_ts"] = pd.to_datetime(frame.pop("prov_ms"), unit="ms")
@@ -99,8 +108,9 @@ def reconcile_streams(app: DataFrame, provider: DataFrame, output: str, checkpoi
     """Reconcile app records with provider callbacks as they arrive.
 
     Both inputs are watermarked and merged; each order keeps its earliest
-    app and callback times in state (later repeats are ignored) and is
-    reported, matched or unmatched, once its wait has passed the watermark.
+    app and callback times in state and is reported, matched or unmatched,
+    once its wait has passed the watermark; repeats arriving soon after the
+    report are ignored, and the order's state is then dropped.
     """
     merged = app.withWatermark("ts", delay).select(
         "order_id", F.lit("app").alias("side"), "ts").unionByName(

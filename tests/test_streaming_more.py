@@ -350,3 +350,34 @@ def test_reconciliation_stream_equals_batch_with_repeats(spark):
     jobs.run_to_end(_reconcile(spark, src, out, ck))
     got = spark.read.parquet(out).where("order_id <> 'zz'")
     assert spark_rows(got) == spark_rows(payments.payment_reconciliation(spark, d))
+
+
+def test_reconciliation_stream_ignores_repeats_after_report(spark):
+    src = tempfile.mkdtemp(prefix="eventide-rec-rep-")
+    work = tempfile.mkdtemp(prefix="eventide-rec-rep-out-")
+    out, ck = os.path.join(work, "out"), os.path.join(work, "ck")
+
+    def arrive(app_rows, provider_rows):
+        if app_rows:
+            spark.createDataFrame(app_rows, SCHEMAS["app_payments"]).coalesce(1) \
+                .write.mode("append").parquet(os.path.join(src, "app_payments"))
+        if provider_rows:
+            spark.createDataFrame(provider_rows, SCHEMAS["provider_payments"]).coalesce(1) \
+                .write.mode("append").parquet(os.path.join(src, "provider_payments"))
+        app = spark.readStream.schema(SCHEMAS["app_payments"]).parquet(
+            os.path.join(src, "app_payments"))
+        prov = spark.readStream.schema(SCHEMAS["provider_payments"]).parquet(
+            os.path.join(src, "provider_payments"))
+        jobs.run_to_end(more.reconcile_streams(app, prov, out, ck, delay="1 second"))
+
+    arrive([("o1", "app", ms(1000)), ("o2", "app", ms(10000))],
+           [("o1", "app", "success", ms(2000)), ("o2", "app", "success", ms(10000))])
+    # The next batch reports o1: its wait ended before the watermark.
+    arrive([("o3", "app", ms(10500))], [("o3", "app", "success", ms(10500))])
+    # A client retry of o1 after its report, still ahead of the watermark.
+    arrive([("o1", "app", ms(9800))], [])
+    arrive([("zz", "app", ms(FAR))], [("zz", "app", "success", ms(FAR))])
+    arrive([], [])
+    labels = sorted((r.order_id, r.label) for r in spark.read.parquet(out).collect()
+                    if r.order_id != "zz")
+    assert labels == [("o1", "matched"), ("o2", "matched"), ("o3", "matched")]
