@@ -20,7 +20,7 @@ def fields_to_rows(df: DataFrame, id_col: str, fields: Sequence[str],
                      .alias(pos, value))
 
 
-def marker_or(df: DataFrame, user_col: str, user: str, otherwise: str) -> Column:
+def marker_or(user_col: str, user: str, otherwise: str) -> Column:
     """``user + 'clicks' + user`` for one named user, else another column."""
     return F.when(F.col(user_col) == F.lit(user),
                   F.concat(F.col(user_col), F.lit("clicks"), F.col(user_col))

@@ -49,7 +49,7 @@ def user_click_marker(spark: SparkSession, data_dir: str,
                       user: str = MARKED_USER) -> DataFrame:
     """A marker text for one named user's clicks, the URL for everyone else."""
     df = clicks(spark, data_dir)
-    return df.select("event_id", tr.marker_or(df, "user_id", user, "url").alias("value"))
+    return df.select("event_id", tr.marker_or("user_id", user, "url").alias("value"))
 
 
 USER_CLICK_MARKER_SQL = """

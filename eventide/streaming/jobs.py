@@ -69,7 +69,7 @@ def run_folder(spark: SparkSession, job: str) -> tuple[str, str]:
     return os.path.join(base, "output"), os.path.join(base, "checkpoint")
 
 
-def _start(writer, checkpoint: str, available_now: bool, interval: str):
+def start_query(writer, checkpoint: str, available_now: bool, interval: str):
     writer = writer.option("checkpointLocation", checkpoint)
     writer = (writer.trigger(availableNow=True) if available_now
               else writer.trigger(processingTime=interval))
@@ -91,7 +91,7 @@ def append_to_parquet(frame: DataFrame, output: str, checkpoint: str,
                       available_now: bool = True, interval: str = "10 seconds") -> StreamingQuery:
     """Start an append-mode stream of ``frame`` into a parquet folder."""
     writer = frame.writeStream.format("parquet").option("path", output).outputMode("append")
-    return _start(writer, checkpoint, available_now, interval)
+    return start_query(writer, checkpoint, available_now, interval)
 
 
 # Click table ingest -----------------------------------------------------------
@@ -103,7 +103,7 @@ def ingest_page_events(spark: SparkSession, source_dir: str, output: str, checkp
     clicks = stream_table(spark, source_dir, "page_events", max_files_per_trigger)
     writer = (clicks.writeStream.format("parquet").option("path", output)
                     .outputMode("append"))
-    return _start(writer, checkpoint, available_now, interval)
+    return start_query(writer, checkpoint, available_now, interval)
 
 
 def page_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +123,7 @@ def stream_word_counts(spark: SparkSession, source_dir: str, output: str, checkp
     counts = document_words(docs.select("doc_id", "text")).groupBy("word").agg(
         F.count(F.lit(1)).alias("cnt"))
     writer = counts.writeStream.outputMode("update").foreachBatch(per_batch_folder(output))
-    return _start(writer, checkpoint, available_now, interval)
+    return start_query(writer, checkpoint, available_now, interval)
 
 
 def stream_text_word_counts(spark: SparkSession, text_dir: str, output: str,
@@ -139,7 +139,7 @@ def stream_text_word_counts(spark: SparkSession, text_dir: str, output: str,
     counts = (lines.select(F.explode(line_words(F.col("value"))).alias("word"))
                    .groupBy("word").agg(F.count(F.lit(1)).alias("cnt")))
     writer = counts.writeStream.outputMode("update").foreachBatch(per_batch_folder(output))
-    return _start(writer, checkpoint, available_now, interval)
+    return start_query(writer, checkpoint, available_now, interval)
 
 
 def latest_counts(spark: SparkSession, output: str) -> DataFrame:
@@ -176,7 +176,7 @@ def stream_url_views(spark: SparkSession, source_dir: str, output: str, checkpoi
                     .select("url", F.col("window.start").alias("window_start"),
                             F.col("window.end").alias("window_end"), "cnt"))
     writer = counts.writeStream.format("parquet").option("path", output).outputMode("append")
-    return _start(writer, checkpoint, available_now, interval)
+    return start_query(writer, checkpoint, available_now, interval)
 
 
 # Click log ingest with quarantine -------------------------------------------------
@@ -198,7 +198,7 @@ def stream_click_log(spark: SparkSession, source_dir: str, output: str, checkpoi
             parsed.unpersist()
 
     writer = lines.writeStream.foreachBatch(split)
-    return _start(writer, checkpoint, available_now, interval)
+    return start_query(writer, checkpoint, available_now, interval)
 
 
 # Continuous SQL over the click stream ---
@@ -225,7 +225,7 @@ def stream_sql_counts(spark: SparkSession, source_dir: str, output: str, checkpo
     stream_table(spark, source_dir, "page_events").createOrReplaceTempView(view)
     counts = spark.sql(f"SELECT user_id, count(url) AS cnt FROM {view} GROUP BY user_id")
     writer = counts.writeStream.outputMode("update").foreachBatch(per_batch_folder(output))
-    return _start(writer, checkpoint, available_now, interval)
+    return start_query(writer, checkpoint, available_now, interval)
 
 
 

@@ -21,7 +21,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from eventide.functions.text import event_text
 from eventide.sinks import batches, buffered, files, keyvalue
 from eventide.sources import clicklog, sitevisits
-from eventide.streaming.jobs import _start, per_batch_folder, stream_table
+from eventide.streaming.jobs import start_query, per_batch_folder, stream_table
 
 # -- interval join -------------------------------------------------------------------
 
@@ -42,7 +42,7 @@ def stream_interval_join(spark: SparkSession, source: str, output: str, checkpoi
         F.col("p.ts").alias("order_ts"), F.col("c.event_id").alias("event_id"),
         F.col("c.url").alias("url"), F.col("c.ts").alias("click_ts"))
     writer = joined.writeStream.format("parquet").option("path", output).outputMode("append")
-    return _start(writer, checkpoint, available_now, interval)
+    return start_query(writer, checkpoint, available_now, interval)
 
 
 # -- payment reconciliation ------------------------------------------------------------
@@ -120,7 +120,7 @@ def reconcile_streams(app: DataFrame, provider: DataFrame, output: str, checkpoi
         _reconcile_order(app_wait_s * 1000), REC_SCHEMA, REC_STATE, "append",
         GroupStateTimeout.EventTimeTimeout)
     writer = labelled.writeStream.format("parquet").option("path", output).outputMode("append")
-    return _start(writer, checkpoint, available_now, interval)
+    return start_query(writer, checkpoint, available_now, interval)
 
 
 def stream_reconciliation(spark: SparkSession, source: str, output: str, checkpoint: str,
@@ -278,7 +278,7 @@ def stream_visit_load(spark: SparkSession, source: str, rejects: str, checkpoint
         finally:
             parsed.unpersist()
 
-    return _start(messages.writeStream.foreachBatch(run), checkpoint, available_now, interval)
+    return start_query(messages.writeStream.foreachBatch(run), checkpoint, available_now, interval)
 
 
 def load_enriched_visits(visits: DataFrame, loader_factory: Callable[[], batches.Loader],
@@ -309,7 +309,7 @@ def stream_buffered_clicks(spark: SparkSession, source: str, checkpoint: str,
         "event_id", "user_id", "url", "ts")
     run = buffered.deliver_stream_batch(size, writer_factory,
                                         ["event_id", "user_id", "url", "ts"])
-    return _start(clicks.writeStream.foreachBatch(run), checkpoint, available_now, interval)
+    return start_query(clicks.writeStream.foreachBatch(run), checkpoint, available_now, interval)
 
 
 def stream_latest_urls(spark: SparkSession, source: str, checkpoint: str,
@@ -323,7 +323,7 @@ def stream_latest_urls(spark: SparkSession, source: str, checkpoint: str,
                                         [F.col("arrival_ts"), F.col("event_id")], "Events")
         keyvalue.put_hash(fields, client_factory, "user_id", "url")
 
-    return _start(clicks.writeStream.foreachBatch(run), checkpoint, available_now, interval)
+    return start_query(clicks.writeStream.foreachBatch(run), checkpoint, available_now, interval)
 
 
 def kafka_click_rewrite(lines: DataFrame, suffix: str = "kafka") -> DataFrame:
@@ -356,7 +356,7 @@ def stream_bucket_counts(spark: SparkSession, source: str, output: str, checkpoi
     """Per-user 10 ms bucket counts, appended once per closed bucket."""
     counts = bucket_counts_stream(stream_table(spark, source, "page_events"))
     writer = counts.writeStream.format("parquet").option("path", output).outputMode("append")
-    return _start(writer, checkpoint, available_now, interval)
+    return start_query(writer, checkpoint, available_now, interval)
 
 
 def stream_changelog(spark: SparkSession, source: str, output: str, checkpoint: str,
@@ -364,7 +364,7 @@ def stream_changelog(spark: SparkSession, source: str, output: str, checkpoint:
     """Append the changelog rows of every micro-batch to ``output``."""
     changes = changelog_stream(stream_table(spark, source, "page_events"))
     writer = changes.writeStream.foreachBatch(per_batch_folder(output))
-    return _start(writer, checkpoint, available_now, interval)
+    return start_query(writer, checkpoint, available_now, interval)
 
 
 # -- chained window aggregates --------------------------------------------------------------
@@ -436,7 +436,7 @@ def stream_union_clicks(spark: SparkSession, source: str, output: str, checkpoin
     merged = union_click_stream(stream_table(spark, source, "page_events"),
                                 stream_table(spark, source, "click_lines"))
     writer = merged.writeStream.format("parquet").option("path", output).outputMode("append")
-    return _start(writer, checkpoint, available_now, interval)
+    return start_query(writer, checkpoint, available_now, interval)
 
 
 TRACE_SCHEMA = "source string, id long, ts timestamp, watermark timestamp"
@@ -509,7 +509,7 @@ def stream_leader_updates(spark: SparkSession, source: str, leader_table: str,
              .parquet(os.path.join(leader_table, f"batch_id={batch_id}")))
 
     writer = counts.writeStream.outputMode("update").foreachBatch(fold)
-    return _start(writer, checkpoint, available_now, interval)
+    return start_query(writer, checkpoint, available_now, interval)
 
 
 # -- count windows ---------------------------------------------------------------------------

@@ -20,7 +20,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventide.operators.lateness import LATE, ON_TIME, TOO_LATE
 from eventide.plans.rules import match_rules
-from eventide.streaming.jobs import _start, per_batch_folder, stream_table
+from eventide.streaming.jobs import start_query, per_batch_folder, stream_table
 
 # -- previous action per user ----------------------------------------------------
 
@@ -64,7 +64,7 @@ def stream_rules(spark: SparkSession, source_dir: str, rules_table: str, checkpo
     rules = stream_table(spark, source_dir, "action_rules")
     writer = (rules.writeStream.format("parquet").option("path", rules_table)
                    .outputMode("append"))
-    return _start(writer, checkpoint, available_now, interval)
+    return start_query(writer, checkpoint, available_now, interval)
 
 
 def stream_rule_matches(spark: SparkSession, source_dir: str, rules_table: str,
@@ -79,7 +79,7 @@ def stream_rule_matches(spark: SparkSession, source_dir: str, rules_table: str,
         per_batch_folder(output)(match_rules(batch, rules), batch_id)
 
     writer = pairs.writeStream.foreachBatch(match)
-    return _start(writer, checkpoint, available_now, interval)
+    return start_query(writer, checkpoint, available_now, interval)
 
 
 # -- event-time follow-up timers --------------------------------------------------
@@ -236,7 +236,7 @@ def stream_url_views_with_lateness(spark: SparkSession, source_dir: str, output:
             batch.unpersist()
 
     writer = labelled.writeStream.foreachBatch(route)
-    return _start(writer, checkpoint, available_now, interval)
+    return start_query(writer, checkpoint, available_now, interval)
 
 
 def current_window_counts(spark: SparkSession, output: str) -> DataFrame:
