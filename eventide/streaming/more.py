@@ -21,7 +21,14 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from eventide.functions.text import event_text
 from eventide.sinks import batches, buffered, files, keyvalue
 from eventide.sources import clicklog, sitevisits
-from eventide.streaming.jobs import start_query, per_batch_folder, stream_table
+from eventide.streaming.jobs import per_batch_folder, start_query, stream_table
+from eventide.streaming.stateful import epoch_ms
+
+
+
+def arrival_us():
+    """Arrival time as epoch microseconds; keys' rows are ordered by it in pandas."""
+    return F.unix_micros("arrival_ts").alias("arr_us")
 
 # -- interval join -------------------------------------------------------------------
 
@@ -48,7 +55,7 @@ def stream_interval_join(spark: SparkSession, source: str, output: str, checkpoi
 # -- payment reconciliation ------------------------------------------------------------
 
 
-REC_SCHEMA = "order_id string, app_ts timestamp, provider_ts timestamp, label string"
+REC_SCHEMA = "order_id string, app_ms long, provider_ms long, label string"
 REC_STATE = "app_ms long, provider_ms long, reported boolean"
 # How long a reported order keeps ignoring repeats (client retries and
 # repeated callbacks come within seconds) before its state is dropped.
@@ -70,7 +77,7 @@ def _reconcile_order(app_wait_ms: int):
             return
         if not state.hasTimedOut:
             for pdf in chunks:
-                ms = pdf["ts"].astype("int64") // 1_000_000
+                ms = pdf["ts_ms"]
                 a = ms[pdf["side"] == "app"]
                 p = ms[pdf["side"] == "provider"]
                 if len(a):
@@ -95,10 +102,10 @@ def _reconcile_order(app_wait_ms: int):
                 out.append((key[0], None, prov_ms, "app_missing"))
         state.update((app_ms, prov_ms, True))
         state.setTimeoutTimestamp(max(due, state.getCurrentWatermarkMs()) + REPEAT_HORIZON_MS)
-        frame = pd.DataFrame(out, columns=["order_id", "app_ms", "prov_ms", "label"])
-        frame["app_ts"] = pd.to_datetime(frame.pop("app_ms"), unit="ms")
-        frame["provider_ts"] = pd.to_datetime(frame.pop("prov_ms"), unit="ms")
-        yield frame[["order_id", "app_ts", "provider_ts", "label"]]
+        frame = pd.DataFrame(out, columns=["order_id", "app_ms", "provider_ms", "label"])
+        frame["app_ms"] = frame["app_ms"].astype("Int64")
+        frame["provider_ms"] = frame["provider_ms"].astype("Int64")
+        yield frame
     return run
 
 
@@ -116,9 +123,11 @@ def reconcile_streams(app: DataFrame, provider: DataFrame, output: str, checkpoi
         "order_id", F.lit("app").alias("side"), "ts").unionByName(
         provider.withWatermark("ts", delay).select(
             "order_id", F.lit("provider").alias("side"), "ts"))
-    labelled = merged.groupBy("order_id").applyInPandasWithState(
-        _reconcile_order(app_wait_s * 1000), REC_SCHEMA, REC_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout)
+    labelled = (merged.withColumn("ts_ms", epoch_ms("ts")).groupBy("order_id")
+                .applyInPandasWithState(_reconcile_order(app_wait_s * 1000), REC_SCHEMA,
+                                        REC_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+                .select("order_id", F.timestamp_millis("app_ms").alias("app_ts"),
+                        F.timestamp_millis("provider_ms").alias("provider_ts"), "label"))
     writer = labelled.writeStream.format("parquet").option("path", output).outputMode("append")
     return start_query(writer, checkpoint, available_now, interval)
 
@@ -134,7 +143,7 @@ def stream_reconciliation(spark: SparkSession, source: str, output: str, checkpo
 
 # -- periodic reports -------------------------------------------------------------------
 
-PV_SCHEMA = "user_id string, fire_ts timestamp, pv long"
+PV_SCHEMA = "user_id string, fire_ms long, pv long"
 PV_STATE = "counted long, last_fire long, waiting array<long>"
 
 
@@ -148,7 +157,7 @@ def _periodic_reports(period_ms: int):
         waiting = list(waiting)
         if not state.hasTimedOut:
             for pdf in chunks:
-                waiting.extend((pdf["ts"].astype("int64") // 1_000_000).tolist())
+                waiting.extend(pdf["ts_ms"].tolist())
         t = np.sort(np.asarray(waiting, dtype=np.int64))
         if last_fire is not None:
             before = int(np.searchsorted(t, last_fire, side="right"))
@@ -167,19 +176,18 @@ def _periodic_reports(period_ms: int):
         if len(t) or last_fire is not None:
             state.update((counted, last_fire, t.tolist()))
         if out:
-            frame = pd.DataFrame(out, columns=["user_id", "fire_ms", "pv"])
-            frame["fire_ts"] = pd.to_datetime(frame.pop("fire_ms"), unit="ms")
-            yield frame[["user_id", "fire_ts", "pv"]]
+            yield pd.DataFrame(out, columns=["user_id", "fire_ms", "pv"])
     return run
 
 
 def periodic_reports_stream(clicks: DataFrame, period_s: int = 10,
                             watermark: str = "2 seconds") -> DataFrame:
     return (clicks.where(F.col("user_id").isNotNull()).withWatermark("ts", watermark)
-                  .select("user_id", "ts").groupBy("user_id")
+                  .select("user_id", "ts", epoch_ms("ts").alias("ts_ms")).groupBy("user_id")
                   .applyInPandasWithState(_periodic_reports(period_s * 1000), PV_SCHEMA,
                                           PV_STATE, "append",
-                                          GroupStateTimeout.EventTimeTimeout))
+                                          GroupStateTimeout.EventTimeTimeout)
+                  .select("user_id", F.timestamp_millis("fire_ms").alias("fire_ts"), "pv"))
 
 
 # -- bounded recent list -------------------------------------------------------------------
@@ -193,7 +201,7 @@ def _recent(n: int):
             state: GroupState) -> Iterator[pd.DataFrame]:
         recent, total = (list(state.get[0]), state.get[1]) if state.exists else ([], 0)
         rows = pd.concat(list(chunks), ignore_index=True).sort_values(
-            ["arrival_ts", "event_id"], kind="stable")
+            ["arr_us", "event_id"], kind="stable")
         recent = (recent + rows["event_id"].tolist())[-n:]
         total += len(rows)
         state.update((recent, total))
@@ -204,7 +212,7 @@ def _recent(n: int):
 def recent_clicks_stream(clicks: DataFrame, n: int = 10) -> DataFrame:
     """Per user, the last ``n`` event ids and the total, updated per batch."""
     return (clicks.where(F.col("user_id").isNotNull())
-                  .select("user_id", "event_id", "arrival_ts").groupBy("user_id")
+                  .select("user_id", "event_id", arrival_us()).groupBy("user_id")
                   .applyInPandasWithState(_recent(n), RECENT_SCHEMA, RECENT_STATE, "update",
                                           GroupStateTimeout.NoTimeout))
 
@@ -218,7 +226,7 @@ CHANGE_STATE = "cnt long"
 def _changelog(key: tuple, chunks: Iterator[pd.DataFrame],
                state: GroupState) -> Iterator[pd.DataFrame]:
     rows = pd.concat(list(chunks), ignore_index=True).sort_values(
-        ["arrival_ts", "event_id"], kind="stable")
+        ["arr_us", "event_id"], kind="stable")
     has_url = rows["url"].notna().tolist()
     out = []
     cnt = state.get[0] if state.exists else None
@@ -238,7 +246,7 @@ def _changelog(key: tuple, chunks: Iterator[pd.DataFrame],
 
 def changelog_stream(clicks: DataFrame) -> DataFrame:
     """``+I`` / ``-U`` / ``+U`` rows of the per-user count of non-null URLs."""
-    return (clicks.select("user_id", "url", "arrival_ts", "event_id").groupBy("user_id")
+    return (clicks.select("user_id", "url", arrival_us(), "event_id").groupBy("user_id")
                   .applyInPandasWithState(_changelog, CHANGE_SCHEMA, CHANGE_STATE, "append",
                                           GroupStateTimeout.NoTimeout))
 
@@ -439,25 +447,28 @@ def stream_union_clicks(spark: SparkSession, source: str, output: str, checkpoin
     return start_query(writer, checkpoint, available_now, interval)
 
 
-TRACE_SCHEMA = "source string, id long, ts timestamp, watermark timestamp"
+TRACE_SCHEMA = "source string, id long, ts_us long, watermark_ms long"
 
 
 def _watermark_trace(key: tuple, chunks: Iterator[pd.DataFrame],
                      state: GroupState) -> Iterator[pd.DataFrame]:
     wm = state.getCurrentWatermarkMs()
     for pdf in chunks:
-        mark = pd.to_datetime(wm, unit="ms") if wm > 0 else pd.NaT
-        yield pd.DataFrame({"source": pdf["source"], "id": pdf["id"], "ts": pdf["ts"],
-                            "watermark": pd.Series([mark] * len(pdf), dtype="datetime64[ns]")})
+        mark = wm if wm > 0 else None
+        yield pd.DataFrame({"source": pdf["source"], "id": pdf["id"], "ts_us": pdf["ts_us"],
+                            "watermark_ms": pd.array([mark] * len(pdf), dtype="Int64")})
 
 
 def watermark_trace_stream(merged: DataFrame) -> DataFrame:
     """Each merged row with the watermark in force when its micro-batch ran
     (null before the first watermark); the stream form of the per-row trace."""
     return (merged.withColumn("_b", F.pmod(F.xxhash64("source", "id"), F.lit(256)))
+                  .withColumn("ts_us", F.unix_micros("ts"))
                   .groupBy("_b")
                   .applyInPandasWithState(_watermark_trace, TRACE_SCHEMA, "unused int",
-                                          "append", GroupStateTimeout.NoTimeout))
+                                          "append", GroupStateTimeout.NoTimeout)
+                  .select("source", "id", F.timestamp_micros("ts_us").alias("ts"),
+                          F.timestamp_millis("watermark_ms").alias("watermark")))
 
 
 # -- running counts and the running leader ------------------------------------------------
@@ -469,7 +480,7 @@ COUNT_STATE = "cnt long"
 def _running_counts(key: tuple, chunks: Iterator[pd.DataFrame],
                     state: GroupState) -> Iterator[pd.DataFrame]:
     rows = pd.concat(list(chunks), ignore_index=True).sort_values(
-        ["arrival_ts", "event_id"], kind="stable", ignore_index=True)
+        ["arr_us", "event_id"], kind="stable", ignore_index=True)
     start = state.get[0] if state.exists else 0
     cnt = np.arange(start + 1, start + len(rows) + 1, dtype=np.int64)
     state.update((int(cnt[-1]),))
@@ -479,7 +490,7 @@ def _running_counts(key: tuple, chunks: Iterator[pd.DataFrame],
 def running_counts_stream(clicks: DataFrame) -> DataFrame:
     """Each click with its user's count so far, the count kept in state."""
     return (clicks.where(F.col("user_id").isNotNull())
-                  .select("event_id", "user_id", "arrival_ts").groupBy("user_id")
+                  .select("event_id", "user_id", arrival_us()).groupBy("user_id")
                   .applyInPandasWithState(_running_counts, RUNNING_SCHEMA, COUNT_STATE,
                                           "append", GroupStateTimeout.NoTimeout))
 
@@ -524,7 +535,7 @@ def _count_windows(size: int, every: int):
             state: GroupState) -> Iterator[pd.DataFrame]:
         k, last = (state.get[0], list(state.get[1])) if state.exists else (0, [])
         rows = pd.concat(list(chunks), ignore_index=True).sort_values(
-            ["arrival_ts", "event_id"], kind="stable")
+            ["arr_us", "event_id"], kind="stable")
         out = []
         for eid in rows["event_id"].tolist():
             k += 1
@@ -542,7 +553,7 @@ def count_windows_stream(clicks: DataFrame, size: int = 10, every: int = 2) -> D
     """On every ``every``-th click of a user, the window of its last ``size``
     clicks; the last ids and the click number live in list state."""
     return (clicks.where(F.col("user_id").isNotNull())
-                  .select("user_id", "event_id", "arrival_ts").groupBy("user_id")
+                  .select("user_id", "event_id", arrival_us()).groupBy("user_id")
                   .applyInPandasWithState(_count_windows(size, every), COUNT_WINDOW_SCHEMA,
                                           COUNT_WINDOW_STATE, "append",
                                           GroupStateTimeout.NoTimeout))

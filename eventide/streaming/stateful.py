@@ -6,6 +6,10 @@ query continues where it stopped. Rows of one key inside a micro-batch
 arrive unordered and possibly in several pandas chunks; processors collect
 a key's chunks and sort them before use. Across micro-batches a key's rows
 must keep rising in the processing order.
+
+Times enter and leave the pandas functions as epoch milliseconds or
+microseconds (longs), converted by Spark on both sides, so results do not
+depend on the session time zone.
 """
 
 from __future__ import annotations
@@ -22,9 +26,14 @@ from eventide.operators.lateness import LATE, ON_TIME, TOO_LATE
 from eventide.plans.rules import match_rules
 from eventide.streaming.jobs import start_query, per_batch_folder, stream_table
 
+def epoch_ms(col: str):
+    """Epoch milliseconds of a TIMESTAMP column, rounded down."""
+    return F.floor(F.unix_micros(col) / 1000).cast("long")
+
+
 # -- previous action per user ----------------------------------------------------
 
-PAIR_SCHEMA = ("user_id string, action_id long, action string, ts timestamp, "
+PAIR_SCHEMA = ("user_id string, action_id long, action string, ts_us long, "
                "prev_action string, prev_action_id long")
 PREV_STATE = "action string, action_id long"
 
@@ -32,7 +41,7 @@ PREV_STATE = "action string, action_id long"
 def _pair_with_previous(key: tuple, chunks: Iterator[pd.DataFrame],
                         state: GroupState) -> Iterator[pd.DataFrame]:
     rows = pd.concat(list(chunks), ignore_index=True).sort_values(
-        ["ts", "action_id"], kind="stable", ignore_index=True)
+        ["ts_us", "action_id"], kind="stable", ignore_index=True)
     prev_action = rows["action"].shift(1).astype(object)
     prev_id = rows["action_id"].astype("Int64").shift(1)
     if state.exists:
@@ -44,7 +53,7 @@ def _pair_with_previous(key: tuple, chunks: Iterator[pd.DataFrame],
     state.update((rows["action"].iloc[-1], int(rows["action_id"].iloc[-1])))
     yield pd.DataFrame({
         "user_id": rows["user_id"], "action_id": rows["action_id"],
-        "action": rows["action"], "ts": rows["ts"],
+        "action": rows["action"], "ts_us": rows["ts_us"],
         "prev_action": prev_action, "prev_action_id": prev_id,
     })
 
@@ -52,10 +61,13 @@ def _pair_with_previous(key: tuple, chunks: Iterator[pd.DataFrame],
 def consecutive_actions_stream(actions: DataFrame) -> DataFrame:
     """Each streamed action with the user's previous one, kept in state."""
     return (actions.where(F.col("user_id").isNotNull())
-                   .select("user_id", "action_id", "action", "ts")
+                   .select("user_id", "action_id", "action", F.unix_micros("ts").alias("ts_us"))
                    .groupBy("user_id")
                    .applyInPandasWithState(_pair_with_previous, PAIR_SCHEMA, PREV_STATE,
-                                           "append", GroupStateTimeout.NoTimeout))
+                                           "append", GroupStateTimeout.NoTimeout)
+                   .select("user_id", "action_id", "action",
+                           F.timestamp_micros("ts_us").alias("ts"), "prev_action",
+                           "prev_action_id"))
 
 
 def stream_rules(spark: SparkSession, source_dir: str, rules_table: str, checkpoint: str,
@@ -84,7 +96,7 @@ def stream_rule_matches(spark: SparkSession, source_dir: str, rules_table: str,
 
 # -- event-time follow-up timers --------------------------------------------------
 
-FOLLOWUP_SCHEMA = "kind string, user_id string, event_id long, at timestamp"
+FOLLOWUP_SCHEMA = "kind string, user_id string, event_id long, at_ms long"
 PENDING_STATE = "pending array<long>"
 
 
@@ -96,7 +108,7 @@ def _event_time_followups(delay_ms: int):
         out = []
         if not state.hasTimedOut:
             for pdf in chunks:
-                ms = (pdf["ts"].astype("int64") // 1_000_000).tolist()
+                ms = pdf["ts_ms"].tolist()
                 for eid, t in zip(pdf["event_id"].tolist(), ms):
                     out.append(("arrival", user, eid, t))
                     pending.add(t + delay_ms)
@@ -112,7 +124,6 @@ def _event_time_followups(delay_ms: int):
         if out:
             frame = pd.DataFrame(out, columns=["kind", "user_id", "event_id", "at_ms"])
             frame["event_id"] = frame["event_id"].astype("Int64")
-            frame["at"] = pd.to_datetime(frame.pop("at_ms"), unit="ms")
             yield frame
     return run
 
@@ -123,16 +134,18 @@ def event_time_followups_stream(clicks: DataFrame, delay_s: int = 10,
     instant ``ts + delay`` once the watermark passes it."""
     return (clicks.where(F.col("user_id").isNotNull())
                   .withWatermark("ts", watermark)
-                  .select("user_id", "event_id", "ts")
+                  .select("user_id", "event_id", "ts", epoch_ms("ts").alias("ts_ms"))
                   .groupBy("user_id")
                   .applyInPandasWithState(_event_time_followups(delay_s * 1000),
                                           FOLLOWUP_SCHEMA, PENDING_STATE, "append",
-                                          GroupStateTimeout.EventTimeTimeout))
+                                          GroupStateTimeout.EventTimeTimeout)
+                  .select("kind", "user_id", "event_id",
+                          F.timestamp_millis("at_ms").alias("at")))
 
 
 # -- processing-time follow-ups -----------------------------------------------------
 
-PT_SCHEMA = "user_id string, event_id long, due timestamp, fired_at timestamp"
+PT_SCHEMA = "user_id string, event_id long, due_ms long, fired_ms long"
 PT_STATE = "ids array<long>, due array<long>"
 
 
@@ -156,10 +169,7 @@ def _processing_time_followups(delay_ms: int):
         else:
             state.remove()
         if out:
-            frame = pd.DataFrame(out, columns=["user_id", "event_id", "due_ms", "now_ms"])
-            frame["due"] = pd.to_datetime(frame.pop("due_ms"), unit="ms")
-            frame["fired_at"] = pd.to_datetime(frame.pop("now_ms"), unit="ms")
-            yield frame
+            yield pd.DataFrame(out, columns=["user_id", "event_id", "due_ms", "fired_ms"])
     return run
 
 
@@ -169,7 +179,9 @@ def processing_time_followups_stream(clicks: DataFrame, delay_s: int = 10) -> Da
                   .groupBy("user_id")
                   .applyInPandasWithState(_processing_time_followups(delay_s * 1000),
                                           PT_SCHEMA, PT_STATE, "append",
-                                          GroupStateTimeout.ProcessingTimeTimeout))
+                                          GroupStateTimeout.ProcessingTimeTimeout)
+                  .select("user_id", "event_id", F.timestamp_millis("due_ms").alias("due"),
+                          F.timestamp_millis("fired_ms").alias("fired_at")))
 
 
 # -- late-data labels ------------------------------------------------------------------
@@ -177,8 +189,8 @@ def processing_time_followups_stream(clicks: DataFrame, delay_s: int = 10) -> Da
 # Labels need only the global watermark, so rows are grouped by a hash of
 # their id: a busy URL spreads over all groups.
 LABEL_BUCKETS = 256
-LABEL_SCHEMA = ("event_id long, user_id string, url string, ts timestamp, "
-                "window_start timestamp, label string")
+LABEL_SCHEMA = ("event_id long, user_id string, url string, ts_us long, "
+                "window_start_ms long, label string")
 
 
 def _label_against_watermark(window_ms: int, lateness_ms: int):
@@ -186,7 +198,7 @@ def _label_against_watermark(window_ms: int, lateness_ms: int):
             state: GroupState) -> Iterator[pd.DataFrame]:
         wm = state.getCurrentWatermarkMs()
         for pdf in chunks:
-            ms = pdf["ts"].astype("int64") // 1_000_000
+            ms = pdf["ts_us"] // 1000
             start = ms - ms % window_ms
             end = start + window_ms
             label = pd.Series(ON_TIME, index=pdf.index)
@@ -195,8 +207,7 @@ def _label_against_watermark(window_ms: int, lateness_ms: int):
                 label[wm >= end + lateness_ms] = TOO_LATE
             yield pd.DataFrame({
                 "event_id": pdf["event_id"], "user_id": pdf["user_id"], "url": pdf["url"],
-                "ts": pdf["ts"], "window_start": pd.to_datetime(start, unit="ms"),
-                "label": label})
+                "ts_us": pdf["ts_us"], "window_start_ms": start, "label": label})
     return run
 
 
@@ -207,11 +218,15 @@ def labelled_click_stream(clicks: DataFrame, delay: str = "2 seconds",
     watermark only moves between micro-batches."""
     return (clicks.withWatermark("ts", delay)
                   .withColumn("_b", F.pmod(F.xxhash64("event_id"), F.lit(LABEL_BUCKETS)))
+                  .withColumn("ts_us", F.unix_micros("ts"))
                   .groupBy("_b")
                   .applyInPandasWithState(_label_against_watermark(window_s * 1000,
                                                                    lateness_s * 1000),
                                           LABEL_SCHEMA, "unused int", "append",
-                                          GroupStateTimeout.NoTimeout))
+                                          GroupStateTimeout.NoTimeout)
+                  .select("event_id", "user_id", "url", F.timestamp_micros("ts_us").alias("ts"),
+                          F.timestamp_millis("window_start_ms").alias("window_start"),
+                          "label"))
 
 
 def stream_url_views_with_lateness(spark: SparkSession, source_dir: str, output: str,

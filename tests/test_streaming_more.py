@@ -381,3 +381,26 @@ def test_reconciliation_stream_ignores_repeats_after_report(spark):
     labels = sorted((r.order_id, r.label) for r in spark.read.parquet(out).collect()
                     if r.order_id != "zz")
     assert labels == [("o1", "matched"), ("o2", "matched"), ("o3", "matched")]
+
+
+def test_stateful_streams_ignore_session_time_zone(spark):
+    rows = clicks([("u", "./a", t) for t in (1000, 5000, 11000, 12000, 40000)])
+    d = make_tables(spark, page_events=rows)
+    src = os.path.join(d, "page_events.parquet")
+    ck = os.path.join(tempfile.mkdtemp(prefix="eventide-tz-"), "ck")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        q = _memory(more.periodic_reports_stream(jobs.stream_table(spark, src, "page_events"),
+                                                 watermark="1 second"), "ppv_tz", ck)
+        q.processAllAvailable()
+        spark.createDataFrame([(9, "z", "./z", ms(FAR), ms(FAR))], SCHEMAS["page_events"]) \
+            .coalesce(1).write.mode("append").parquet(src)
+        q.processAllAvailable()
+        q.processAllAvailable()
+        q.stop()
+        got = sorted((r.f, r.pv) for r in spark.sql(
+            "SELECT unix_millis(fire_ts) AS f, pv FROM ppv_tz WHERE user_id = 'u'").collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [(11000, 3), (22000, 4), (50000, 5)]
