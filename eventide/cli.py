@@ -12,7 +12,11 @@ reads ``--input`` as text files, line by line.
 ``stream`` starts a Structured Streaming job reading arriving files below
 ``--input``; with ``--once`` it processes what has arrived and stops,
 otherwise it runs until stopped. A restart with the same ``--checkpoint``
-resumes after the last committed micro-batch.
+resumes after the last committed micro-batch. ``load`` reads the site-visit
+table (from ``--input`` or from a warehouse given by ``--jdbc`` options),
+appends the city code to user names and loads the rows as JSON in labelled
+batches of at most three, with retries; here the target is a folder, and a
+batch already stored under its label is not stored again.
 """
 
 from __future__ import annotations
@@ -27,6 +31,8 @@ from eventide.plans import (clicks, delivery, ingest, joins, lateness, payments,
                             rolling, rules, site_visits, timers, windows, words)
 from eventide.session import build_session
 from eventide.sinks import files
+from eventide.sources import warehouse
+from eventide.sources.tables import read_table
 from eventide.streaming import jobs, more, stateful
 
 BATCH: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -175,9 +181,25 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("--checkpoint", required=True)
     stream.add_argument("--once", action="store_true",
                         help="process the files that have arrived, then stop")
+    load = sub.add_parser("load", help="enrich site visits and load them as JSON batches")
+    load.add_argument("--input", required=True,
+                      help="folder of tables holding site_visits (ignored with --jdbc)")
+    load.add_argument("--output", required=True, help="folder receiving labelled batches")
+    load.add_argument("--label", default="site-visits", help="label prefix of the batches")
+    load.add_argument("--jdbc", action="append", default=[], metavar="KEY=VALUE",
+                      help="connection option of the warehouse table (url, dbtable, ...)")
     args = parser.parse_args(argv)
 
     spark = build_session(f"eventide-{args.mode}")
+    if args.mode == "load":
+        if args.jdbc:
+            options = dict(item.split("=", 1) for item in args.jdbc)
+            visits = warehouse.scan(spark, warehouse.declare_table(spark, "site_visits_wh",
+                                                                   options))
+        else:
+            visits = read_table(spark, args.input, "site_visits")
+        more.load_enriched_visits(visits, lambda: files.FolderLoader(args.output), args.label)
+        return
     if args.mode == "run":
         writer = BATCH[args.query](spark, args.input).write.mode("overwrite")
         if args.query in ROUTED:

@@ -58,3 +58,19 @@ def test_text_stream_word_counts_after_restart(spark):
     jobs.run_to_end(jobs.stream_text_word_counts(spark, arriving, out, ck))
     got = dict((r.word, r.cnt) for r in jobs.latest_counts(spark, out).collect())
     assert got == {"hello": 3, "world": 1, "java": 1, "scala": 1}
+
+
+def test_command_line_load_is_idempotent(spark):
+    from collections import Counter
+    from eventide.plans import site_visits
+    d = sf_dir("sf0.001")
+    out = os.path.join(tempfile.mkdtemp(prefix="eventide-load-"), "loads")
+    cli.main(["load", "--input", d, "--output", out])
+    cli.main(["load", "--input", d, "--output", out])
+    loaded = Counter()
+    for name in os.listdir(out):
+        with open(os.path.join(out, name), encoding="utf-8") as fh:
+            lines = fh.read().splitlines()
+        assert 1 <= len(lines) <= 3
+        loaded.update(lines)
+    assert loaded == Counter(r.json for r in site_visits.site_visit_enrich_load(spark, d).collect())
