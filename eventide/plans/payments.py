@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import micros, utc_date
@@ -61,3 +62,59 @@ WITH r AS ({PAYMENT_RECONCILIATION_SQL})
 SELECT CAST(timezone('UTC', coalesce(app_ts, provider_ts)) AS DATE) AS day, label, count(*) AS cnt
 FROM r GROUP BY ALL
 """
+
+
+# Percentiles reported per day, as whole percents.
+DELAY_PERCENTS = (50, 95)
+
+
+def reconciliation_delay_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day of the app record: the number of matched orders and the
+    median, 95th percentile and greatest delay of the provider callback after
+    the app record, in whole milliseconds.
+
+    Percentiles are exact nearest-rank values: the smallest delay whose
+    running count reaches ceil(matched * p / 100). A matched delay lies
+    within the 5 s matching bound, so every day first folds into a histogram
+    of at most 5001 (day, delay) counts with a map-side partial count; the
+    running count then walks that histogram, which stays the same size
+    however many orders a day holds. No day's rows are sorted or gathered in
+    one task."""
+    matched = payment_reconciliation(spark, data_dir).where(F.col("label") == MATCHED)
+    delay_ms = F.floor((F.unix_micros("provider_ts") - F.unix_micros("app_ts")) / 1000)
+    hist = (matched.groupBy(utc_date(F.col("app_ts")).alias("day"),
+                            delay_ms.cast("long").alias("delay_ms"))
+                   .agg(F.count(F.lit(1)).alias("n")))
+    by_day = Window.partitionBy("day")
+    walked = hist.select(
+        "day", "delay_ms",
+        F.sum("n").over(by_day.orderBy("delay_ms")
+                        .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+         .alias("upto"),
+        F.sum("n").over(by_day).alias("total"))
+
+    def nearest_rank(pct: int):
+        rank = F.expr(f"(total * {pct} + 99) div 100")
+        return F.min(F.when(F.col("upto") >= rank, F.col("delay_ms"))).alias(f"p{pct}_delay_ms")
+
+    return walked.groupBy("day").agg(
+        F.max("total").alias("matched"),
+        *[nearest_rank(p) for p in DELAY_PERCENTS],
+        F.max("delay_ms").alias("max_delay_ms"))
+
+
+RECONCILIATION_DELAY_PER_DAY_SQL = f"""
+WITH r AS ({PAYMENT_RECONCILIATION_SQL}),
+m AS (SELECT CAST(timezone('UTC', app_ts) AS DATE) AS day,
+             (epoch_us(provider_ts) - epoch_us(app_ts)) // 1000 AS delay_ms
+      FROM r WHERE label = 'matched'),
+o AS (SELECT day, delay_ms,
+             row_number() OVER (PARTITION BY day ORDER BY delay_ms) AS rn,
+             count(*) OVER (PARTITION BY day) AS total
+      FROM m)
+SELECT day, max(total) AS matched,
+       min(CASE WHEN rn >= (total * 50 + 99) // 100 THEN delay_ms END) AS p50_delay_ms,
+       min(CASE WHEN rn >= (total * 95 + 99) // 100 THEN delay_ms END) AS p95_delay_ms,
+       max(delay_ms) AS max_delay_ms
+FROM o GROUP BY day
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.time import floor_to, micros, plus
+from eventide.functions.time import floor_to, micros, plus, utc_date
 from eventide.operators import windows as win
 from eventide.plans.common import clicks
 
@@ -209,6 +209,33 @@ FROM s GROUP BY user_id, sid
 """
 
 
+def session_pv_per_user_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily roll-up of the 2 s-gap sessions: per user and UTC day of the
+    session start, the number of sessions, their clicks, the most clicks in
+    one session and the longest span from a session's first to last click,
+    in milliseconds. A session crossing midnight counts on the day it began.
+
+    The sessions are already one row each, so this is a grouped count with
+    a map-side partial aggregate; a user with most of the clicks still has
+    at most one row per session to shuffle."""
+    s = session_windows_per_user(spark, data_dir)
+    span_ms = F.unix_millis("session_end") - F.unix_millis("session_start") - F.lit(2000)
+    return (s.groupBy("user_id", utc_date(F.col("session_start")).alias("day"))
+             .agg(F.count(F.lit(1)).alias("sessions"),
+                  F.sum("cnt").alias("clicks"),
+                  F.max("cnt").alias("longest_session_clicks"),
+                  F.max(span_ms).alias("longest_session_ms")))
+
+
+SESSION_PV_PER_USER_DAY_SQL = f"""
+WITH s AS ({SESSION_WINDOWS_PER_USER_SQL})
+SELECT user_id, CAST(timezone('UTC', session_start) AS DATE) AS day,
+       count(*) AS sessions, sum(cnt) AS clicks, max(cnt) AS longest_session_clicks,
+       max(epoch_ms(session_end) - epoch_ms(session_start)) - 2000 AS longest_session_ms
+FROM s GROUP BY ALL
+"""
+
+
 def map_state_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks per user per 10 ms bucket (the bucketed count kept in keyed
     state by the streaming form)."""

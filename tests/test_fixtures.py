@@ -163,6 +163,40 @@ def test_reconciliation(spark):
                    ("order5", "provider_missing")]
 
 
+
+def test_reconciliation_delays(spark):
+    day = 86_400_000
+    app = [("o1", "app", ms(1000)), ("o2", "app", ms(1000)), ("o3", "app", ms(1000)),
+           ("o4", "app", ms(1000)), ("o5", "app", ms(1000)), ("o1", "app", ms(3000)),
+           ("o6", "app", ms(day - 1000)), ("o7", "app", ms(day + 500)),
+           ("o8", "app", ms(10_000)), ("o9", "app", ms(10_000))]
+    provider = [("o1", "app", "success", ms(1000)), ("o2", "app", "success", ms(1100)),
+                ("o3", "app", "success", ms(1100)), ("o4", "app", "success", ms(5000)),
+                ("o5", "app", "success", ms(6000)), ("o6", "app", "success", ms(day + 1000)),
+                ("o7", "app", "success", ms(day + 1500)), ("o8", "app", "success", ms(9000)),
+                ("o9", "app", "success", ms(15_001))]
+    d = make_tables(spark, app_payments=app, provider_payments=provider)
+    got = rows(payments.reconciliation_delay_per_day(spark, d), "day", "matched",
+               "p50_delay_ms", "p95_delay_ms", "max_delay_ms")
+    # Day 0 delays 0, 100, 100, 2000 (callback after midnight), 4000, 5000;
+    # o8 (callback first) and o9 (5001 ms) are not matched.
+    assert [(str(r[0]),) + r[1:] for r in got] == [
+        ("1970-01-01", 6, 100, 5000, 5000), ("1970-01-02", 1, 1000, 1000, 1000)]
+
+
+def test_session_days(spark):
+    day = 86_400_000
+    d = make_tables(spark, page_events=clicks([
+        ("u", "./a", 0), ("u", "./a", 1000), ("u", "./a", 3000), ("u", "./a", 6000),
+        (None, "./a", 100), ("u", "./a", day - 1000), ("u", "./a", day + 500),
+        ("v", "./a", 5000), ("u", "./a", day + 10_000), ("u", "./a", 1000)]))
+    got = rows(windows.session_pv_per_user_day(spark, d), "user_id", "day", "sessions",
+               "clicks", "longest_session_clicks", "longest_session_ms")
+    assert [(r[0], str(r[1])) + r[2:] for r in got] == [
+        ("u", "1970-01-01", 3, 7, 4, 3000), ("u", "1970-01-02", 1, 1, 1, 0),
+        ("v", "1970-01-01", 1, 1, 1, 0)]
+
+
 @pytest.mark.parametrize("second_from,expected", [
     (1, [("Bob", 2)]), (3, [("Alice", 1), ("Bob", 2)]), (9, [("Alice", 1)])])
 def test_rule_versions(spark, second_from, expected):
