@@ -80,7 +80,10 @@ def reconciliation_delay_per_day(spark: SparkSession, data_dir: str) -> DataFram
     running count then walks that histogram, which stays the same size
     however many orders a day holds. No day's rows are sorted or gathered in
     one task."""
-    matched = payment_reconciliation(spark, data_dir).where(F.col("label") == MATCHED)
+    # Matched rows are those with both times; stating it as two not-null
+    # tests (instead of the label) lets the optimizer make the outer join inner.
+    matched = payment_reconciliation(spark, data_dir).where(
+        F.col("app_ts").isNotNull() & F.col("provider_ts").isNotNull())
     delay_ms = F.floor((F.unix_micros("provider_ts") - F.unix_micros("app_ts")) / 1000)
     hist = (matched.groupBy(utc_date(F.col("app_ts")).alias("day"),
                             delay_ms.cast("long").alias("delay_ms"))
