@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 import eventide.plans
 from eventide.plans import clicks as click_plans
-from eventide.plans import delivery, site_visits
+from eventide.plans import delivery, payments, site_visits
 from eventide.sinks import batches, buffered, files, keyvalue
 from eventide.sources.tables import read_table
 from helpers import sf_dir
@@ -147,3 +147,13 @@ def test_plan_has_no_cartesian_or_row_python(spark, module, name):
     plan = fn(spark, sf_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert bad not in plan, f"{name} plans {bad}"
+
+
+def test_delay_roll_up_joins_only_matched_orders(spark):
+    """The delay roll-up keeps matched orders only, so its reconciliation
+    join must plan as an inner join with the key's not-null test at the scan."""
+    df = payments.reconciliation_delay_per_day(spark, sf_dir("sf0.01"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "FullOuter" not in plan
+    assert "Inner" in plan
+    assert "PushedFilters: [IsNotNull(order_id)]" in plan
