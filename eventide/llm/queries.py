@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.llm import sharding
+from eventide.llm import minhash, mixing, sharding
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -17,3 +17,13 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents dealt into 40 shards whose row counts differ by one at most."""
     return sharding.shard_documents(table(spark, folder, "documents"), 40)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with their group of near copies, on runs of four words."""
+    return minhash.near_duplicates(table(spark, folder, "documents"), width=4)
+
+
+def mixed_document_words(spark: SparkSession, folder: str) -> DataFrame:
+    """What a mix of all sources by weight takes of every document."""
+    return mixing.mixed_words(table(spark, folder, "documents"))
