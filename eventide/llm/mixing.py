@@ -99,14 +99,14 @@ def placed(documents: DataFrame, keep: list[str]) -> DataFrame:
     before = Window.partitionBy("source_no").orderBy("part")
     parts = parts.select("source_no", "part", (F.sum("words").over(before) - F.col("words")).alias("base"))
     inside = Window.partitionBy("source_no", "part").orderBy("order", "document")
-    whole = F.floor(F.col("target") / F.col("source_size"))
+    whole = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     rows = (rows.join(parts, ["source_no", "part"])
             .withColumn("number", F.row_number().over(inside))
             .withColumn("middle", F.col("base") + F.sum("size").over(
                 inside.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size") / 2)
-            .withColumn("copies", F.coalesce(whole, F.lit(0)) + F.when(
+            .withColumn("copies", whole + F.when(
                 F.col("middle") < F.col("target") - whole * F.col("source_size"), 1).otherwise(0)))
-    place = (F.col("copy") * F.col("source_size") + F.col("middle")) / F.col("target")
+    place = F.try_divide(F.col("copy") * F.col("source_size") + F.col("middle"), "target")
     return (rows.withColumn("copy", F.explode(F.sequence(F.lit(0), F.greatest("copies", F.lit(1)) - 1)))
             .withColumn("block", F.when(F.col("copies") > 0, F.least(
                 F.col("blocks") - 1, F.floor(place * F.col("blocks")))).cast("int"))
