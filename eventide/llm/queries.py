@@ -5,9 +5,12 @@ Every function takes the session and the folder that holds the tables.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventide.llm import minhash, mixing, sharding
+from eventide.llm import bpe, minhash, mixing, sharding
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -27,3 +30,13 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_document_words(spark: SparkSession, folder: str) -> DataFrame:
     """What a mix of all sources by weight takes of every document."""
     return mixing.mixed_words(table(spark, folder, "documents"))
+
+
+def document_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Length and checksums of every document's token ids and of the text
+    decoded from them. The tokenizer's folder defaults to TOKENIZER_DIR."""
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoded = bpe.encode_documents(table(spark, folder, "documents"), tokenizer)
+    return bpe.decode_documents(encoded, tokenizer).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
