@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import bpe, minhash, mixing, sharding
+from eventide.llm import bpe, language, minhash, mixing, sharding, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,3 +40,14 @@ def document_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None
     return bpe.decode_documents(encoded, tokenizer).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from the labelled ones."""
+    return language.identify_languages(table(spark, folder, "documents"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learnt from the labels table."""
+    return toxicity.score_toxicity(
+        table(spark, folder, "documents"), table(spark, folder, "labels"))

@@ -68,3 +68,32 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
             sets.append(mixed((short * factors[:len(short)]).sum(keepdims=True, dtype=np.uint64))
                         if len(short) else short)
     return sets
+
+
+_letters: list[np.ndarray] = []
+
+
+def letter_codes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Code points of all lower-cased texts on end, 0 for all but letters, and
+    the number of the text that each belongs to. A 0 stands after each text."""
+    if not _letters:
+        _letters.append(np.array([chr(c).isalpha() for c in range(0x110000)]))
+    lowered = [(t or "").lower() for t in texts] + [""]
+    codes = np.frombuffer("\0".join(lowered).encode("utf-32-le"), "<u4")
+    owner = np.repeat(np.arange(len(texts)), [len(t) + 1 for t in lowered[:-1]])
+    return np.where(_letters[0][codes], codes, 0), owner
+
+
+def letter_runs(codes: np.ndarray, owner: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``width`` >= 3 places within a text whose inner
+    places are letters, with their texts. The outer places may be a word's edge."""
+    edged = np.concatenate([[0], codes]).astype(np.uint64)
+    count = max(0, len(edged) - width + 1)
+    factors = mixed(np.arange(1, width + 1, dtype=np.uint64)) | np.uint64(1)
+    runs, whole = np.zeros(count, dtype=np.uint64), np.ones(count, dtype=bool)
+    for place, factor in enumerate(factors):
+        here = edged[place:place + count]
+        runs += here * factor
+        if 0 < place < width - 1:
+            whole &= here > 0
+    return mixed(runs[whole]), owner[:count][whole]
