@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -30,7 +31,7 @@ from eventide.llm.text import mixed, text_slices
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BREAK = re.compile(r"(?<=\S)[ \n\r\t]")
 CHUNK_BITS = 10
-REUSE_BYTES = 64 << 20
+REUSE_BYTES = 32 << 20
 GEAR = (mixed(np.arange(1, 257, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
 
 
@@ -46,8 +47,10 @@ def token_bytes(vocabulary: dict[str, int]) -> dict[bytes, int]:
     return {bytes(byte[c] for c in token): i for token, i in vocabulary.items()}
 
 
+@lru_cache(maxsize=1)
 class Vocabulary:
-    """A byte-level tokenizer file, given as its JSON text."""
+    """A byte-level tokenizer file, given as its JSON text. A worker process
+    builds it once, for all its tasks."""
 
     def __init__(self, tokenizer: str):
         import tiktoken
