@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import bpe, language, minhash, mixing, sharding, toxicity
+from eventide.llm import bpe, language, minhash, mixing, outliers, quality, sharding, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,3 +51,14 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document, learnt from the labels table."""
     return toxicity.score_toxicity(
         table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, base rules and outlier test for every document."""
+    return outliers.apply_quality_rules(table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document from its text and its site."""
+    return quality.judge_quality(
+        table(spark, folder, "documents"), table(spark, folder, "labels"))
