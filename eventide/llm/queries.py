@@ -6,11 +6,13 @@ Every function takes the session and the folder that holds the tables.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import bpe, language, minhash, mixing, outliers, quality, sharding, toxicity
+from eventide.llm import bpe, embeddings, language, minhash, mixing, outliers, quality, sharding, toxicity, warc
+from eventide.session import checkpoint_path
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -62,3 +64,18 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document from its text and its site."""
     return quality.judge_quality(
         table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings with their number of links at cosine 0.95 and their group."""
+    return embeddings.near_vectors(table(spark, folder, "embeddings"), threshold=0.95)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC archives below the shared checkpoint folder and
+    list the records read back from them."""
+    target = checkpoint_path(spark, f"archives-{uuid.uuid4()}")
+    target = target if ":" in target else f"file://{target}"
+    warc.write_archives(table(spark, folder, "pages"), target)
+    return warc.read_archives(spark, target).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
