@@ -19,31 +19,41 @@ def micros(amount: float, unit: str = "s") -> int:
     return int(amount * MICROS[unit])
 
 
+def floor_div(value: Column, by: int) -> Column:
+    """``value`` divided by ``by`` and rounded down, in whole numbers only:
+    far times have more digits than a double holds."""
+    below = F.when((value < 0) & (value % by != 0), 1).otherwise(0)
+    return F.call_function("div", value, F.lit(by)) - below
+
+
 def us_to_ts(col: Column) -> Column:
     """Epoch microseconds to TIMESTAMP."""
     return F.timestamp_micros(col)
 
 
 def floor_to(ts: Column, width_us: int, offset_us: int = 0) -> Column:
-    """Start of the epoch-aligned bucket of ``width_us`` holding ``ts``."""
+    """Start of the epoch-aligned bucket of ``width_us`` holding ``ts``; null
+    if the bucket starts before the range of TIMESTAMP."""
     us = F.unix_micros(ts)
-    return F.timestamp_micros(us - F.pmod(us - F.lit(offset_us), F.lit(width_us)))
+    return F.timestamp_micros(
+        F.try_subtract(us, F.pmod(F.pmod(us, F.lit(width_us)) - F.lit(offset_us), F.lit(width_us))))
 
 
 def bucket_id(ts: Column, width_us: int) -> Column:
     """Index of the epoch-aligned bucket of ``width_us`` holding ``ts``."""
-    return F.floor(F.unix_micros(ts) / F.lit(width_us)).cast("long")
+    return floor_div(F.unix_micros(ts), width_us)
 
 
 def plus(ts: Column, delta_us: int) -> Column:
-    """``ts`` shifted by a number of microseconds."""
-    return F.timestamp_micros(F.unix_micros(ts) + F.lit(delta_us))
+    """``ts`` shifted by a number of microseconds; null if that leaves the
+    range of TIMESTAMP."""
+    return F.timestamp_micros(F.try_add(F.unix_micros(ts), F.lit(delta_us)))
 
 
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of a TIMESTAMP, whatever the session zone."""
     return F.date_from_unix_date(
-        F.floor(F.unix_micros(ts) / F.lit(MICROS["d"])).cast("int")
+        floor_div(F.unix_micros(ts), MICROS["d"]).cast("int")
     )
 
 
@@ -51,12 +61,12 @@ def epoch_ms_text(ts: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss.F`` in UTC: milliseconds as three digits with
     trailing zeros removed, one digit kept at least (``...:10.0``,
     ``...:47.1``, ``...:47.009``)."""
-    ms = F.floor(F.unix_micros(ts) / F.lit(1000)).cast("long")
-    day = F.floor(ms / F.lit(86_400_000)).cast("long")
+    ms = floor_div(F.unix_micros(ts), 1000)
+    day = floor_div(ms, 86_400_000)
     in_day = ms - day * F.lit(86_400_000)
-    hh = F.floor(in_day / F.lit(3_600_000))
-    mm = F.floor(F.pmod(in_day, F.lit(3_600_000)) / F.lit(60_000))
-    ss = F.floor(F.pmod(in_day, F.lit(60_000)) / F.lit(1000))
+    hh = floor_div(in_day, 3_600_000)
+    mm = floor_div(in_day % 3_600_000, 60_000)
+    ss = floor_div(in_day % 60_000, 1000)
     frac = F.lpad(F.pmod(in_day, F.lit(1000)).cast("string"), 3, "0")
     frac = F.regexp_replace(frac, "(?<=.)0+$", "")
     date_txt = F.date_from_unix_date(day.cast("int")).cast("string")

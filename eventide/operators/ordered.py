@@ -33,6 +33,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.session import cut_lineage
+
 _CH = "_os_chunk"
 _SUP = "_os_super"
 _RN = "_os_rn"
@@ -115,6 +117,8 @@ def ordered_scan(
     if not aggs:
         return work.drop(_CH)
     summary = work.groupBy(*keys, _CH).agg(*aggs)
+    if super_chunk is not None:  # read by both levels of the carry-over
+        summary = cut_lineage(summary)
 
     carried = _carry(summary, keys, counts, maxes, bool(previous), super_chunk)
     joined = work.join(carried, on=keys + [_CH], how="inner")

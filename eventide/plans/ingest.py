@@ -38,7 +38,7 @@ m AS (
   SELECT *, CASE WHEN enough AND regexp_full_match(coalesce(raw_ms, ''), '[+-]?[0-9]+')
                  THEN TRY_CAST(raw_ms AS BIGINT) END AS ms FROM t),
 parsed AS (
-  SELECT *, coalesce(ms IS NOT NULL AND abs(ms) <= 9223372036854775, false) AS ok FROM m)
+  SELECT *, coalesce(ms BETWEEN -9223372036854775 AND 9223372036854775, false) AS ok FROM m)
 """
 
 CLICK_LOG_INGEST_SQL = CLICK_LINE_PARSE_CTE + r"""

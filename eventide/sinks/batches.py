@@ -1,8 +1,8 @@
 """Loading JSON rows into a warehouse in small labelled batches.
 
-Rows are grouped per task into batches of at most ``batch_size``, each
-under a label (prefix, task, batch number) that is the same when a task or
-a micro-batch is retried. The loader receives (label, json lines) and is
+Rows are grouped into batches of at most ``batch_size`` by their content (see
+``numbering``), each under a label that is the same whenever the same rows are
+loaded again, on however many cores. The loader receives (label, json lines) and is
 expected to ignore a label it has already committed, the way warehouse
 stream-load APIs deduplicate by label, so a re-delivered batch is loaded
 once. A failing batch is retried up to ``retries`` times, with a short
@@ -20,6 +20,8 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 
+from eventide.sinks.numbering import number_groups
+
 Loader = Callable[[str, list[str]], None]
 
 
@@ -41,24 +43,21 @@ def load_json_batches(df: DataFrame, json_col: str, loader_factory: Callable[[],
                       label_prefix: str, batch_size: int = 3, retries: int = 3,
                       backoff_s: float = 0.001) -> None:
     """Load the ``json_col`` text of every row, batch by batch."""
-    prefix = str(label_prefix)
+    named = number_groups(df.select(json_col), json_col, [], batch_size, str(label_prefix), "_label")
 
     def per_task(rows: Iterable) -> None:
-        from pyspark import TaskContext
-
         loader = loader_factory()
-        part = TaskContext.get().partitionId()
-        batch: list[str] = []
-        number = 0
+        label, batch = None, []
         for row in rows:
+            if row["_label"] != label and batch:
+                _send(loader, label, batch, retries, backoff_s)
+                batch = []
+            label = row["_label"]
             batch.append(row[json_col])
-            if len(batch) >= batch_size:
-                _send(loader, f"{prefix}-{part}-{number}", batch, retries, backoff_s)
-                batch, number = [], number + 1
         if batch:
-            _send(loader, f"{prefix}-{part}-{number}", batch, retries, backoff_s)
+            _send(loader, label, batch, retries, backoff_s)
 
-    df.select(json_col).foreachPartition(per_task)
+    named.foreachPartition(per_task)
 
 
 def load_stream_batch(json_col: str, loader_factory: Callable[[], Loader],

@@ -1,13 +1,12 @@
 """Buffered delivery to an external writer, in flushes of a fixed size.
 
-Each task is one writer. Its rows are cut into flushes of ``size`` rows in
-the order the task reads them; the last flush of a task carries the
-remainder. A flush id names (batch, task, flush number), so a replayed
-micro-batch or a retried task sends the same flushes under the same ids,
-and a writer that stores a flush under its id (replacing an earlier copy)
-never stores a row twice. Nothing is buffered across tasks or batches, so
-no per-task state needs a snapshot: an unfinished batch is simply replayed
-from the stream's checkpoint.
+Rows are dealt to writers and cut into flushes of ``size`` rows by their
+content (see ``numbering``); the last flush of a writer carries the remainder.
+A replayed micro-batch, a retried task or a run with other splits sends the
+same flushes under the same ids, so a writer that stores a flush under its id
+(replacing an earlier copy) never stores a row twice. Nothing is buffered
+across batches, so no state needs a snapshot: an unfinished batch is simply
+replayed from the stream's checkpoint.
 """
 
 from __future__ import annotations
@@ -15,32 +14,23 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from eventide.sinks.numbering import number_groups
 
 # A writer receives (flush_id, rows) and must store them idempotently.
 FlushWriter = Callable[[str, list[dict]], None]
 
 
-def flush_layout(df: DataFrame, size: int = 10, batch_id: int | str = 0) -> DataFrame:
-    """Add ``flush_id``: the flush of its task that carries each row.
-
-    Numbering is partition-local (no shuffle): a row's index within its
-    task comes from ``monotonically_increasing_id``, whose upper bits hold
-    the partition and lower 33 bits the position in it.
-    """
-    rid = F.monotonically_increasing_id()
-    part = F.shiftright(rid, 33)
-    local = rid - F.shiftleft(part, 33)
-    flush_no = F.floor(local / F.lit(size)).cast("long")
-    return df.withColumn(
-        "flush_id",
-        F.concat_ws("-", F.lit(str(batch_id)), part.cast("string"), flush_no.cast("string")))
+def flush_layout(df: DataFrame, size: int = 10, batch_id: int | str = 0,
+                 key: str = "event_id") -> DataFrame:
+    """Add ``flush_id``: the flush that carries each row to its writer."""
+    others = sorted(c for c in df.columns if c != key)
+    return number_groups(df, key, others, size, str(batch_id), "flush_id")
 
 
 def deliver(layout: DataFrame, writer_factory: Callable[[], FlushWriter],
             columns: Sequence[str]) -> None:
-    """Send the rows of ``flush_layout`` to one writer per task, flush by
-    flush, in task order."""
+    """Send the rows of ``flush_layout`` flush by flush."""
     cols = list(columns)
 
     def per_task(rows: Iterable) -> None:

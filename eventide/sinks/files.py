@@ -10,28 +10,30 @@ rolls files on age, and an idle stream writes nothing, closing no file
 half-way.
 
 The file-backed writers at the end store each flush or batch under its id
-in a folder, replacing an earlier copy atomically; they serve as example
-implementations of idempotent writers for the buffered and batched sinks.
+in a folder, replacing an earlier copy. The folder is opened with pyarrow's
+file systems; on a cluster it must be a URI of a store that all executors
+share.
 """
 
 from __future__ import annotations
 
 import json
-import os
-import tempfile
+import uuid
 
+from pyarrow import fs
 from pyspark.sql import DataFrame
 
 GIB = 1 << 30
+AVERAGE_LINE_BYTES = 100
 
 
-def records_per_file(avg_line_bytes: int, target_bytes: int = GIB) -> int:
+def records_per_file(avg_line_bytes: int = AVERAGE_LINE_BYTES, target_bytes: int = GIB) -> int:
     """Records that fill about ``target_bytes`` of output."""
     return max(1, target_bytes // max(1, avg_line_bytes))
 
 
 def write_lines(lines: DataFrame, path: str, line_col: str = "line",
-                max_records_per_file: int | None = None) -> None:
+                max_records_per_file: int | None = records_per_file()) -> None:
     """Append the ``line_col`` text of every row as UTF-8 lines below ``path``."""
     writer = lines.select(line_col).write.mode("append")
     if max_records_per_file:
@@ -40,7 +42,8 @@ def write_lines(lines: DataFrame, path: str, line_col: str = "line",
 
 
 def stream_lines(lines: DataFrame, path: str, checkpoint: str, line_col: str = "line",
-                 roll_interval: str = "1 minute", max_records_per_file: int | None = None,
+                 roll_interval: str = "1 minute",
+                 max_records_per_file: int | None = records_per_file(),
                  available_now: bool = False):
     """Start a stream writing UTF-8 lines to ``path``; returns the query."""
     writer = (lines.select(line_col).writeStream.format("text")
@@ -54,11 +57,12 @@ def stream_lines(lines: DataFrame, path: str, checkpoint: str, line_col: str = "
 
 
 def _replace_file(folder: str, name: str, text: str) -> None:
-    os.makedirs(folder, exist_ok=True)
-    fd, tmp = tempfile.mkstemp(dir=folder, prefix=".tmp-")
-    with os.fdopen(fd, "w", encoding="utf-8") as fh:
-        fh.write(text)
-    os.replace(tmp, os.path.join(folder, name))
+    store, base = fs.FileSystem.from_uri(folder)
+    store.create_dir(base, recursive=True)
+    held = f"{base}/.tmp-{uuid.uuid4().hex}"
+    with store.open_output_stream(held) as stream:
+        stream.write(text.encode())
+    store.move(held, f"{base}/{name}")
 
 
 class FolderFlushWriter:
@@ -81,6 +85,7 @@ class FolderLoader:
         self.folder = folder
 
     def __call__(self, label: str, lines: list[str]) -> None:
-        if os.path.exists(os.path.join(self.folder, f"{label}.jsonl")):
+        store, base = fs.FileSystem.from_uri(self.folder)
+        if store.get_file_info(f"{base}/{label}.jsonl").type != fs.FileType.NotFound:
             return
         _replace_file(self.folder, f"{label}.jsonl", "".join(x + "\n" for x in lines))

@@ -34,7 +34,7 @@ def parse_click_line(value: Column) -> Column:
     raw_ms = java_trim(F.try_element_at(parts, F.lit(3)))
     well_formed = F.coalesce(F.regexp_like(raw_ms, F.lit(_INTEGER)), F.lit(False))
     ms = F.when(well_formed, raw_ms.try_cast("long"))
-    in_range = ms.isNotNull() & (F.abs(ms) <= F.lit(MAX_ABS_MS))
+    in_range = ms.between(-MAX_ABS_MS, MAX_ABS_MS)
     ok = F.coalesce(enough & in_range, F.lit(False))
     ts = F.when(ok, F.timestamp_millis(F.when(ok, ms)))
     return F.struct(ok.alias("ok"), F.when(ok, user).alias("user_id"),

@@ -9,7 +9,9 @@ JSON string. Anything else rejects the message.
 
 Parsing uses Spark's VARIANT type: ``try_parse_json`` validates the text
 and keeps the JSON type of every value, so a quoted number and a bare
-number are told apart without a Python UDF.
+number are told apart without a Python UDF. The parser stops after the first value, so the
+payload is parsed as the only item of a list and again as the only field of an
+object: text that follows the value breaks one of the two.
 """
 
 from __future__ import annotations
@@ -35,8 +37,10 @@ def _number(name: str, sql_type: str) -> tuple[Column, Column]:
 
 def parse_visit_messages(messages: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Add ``_p`` = struct(ok, siteid, citycode, username, pv)."""
-    with_v = messages.withColumn("_v", F.expr(f"try_parse_json(`{payload_col}`)"))
-    is_object = F.coalesce(
+    with_v = messages.withColumn("_v", F.expr(
+        f"variant_get(try_parse_json(concat('[', `{payload_col}`, ']')), '$[0]')"))
+    alone = F.expr(f"""try_parse_json(concat('{{"_":', `{payload_col}`, '}}')) IS NOT NULL""")
+    is_object = alone & F.coalesce(
         F.expr("schema_of_variant(_v)").startswith("OBJECT"), F.lit(False))
     siteid, ok_site = _number("siteid", "int")
     citycode, ok_city = _number("citycode", "int")

@@ -29,35 +29,42 @@ from eventide.sources import clicklog
 from eventide.sources.tables import SCHEMAS
 
 
+# Clicks arrive up to hours late. Rows behind the watermark are lost to joins
+# and closed windows, so streams wait this long unless told otherwise.
+LATEST_ARRIVAL = "1 day"
+
+
 def stream_table(spark: SparkSession, source: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream one table with its declared schema.
 
     ``source`` is either a folder holding the table as ``<name>.parquet``
-    next to other tables, or a folder whose parquet files all belong to the
-    table (new files are picked up as they arrive).
+    (one file, or a folder of part files) next to other tables, or a folder
+    whose parquet files all belong to the table. New files are picked up as
+    they arrive.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _holds_table_file(spark, source, name):
-        reader = reader.option("pathGlobFilter", f"{name}.parquet")
-    return reader.parquet(source)
-
-
-def _holds_table_file(spark: SparkSession, folder: str, name: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder.rstrip("/") + f"/{name}.parquet")
+    table = source.rstrip("/") + f"/{name}.parquet"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(path))
-
-
-def run_to_end(query: StreamingQuery, timeout_s: float = 3600) -> None:
-    """Wait for an ``availableNow`` query; stop it if it outlives the
-    timeout; raise its error if it failed."""
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
+    if not fs.exists(path):
+        return reader.parquet(source)
+    if fs.getFileStatus(path).isDirectory():
+        return reader.parquet(table)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source)
+
+
+def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> None:
+    """Wait for an ``availableNow`` query, without a limit unless one is
+    given; raise its error if it failed. A query that outlives the limit is
+    stopped and raises too, since its output is incomplete."""
+    if timeout_s is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_s):
         query.stop()
+        raise TimeoutError(f"the stream did not end within {timeout_s} s; its output is incomplete")
     if query.exception() is not None:
         raise query.exception()
 
@@ -159,7 +166,7 @@ def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 # Windowed URL views ---------------------------------------------------------------
 
 def stream_url_views(spark: SparkSession, source_dir: str, output: str, checkpoint: str,
-                     delay: str = "1 day", available_now: bool = True,
+                     delay: str = LATEST_ARRIVAL, available_now: bool = True,
                      interval: str = "10 seconds") -> StreamingQuery:
     """Views per URL and 10 s window, one row per window once the
     watermark (greatest event time minus ``delay``) passes its end.

@@ -21,7 +21,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from eventide.functions.text import event_text
 from eventide.sinks import batches, buffered, files, keyvalue
 from eventide.sources import clicklog, sitevisits
-from eventide.streaming.jobs import per_batch_folder, start_query, stream_table
+from eventide.streaming.jobs import (LATEST_ARRIVAL, per_batch_folder, start_query,
+                                     stream_table)
 from eventide.streaming.stateful import epoch_ms
 
 
@@ -34,7 +35,7 @@ def arrival_us():
 
 
 def stream_interval_join(spark: SparkSession, source: str, output: str, checkpoint: str,
-                         delay: str = "10 seconds", available_now: bool = True,
+                         delay: str = LATEST_ARRIVAL, available_now: bool = True,
                          interval: str = "10 seconds"):
     """Each purchase with the user's clicks from 5 s before to 10 s after;
     join state is bounded by the watermarks of both streams."""
@@ -56,52 +57,52 @@ def stream_interval_join(spark: SparkSession, source: str, output: str, checkpoi
 
 
 REC_SCHEMA = "order_id string, app_ms long, provider_ms long, label string"
-REC_STATE = "app_ms long, provider_ms long, reported boolean"
-# How long a reported order keeps ignoring repeats (client retries and
-# repeated callbacks come within seconds) before its state is dropped.
+REC_STATE = "app_ms long, provider_ms long, app_done boolean, provider_done boolean"
+# How long a reported side keeps ignoring its own repeats (client retries and
+# repeated callbacks come within seconds) before the order's state is dropped.
 REPEAT_HORIZON_MS = 60_000
 
 
 def _reconcile_order(app_wait_ms: int):
     """Earliest app and provider times of one order, decided once the
-    watermark has passed everything that could still change the outcome:
-    the app record's wait, and the callback's own time (callbacks wait 0 s
-    for the app). After the report the order only ignores repeats until the
-    watermark passes its horizon; then its state is removed."""
+    watermark has passed everything that could still change the outcome: the
+    app record's wait, and the callback's own time (callbacks wait 0 s for
+    the app). A reported side ignores its repeats; the other side, should it
+    come later, is reported on its own. State is dropped after the horizon."""
     def run(key: tuple, chunks: Iterator[pd.DataFrame],
             state: GroupState) -> Iterator[pd.DataFrame]:
-        app_ms, prov_ms, reported = state.get if state.exists else (None, None, False)
-        if reported:
+        app_ms, prov_ms, app_done, prov_done = (
+            state.get if state.exists else (None, None, False, False))
+        if not state.hasTimedOut:
+            for pdf in chunks:
+                app = pdf["ts_ms"][pdf["side"] == "app"]
+                prov = pdf["ts_ms"][pdf["side"] == "provider"]
+                if len(app) and not app_done:
+                    app_ms = int(app.min()) if app_ms is None else min(app_ms, int(app.min()))
+                if len(prov) and not prov_done:
+                    prov_ms = int(prov.min()) if prov_ms is None else min(prov_ms, int(prov.min()))
+        app_open = app_ms is not None and not app_done
+        prov_open = prov_ms is not None and not prov_done
+        watermark = state.getCurrentWatermarkMs()
+        if not app_open and not prov_open:
             if state.hasTimedOut:
                 state.remove()
+            else:  # only repeats: keep the state and its horizon
+                state.update((app_ms, prov_ms, app_done, prov_done))
+                state.setTimeoutTimestamp(watermark + REPEAT_HORIZON_MS)
             return
-        if not state.hasTimedOut:
-            for pdf in chunks:
-                ms = pdf["ts_ms"]
-                a = ms[pdf["side"] == "app"]
-                p = ms[pdf["side"] == "provider"]
-                if len(a):
-                    app_ms = int(a.min()) if app_ms is None else min(app_ms, int(a.min()))
-                if len(p):
-                    prov_ms = int(p.min()) if prov_ms is None else min(prov_ms, int(p.min()))
-        due = max(x for x in (None if app_ms is None else app_ms + app_wait_ms, prov_ms)
-                  if x is not None)
-        if due >= state.getCurrentWatermarkMs() and not state.hasTimedOut:
-            state.update((app_ms, prov_ms, False))
+        due = max(([app_ms + app_wait_ms] if app_open else []) + ([prov_ms] if prov_open else []))
+        if due >= watermark and not state.hasTimedOut:
+            state.update((app_ms, prov_ms, app_done, prov_done))
             state.setTimeoutTimestamp(due + 1)
             return
-        matched = (app_ms is not None and prov_ms is not None
-                   and app_ms <= prov_ms <= app_ms + app_wait_ms)
-        if matched:
+        if app_open and prov_open and app_ms <= prov_ms <= app_ms + app_wait_ms:
             out = [(key[0], app_ms, prov_ms, "matched")]
         else:
-            out = []
-            if app_ms is not None:
-                out.append((key[0], app_ms, None, "provider_missing"))
-            if prov_ms is not None:
-                out.append((key[0], None, prov_ms, "app_missing"))
-        state.update((app_ms, prov_ms, True))
-        state.setTimeoutTimestamp(max(due, state.getCurrentWatermarkMs()) + REPEAT_HORIZON_MS)
+            out = [(key[0], app_ms, None, "provider_missing")] if app_open else []
+            out += [(key[0], None, prov_ms, "app_missing")] if prov_open else []
+        state.update((app_ms, prov_ms, app_done or app_open, prov_done or prov_open))
+        state.setTimeoutTimestamp(max(due, watermark) + REPEAT_HORIZON_MS)
         frame = pd.DataFrame(out, columns=["order_id", "app_ms", "provider_ms", "label"])
         frame["app_ms"] = frame["app_ms"].astype("Int64")
         frame["provider_ms"] = frame["provider_ms"].astype("Int64")
@@ -110,7 +111,7 @@ def _reconcile_order(app_wait_ms: int):
 
 
 def reconcile_streams(app: DataFrame, provider: DataFrame, output: str, checkpoint: str,
-                      delay: str = "10 seconds", available_now: bool = True,
+                      delay: str = LATEST_ARRIVAL, available_now: bool = True,
                       interval: str = "10 seconds", app_wait_s: int = 5):
     """Reconcile app records with provider callbacks as they arrive.
 
@@ -133,7 +134,7 @@ def reconcile_streams(app: DataFrame, provider: DataFrame, output: str, checkpoi
 
 
 def stream_reconciliation(spark: SparkSession, source: str, output: str, checkpoint: str,
-                          delay: str = "10 seconds", available_now: bool = True,
+                          delay: str = LATEST_ARRIVAL, available_now: bool = True,
                           interval: str = "10 seconds"):
     """Reconcile the app and provider tables of ``source`` as streams."""
     return reconcile_streams(stream_table(spark, source, "app_payments"),
@@ -181,7 +182,7 @@ def _periodic_reports(period_ms: int):
 
 
 def periodic_reports_stream(clicks: DataFrame, period_s: int = 10,
-                            watermark: str = "2 seconds") -> DataFrame:
+                            watermark: str = LATEST_ARRIVAL) -> DataFrame:
     return (clicks.where(F.col("user_id").isNotNull()).withWatermark("ts", watermark)
                   .select("user_id", "ts", epoch_ms("ts").alias("ts_ms")).groupBy("user_id")
                   .applyInPandasWithState(_periodic_reports(period_s * 1000), PV_SCHEMA,
@@ -255,7 +256,7 @@ def changelog_stream(clicks: DataFrame) -> DataFrame:
 
 
 def bucket_counts_stream(clicks: DataFrame, bucket: str = "10 milliseconds",
-                         watermark: str = "2 seconds") -> DataFrame:
+                         watermark: str = LATEST_ARRIVAL) -> DataFrame:
     """Clicks per user and bucket, emitted once when the watermark closes
     the bucket; Spark then evicts the bucket's state."""
     return (clicks.where(F.col("user_id").isNotNull()).withWatermark("ts", watermark)
@@ -300,7 +301,7 @@ def load_enriched_visits(visits: DataFrame, loader_factory: Callable[[], batches
 
 def stream_click_files(spark: SparkSession, source: str, output: str, checkpoint: str,
                        available_now: bool = True, roll_interval: str = "1 minute",
-                       max_records_per_file: int | None = None):
+                       max_records_per_file: int | None = files.records_per_file()):
     """Every click as a UTF-8 text line in rolling files below ``output``."""
     clicks = stream_table(spark, source, "page_events")
     lines = clicks.select(event_text(F.col("user_id"), F.col("url"), F.col("ts")).alias("line"))
@@ -378,7 +379,7 @@ def stream_changelog(spark: SparkSession, source: str, output: str, checkpoint:
 # -- chained window aggregates --------------------------------------------------------------
 
 
-def unique_visitors_stream(clicks: DataFrame, delay: str = "2 seconds",
+def unique_visitors_stream(clicks: DataFrame, delay: str = LATEST_ARRIVAL,
                            size: str = "10 seconds") -> DataFrame:
     """Exact distinct users per tumbling window: a (window, user) aggregate
     chained into a per-window count, each emitted once in append mode."""
@@ -391,7 +392,7 @@ def unique_visitors_stream(clicks: DataFrame, delay: str = "2 seconds",
                              F.col("w2.end").alias("window_end"), "uv")
 
 
-def top_urls_stream(clicks: DataFrame, n: int = 3, delay: str = "2 seconds",
+def top_urls_stream(clicks: DataFrame, n: int = 3, delay: str = LATEST_ARRIVAL,
                     size_s: int = 20, slide_s: int = 10) -> DataFrame:
     """Top ``n`` URLs per sliding window: URL counts per window, then per
     window the ``n`` best (count descending, URL ascending). Each sliding
@@ -413,7 +414,7 @@ def top_urls_stream(clicks: DataFrame, n: int = 3, delay: str = "2 seconds",
 
 
 def sessions_stream(clicks: DataFrame, gap: str = "2 seconds",
-                    delay: str = "2 seconds") -> DataFrame:
+                    delay: str = LATEST_ARRIVAL) -> DataFrame:
     """Clicks per user session (gap-based), each session emitted once when
     the watermark passes its end."""
     return (clicks.where(F.col("user_id").isNotNull()).withWatermark("ts", delay)
@@ -427,7 +428,7 @@ def sessions_stream(clicks: DataFrame, gap: str = "2 seconds",
 
 
 def union_click_stream(page_events: DataFrame, click_lines: DataFrame,
-                       page_delay: str = "2 seconds", log_delay: str = "5 seconds") -> DataFrame:
+                       page_delay: str = LATEST_ARRIVAL, log_delay: str = "5 seconds") -> DataFrame:
     """Typed clicks and parsed log clicks as one stream, each input with its
     own watermark; Spark's merged watermark is the smaller of the two."""
     typed = page_events.withWatermark("ts", page_delay).select(
@@ -507,11 +508,14 @@ def stream_leader_updates(spark: SparkSession, source: str, leader_table: str,
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         best = batch.orderBy(F.col("cnt").desc(), F.col("user_id")).limit(1)
-        try:
-            prior = spark.read.parquet(leader_table).orderBy(F.col("batch_id").desc()).limit(1)
-            prior_cnt = prior.first()
-        except Exception:
-            prior_cnt = None
+        # No folder yet means no leader yet; any other read error must stop the job.
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(leader_table)
+        store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        prior_cnt = None
+        if store.exists(folder):
+            prior_cnt = (spark.read.schema("user_id string, cnt long, batch_id long")
+                         .parquet(leader_table).where(F.col("batch_id") < batch_id)
+                         .orderBy(F.col("batch_id").desc()).first())
         top = best.first()
         if top is None:
             return

@@ -24,7 +24,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventide.operators.lateness import LATE, ON_TIME, TOO_LATE
 from eventide.plans.rules import match_rules
-from eventide.streaming.jobs import start_query, per_batch_folder, stream_table
+from eventide.streaming.jobs import LATEST_ARRIVAL, per_batch_folder, start_query, stream_table
 
 def epoch_ms(col: str):
     """Epoch milliseconds of a TIMESTAMP column, rounded down."""
@@ -129,7 +129,7 @@ def _event_time_followups(delay_ms: int):
 
 
 def event_time_followups_stream(clicks: DataFrame, delay_s: int = 10,
-                                watermark: str = "2 seconds") -> DataFrame:
+                                watermark: str = LATEST_ARRIVAL) -> DataFrame:
     """Arrival rows at once and, per user, one timer row per distinct
     instant ``ts + delay`` once the watermark passes it."""
     return (clicks.where(F.col("user_id").isNotNull())

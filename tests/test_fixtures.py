@@ -11,18 +11,9 @@ from eventide.plans import (clicks as click_plans, delivery, ingest, joins, late
                             words)
 from tables import clicks, make_tables, ms
 
-CLICKS8 = [
-    ("boby33", "./home1", 10000), ("boby44", "./home3", 10000), ("boby44", "./hom43", 16000),
-    ("boby55", "./home2", 10000), ("boby55", "./home3", 12000), ("boby66", "./home2", 17000),
-    ("boby77", "./home3", 18000), ("boby88", "./home3", 19000),
-]
-CLICKS5 = CLICKS8[:5]
-CLICKS10 = [CLICKS8[0], CLICKS8[1], ("boby44", "./hom43", 26000), CLICKS8[3], CLICKS8[4],
-            CLICKS8[5], CLICKS8[6], ("boby44", "./hom43", 28000), ("boby44", "./hom43", 29000),
-            CLICKS8[7]]
-SQL_CLICKS = [("Alice", "./home", 1000), ("Bob", "./cart", 1000), ("Alice", "./prod?id=1", 5000),
-              ("Cary", "./home", 60000), ("Bob", "./prod?id=3", 90000),
-              ("Alice", "./prod?id=7", 105000)]
+# Two users; equal greatest times, an earlier time arriving last, a null URL.
+ROLLING = [("ana", "./a", 5000), ("ben", "./b", 9999), ("ana", "./c", 5000), ("ana", "./d", 4000),
+           ("ben", None, 9998)]
 
 
 def rows(df, *cols):
@@ -30,21 +21,16 @@ def rows(df, *cols):
 
 
 @pytest.fixture(scope="module")
-def c5(spark):
-    return make_tables(spark, page_events=clicks(CLICKS5))
-
-
-@pytest.fixture(scope="module")
-def c8(spark):
-    return make_tables(spark, page_events=clicks(CLICKS8))
+def rolling_dir(spark):
+    return make_tables(spark, page_events=clicks(ROLLING))
 
 
 def test_word_counts(spark):
-    d = make_tables(spark, documents=[(1, "hello world\nhello java\nhello scala", "en", "s", 34)])
+    d = make_tables(spark, documents=[(1, "to be\nor not\nto be to", "en", "s", 0), (2, "be", "en", "s", 0)])
     got = dict(rows(words.word_count_batch(spark, d), "word", "cnt"))
-    assert got == {"hello": 3, "world": 1, "java": 1, "scala": 1}
-    trace = rows(words.word_count_running(spark, d).where("word = 'hello'"), "pos", "cnt")
-    assert trace == [(1, 1), (3, 2), (5, 3)]
+    assert got == {"to": 3, "be": 3, "or": 1, "not": 1}
+    trace = rows(words.word_count_running(spark, d).where("word = 'be'"), "doc_id", "pos", "cnt")
+    assert trace == [(1, 2, 1), (1, 6, 2), (2, 1, 3)]
 
 
 def test_word_splitting_edges(spark):
@@ -54,70 +40,57 @@ def test_word_splitting_edges(spark):
     assert got == [(1, ""), (2, "a"), (3, ""), (4, "b"), (5, ""), (6, "c\td")]
 
 
-def test_filter_and_fanout(spark, c5):
-    d = make_tables(spark, page_events=clicks(CLICKS8[:1] + CLICKS8[1:2] + CLICKS8[3:4]))
-    assert rows(click_plans.home_page_clicks(spark, d), "user_id") == []
+def test_filter_and_fanout(spark):
+    d = make_tables(spark, page_events=clicks([("u", "./home", 1), ("v", "./home ", 2), ("w", "./HOME", 3)]))
+    assert rows(click_plans.home_page_clicks(spark, d), "user_id") == [("u",)]
     fan = click_plans.click_fields_to_rows(spark, d).orderBy("event_id", "pos")
-    assert [r.value for r in fan.collect()] == [
-        "./home1", "boby33", "./home3", "boby44", "./home2", "boby55"]
-    assert rows(click_plans.url_lengths(spark, c5), "url_length") == [(7,)] * 5
-
-
-def test_final_aggregates(spark, c5):
-    assert rows(rolling.clicks_per_user(spark, c5), "user_id", "cnt") == [
-        ("boby33", 1), ("boby44", 2), ("boby55", 2)]
-    first = rows(rolling.first_url_max_time_per_user(spark, c5), "user_id", "url",
-                 F.unix_millis("ts"))
-    assert first == [("boby33", "./home1", 10000), ("boby44", "./home3", 16000),
-                     ("boby55", "./home2", 12000)]
-    latest = rows(rolling.latest_click_per_user(spark, c5), "user_id", "url",
-                  F.unix_millis("ts"))
-    assert latest == [("boby33", "./home1", 10000), ("boby44", "./hom43", 16000),
-                      ("boby55", "./home3", 12000)]
-    upsert = rows(delivery.latest_url_upsert(spark, c5), "hash", "user_id", "url")
-    assert upsert == [("Events", "boby33", "./home1"), ("Events", "boby44", "./hom43"),
-                      ("Events", "boby55", "./home3")]
-
-
-def test_leader_updates(spark, c5):
-    got = rows(rolling.most_active_user_updates(spark, c5), "pos", "user_id", "cnt")
-    assert got == [(1, "boby33", 1), (2, "boby44", 1), (3, "boby44", 2), (5, "boby55", 2)]
-
-
-def test_window_counts(spark, c8):
-    short = rows(windows.user_clicks_per_2s_window(spark, c8), F.unix_millis("window_start"),
-                 "cnt")
-    assert sorted(s for s, _ in short) == [10000, 10000, 10000, 12000, 16000, 16000,
-                                           18000, 18000]
-    assert {c for _, c in short} == {1}
-    d10 = make_tables(spark, page_events=clicks(CLICKS10))
-    long = dict(rows(windows.user_clicks_per_window(spark, d10), "user_id", "cnt"))
-    assert long == {"boby33": 1, "boby44": 4, "boby55": 2, "boby66": 1, "boby77": 1,
-                    "boby88": 1}
-
-
-def test_top_urls(spark, c8):
-    got = rows(ranking.top_urls_sliding_window(spark, c8), F.unix_millis("window_start"),
-               "rank", "url", "cnt")
-    expect = [(w, 1, "./home3", 4) for w in (0, 10000)]
-    expect += [(w, 2, "./home2", 2) for w in (0, 10000)]
-    expect += [(w, 3, "./hom43", 1) for w in (0, 10000)]
-    assert got == sorted(expect)
-    two = rows(ranking.top_urls_from_counts(spark, c8), F.unix_millis("window_start"),
-               "rank", "url")
-    assert two == sorted((w, r, u) for w, r, u, _ in expect if r <= 2)
+    assert [r.value for r in fan.collect()] == ["./home", "u", "./home ", "v", "./HOME", "w"]
+    assert rows(click_plans.url_lengths(spark, d), "url_length") == [(6,), (6,), (7,)]
+
+
+def test_final_aggregates(spark, rolling_dir):
+    d = rolling_dir
+    assert rows(rolling.clicks_per_user(spark, d), "user_id", "cnt") == [("ana", 3), ("ben", 2)]
+    first = rows(rolling.first_url_max_time_per_user(spark, d), "user_id", "url", F.unix_millis("ts"))
+    assert first == [("ana", "./a", 5000), ("ben", "./b", 9999)]
+    latest = rows(rolling.latest_click_per_user(spark, d), "user_id", "url", F.unix_millis("ts"))
+    assert latest == [("ana", "./a", 5000), ("ben", "./b", 9999)]
+    upsert = rows(delivery.latest_url_upsert(spark, d), "hash", "user_id", "url")
+    assert upsert == [("Events", "ana", "./d"), ("Events", "ben", "./b")]
+
+
+def test_leader_updates(spark, rolling_dir):
+    got = rows(rolling.most_active_user_updates(spark, rolling_dir), "pos", "user_id", "cnt")
+    assert got == [(1, "ana", 1), (2, "ben", 1), (3, "ana", 2), (4, "ana", 3)]
+
+
+def test_window_counts(spark):
+    d = make_tables(spark, page_events=clicks([("u", "./a", t) for t in (1999, 2000, 3999, 4000, 999_999, 1_000_000)]))
+    short = rows(windows.user_clicks_per_2s_window(spark, d), F.unix_millis("window_start"), "cnt")
+    assert short == [(0, 1), (2000, 2), (4000, 1), (998_000, 1), (1_000_000, 1)]
+    assert [r[0] for r in rows(windows.user_clicks_per_window(spark, d), "cnt")] == [1, 5]
+
+
+def test_top_urls(spark):
+    # Clicks on both sides of window edges; ./x and ./y tie in one window.
+    d = make_tables(spark, page_events=clicks([
+        ("u", "./x", 9999), ("u", "./x", 10_000), ("v", "./y", 10_000), ("v", "./y", 19_999), ("v", "./z", 20_000)]))
+    got = rows(ranking.top_urls_sliding_window(spark, d), F.unix_millis("window_start"), "rank", "url", "cnt")
+    expect = [(-10_000, 1, "./x", 1), (0, 1, "./x", 2), (0, 2, "./y", 2), (10_000, 1, "./y", 2),
+              (10_000, 2, "./x", 1), (10_000, 3, "./z", 1), (20_000, 1, "./z", 1)]
+    assert got == expect
+    two = rows(ranking.top_urls_from_counts(spark, d), F.unix_millis("window_start"), "rank", "url")
+    assert two == [(w, r, u) for w, r, u, _ in expect if r <= 2]
 
 
 def test_sql_and_changelog(spark):
-    d = make_tables(spark, page_events=clicks(SQL_CLICKS))
-    assert rows(rolling.clicks_per_user_sql(spark, d), "user_id", "cnt") == [
-        ("Alice", 3), ("Bob", 2), ("Cary", 1)]
-    assert rows(rolling.url_select_one_user(spark, d, "Alice"), "url") == [
-        ("./home",), ("./prod?id=1",), ("./prod?id=7",)]
+    # A null URL isn't counted, neither as a user's first click nor later.
+    d = make_tables(spark, page_events=clicks([
+        ("u", "./a", 1), ("u", None, 2), ("u", "./b", 3), ("v", None, 4), ("v", "./c", 5)]))
+    assert rows(rolling.clicks_per_user_sql(spark, d), "user_id", "cnt") == [("u", 2), ("v", 1)]
+    assert rows(rolling.url_select_one_user(spark, d, "v").where("url is not null"), "url") == [("./c",)]
     log = rows(rolling.changelog_clicks_per_user(spark, d), "user_id", "op", "cnt")
-    assert log == sorted([("Alice", "+I", 1), ("Bob", "+I", 1), ("Alice", "-U", 1),
-                          ("Alice", "+U", 2), ("Cary", "+I", 1), ("Bob", "-U", 1),
-                          ("Bob", "+U", 2), ("Alice", "-U", 2), ("Alice", "+U", 3)])
+    assert log == sorted([("u", "+I", 1), ("u", "-U", 1), ("u", "+U", 2), ("v", "+I", 0), ("v", "-U", 0), ("v", "+U", 1)])
 
 
 def test_window_join_and_cogroup(spark):
@@ -135,32 +108,24 @@ def test_window_join_and_cogroup(spark):
 
 
 def test_interval_join_bounds(spark):
-    orders = [("Mary", 5000), ("Alice", 5000), ("Bob", 20000), ("Alice", 20000),
-              ("cary", 51000)]
-    cl = [("Bob", "./home1", 2000), ("Alice", "./home3", 3000), ("Alice", "./hom43", 3500),
-          ("Bob", "./home2", 2500), ("Alice", "./home3", 36000), ("Bob", "./home2", 30000),
-          ("Bob", "./home3", 23000), ("Bob", "./home3", 33000)]
-    d = make_tables(spark, page_events=clicks(cl),
-                    purchases=[(f"o{i}", u, ms(t)) for i, (u, t) in enumerate(orders)])
-    got = rows(joins.interval_join_purchases_clicks(spark, d), "user_id",
-               F.unix_millis("order_ts"), F.unix_millis("click_ts"))
-    assert got == [("Alice", 5000, 3000), ("Alice", 5000, 3500), ("Bob", 20000, 23000),
-                   ("Bob", 20000, 30000)]
+    times = (4999, 5000, 20_000, 20_001)
+    d = make_tables(spark, page_events=clicks([("u", "./a", t) for t in times] + [("U", "./a", 10_000)]),
+                    purchases=[("o", "u", ms(10_000))])
+    got = rows(joins.interval_join_purchases_clicks(spark, d), "user_id", F.unix_millis("click_ts"))
+    assert got == [("u", 5000), ("u", 20_000)]
 
 
 def test_reconciliation(spark):
+    # Callback after 0, 5000 and 5001 ms, 1 ms early, one side only, and a
+    # repeated app record whose earliest time counts.
+    app = {"a": [1000], "b": [1000], "c": [1000], "d": [1000], "e": [1000], "g": [9000, 1000]}
+    callback = {"a": 1000, "b": 6000, "c": 6001, "d": 999, "f": 1000, "g": 9500}
     d = make_tables(
-        spark,
-        app_payments=[("order1", "app", ms(1000)), ("order2", "app", ms(2000)),
-                      ("order4", "app", ms(2000)), ("order5", "app", ms(1000))],
-        provider_payments=[("order1", "app", "success", ms(3000)),
-                           ("order2", "app", "success", ms(4000)),
-                           ("order3", "app", "success", ms(4000)),
-                           ("order5", "app", "fail", ms(9000))])
+        spark, app_payments=[(o, "app", ms(t)) for o, times in app.items() for t in times],
+        provider_payments=[(o, "web", None, ms(t)) for o, t in callback.items()])
     got = rows(payments.payment_reconciliation(spark, d), "order_id", "label")
-    assert got == [("order1", "matched"), ("order2", "matched"), ("order3", "app_missing"),
-                   ("order4", "provider_missing"), ("order5", "app_missing"),
-                   ("order5", "provider_missing")]
+    both = [(o, label) for o in "cdg" for label in ("app_missing", "provider_missing")]
+    assert got == sorted([("a", "matched"), ("b", "matched"), ("e", "provider_missing"), ("f", "app_missing"), *both])
 
 
 
@@ -197,25 +162,20 @@ def test_session_days(spark):
         ("v", "1970-01-01", 1, 1, 1, 0)]
 
 
-@pytest.mark.parametrize("second_from,expected", [
-    (1, [("Bob", 2)]), (3, [("Alice", 1), ("Bob", 2)]), (9, [("Alice", 1)])])
+@pytest.mark.parametrize("second_from,expected", [(2000, [2]), (2001, [1]), (9000, [1])])
 def test_rule_versions(spark, second_from, expected):
-    acts = [("Alice", "login"), ("Alice", "pay"), ("Bob", "login"), ("Bob", "buy"),
-            ("Bob", "buy1")]
+    # The pair (view, cart) meets whichever rule is active at its second action.
     d = make_tables(
-        spark,
-        user_actions=[(i + 1, u, a, ms((i + 1) * 1000)) for i, (u, a) in enumerate(acts)],
-        action_rules=[(1, "login", "pay", ms(0)), (2, "login", "buy", ms(second_from * 1000))])
-    got = rows(rules.action_rule_matches(spark, d), "user_id", "rule_id")
-    assert got == [(u, 1 if u == "Alice" else 2) for u, _ in expected]
+        spark, user_actions=[(1, "u", "view", ms(1000)), (2, "u", "cart", ms(2000)), (3, "u", "cart ", ms(3000))],
+        action_rules=[(1, "view", "cart", ms(0)), (2, "view", "cart", ms(second_from))])
+    assert [r[0] for r in rows(rules.action_rule_matches(spark, d), "rule_id")] == expected
 
 
 def test_timers(spark):
-    d = make_tables(spark, page_events=clicks([("Marry", "./home", 1000),
-                                               ("Jerry", "./home1", 11000)]))
+    d = make_tables(spark, page_events=clicks([("v", "./a", 1000), ("u", "./b", 11_000)]))
     got = rows(timers.event_time_followups(spark, d).where("kind = 'timer'"), "user_id",
                F.unix_millis("at"))
-    assert got == [("Jerry", 21000), ("Marry", 11000)]
+    assert got == [("u", 21_000), ("v", 11_000)]
     p = make_tables(spark, page_events=clicks([("u", "./a", t)
                                                for t in (1000, 5000, 11000, 12000, 40000)]))
     got = rows(timers.periodic_pv_reports(spark, p), F.unix_millis("fire_ts"), "pv")
@@ -237,26 +197,28 @@ def test_late_data(spark):
 
 
 def test_site_visit_messages(spark):
-    msgs = ['{"siteid":"99","citycode":"3","username":"MnMn","pv":"100"}',
-            '{"siteid":"99","citycode":"3","username":"MnMn","pv":"123"}',
+    msgs = ['{"siteid":"2147483647","citycode":"-0","username":"x y","pv":"9223372036854775807"}',
+            ' \n{"siteid":"2147483648"}',
             '{"pv": 7, "siteid": 2}', '{"siteid": "1", "pv": " 7 "}', '{"username": 5}',
-            "[]", "null", "", '{"siteid": 1.5}', '{}', '{"siteid": "-3", "extra": [1]}']
+            "[]", "null", "", '{"siteid": 1.5}', '{}', '{"siteid": "-3", "extra": [1]}',
+            '{"siteid": 1} garbage', '{"siteid": 1}{"siteid": 1}', '{"siteid": 1},{"siteid": 1}',
+            '{"siteid": 1}]', '{"siteid": 1}}', '{"siteid": 1}, "b": 2', ' {"siteid": 1} \n\t']
     d = make_tables(spark, visit_messages=[(i, m, ms(i)) for i, m in enumerate(msgs)])
     loaded = rows(site_visits.site_visit_json_load(spark, d), "msg_id", "siteid", "citycode",
                   "username", "pv")
-    assert loaded == [(0, 99, 3, "MnMn", 100), (1, 99, 3, "MnMn", 123), (2, 2, None, None, 7),
-                      (9, None, None, None, None), (10, -3, None, None, None)]
+    assert loaded == [(0, 2147483647, 0, "x y", 9223372036854775807), (2, 2, None, None, 7),
+                      (9, None, None, None, None), (10, -3, None, None, None), (17, 1, None, None, None)]
     rejected = [r[0] for r in rows(site_visits.site_visit_json_rejects(spark, d), "msg_id")]
-    assert rejected == [3, 4, 5, 6, 7, 8]
+    assert rejected == [1, 3, 4, 5, 6, 7, 8, 11, 12, 13, 14, 15, 16]
 
 
 def test_site_visit_enrichment(spark):
     import json
-    d = make_tables(spark, site_visits=[(99, 3, "MnMn", 100), (1, None, 'a"b', 5),
+    d = make_tables(spark, site_visits=[(7, 3, "kim", 100), (1, None, 'a"b', 5),
                                         (2, 1, None, None)])
     got = {r.siteid: r for r in site_visits.site_visit_enrich_load(spark, d).collect()}
-    assert got[99].username == "MnMn3"
-    assert json.loads(got[99].json) == {"siteid": 99, "citycode": 3, "username": "MnMn3",
+    assert got[7].username == "kim3"
+    assert json.loads(got[7].json) == {"siteid": 7, "citycode": 3, "username": "kim3",
                                         "pv": 100}
     assert json.loads(got[1].json) == {"siteid": 1, "pv": 5}
     assert json.loads(got[2].json) == {"siteid": 2, "citycode": 1}
@@ -264,13 +226,18 @@ def test_site_visit_enrichment(spark):
 
 def test_small_inputs(spark):
     # A made-up log line with a user, a URL and an epoch time.
-    d = make_tables(spark, click_lines=[(1, "mikey, ./product?id=1000, 10000", ms(0))],
+    d = make_tables(spark, click_lines=[
+        (1, "kim, ./prod?id=4, 10000", ms(0)), (2, "kim, ./a, -9223372036854775808", ms(1)),
+        (3, "kim, ./a, 9223372036854775807", ms(2)), (4, "kim, ./a, 9007199254740993", ms(3))],
                     site_visits=[(i, 0, "u", i) for i in range(1, 9)])
+    # Times near the ends of the 64-bit range are rejects; far times keep their milliseconds.
     parsed = rows(ingest.click_log_ingest(spark, d), "user_id", "url", F.unix_millis("ts"))
-    assert parsed == [("mikey", "./product?id=1000", 10000)]
-    text = ingest.topic_click_rewrite(spark, d).first().value
-    assert text == ("Event{user='mikeykafka', url='./product?id=1000kafka', "
-                    "timestamp=1970-01-01 00:00:10.0}")
+    assert parsed == [("kim", "./a", 9007199254740993), ("kim", "./prod?id=4", 10000)]
+    assert rows(ingest.click_log_rejects(spark, d), "line_id") == [(2,), (3,)]
+    text = {r.line_id: r.value for r in ingest.topic_click_rewrite(spark, d).collect()}
+    assert text[1] == "Event{user='kimkafka', url='./prod?id=4kafka', timestamp=1970-01-01 00:00:10.0}"
+    assert text[4].endswith(".993}")
+    assert lateness.log_url_views_late_data(spark, d).count() == 2
     tagged = {r.value for r in click_plans.tagged_int_long_merge(spark, d).collect()}
     assert {"Integer:1", "Long:8"} <= tagged and len(tagged) == 16
     laid = click_plans.site_visits_partitioned(spark, d)
@@ -280,7 +247,7 @@ def test_small_inputs(spark):
 
 
 def test_wide_cells(spark):
-    d = make_tables(spark, page_events=clicks([("u", "hello", 1), ("v", "world", 2),
-                                               ("w", "hello", 3)]))
+    d = make_tables(spark, page_events=clicks([("u", "./a", 1), ("v", "./b", 2),
+                                               ("w", "./a", 3)]))
     got = rows(delivery.wide_column_upsert(spark, d), "row_key", "family", "qualifier", "value")
-    assert got == [("rowkey", "info", "hello", "1"), ("rowkey", "info", "world", "1")]
+    assert got == [("rowkey", "info", "./a", "1"), ("rowkey", "info", "./b", "1")]
