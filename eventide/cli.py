@@ -27,7 +27,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.plans import (clicks, delivery, ingest, joins, lateness, payments, ranking,
+from eventide.plans import (clicks, delivery, ingest, joins, journeys, lateness, payments, ranking,
                             rolling, rules, site_visits, timers, windows, words)
 from eventide.session import build_session
 from eventide.sinks import files
@@ -103,6 +103,12 @@ BATCH: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "site_visit_json_load": site_visits.site_visit_json_load,
     "site_visit_json_rejects": site_visits.site_visit_json_rejects,
     "site_visit_enrich_load": site_visits.site_visit_enrich_load,
+    "page_flow": journeys.page_flow,
+    "purchase_journeys": journeys.purchase_journeys,
+    "user_retention": journeys.user_retention,
+    "order_payment_status": payments.order_payment_status,
+    "watermark_delay_report": lateness.watermark_delay_report,
+    "site_traffic_totals": site_visits.site_traffic_totals,
 }
 
 # Stream jobs: (spark, input, output, checkpoint, available_now) -> query.

@@ -7,10 +7,10 @@ order, never on micro-batch boundaries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.time import bucket_id, micros
+from eventide.functions.time import bucket_id, floor_div, micros, utc_date
 from eventide.operators import lateness as lt
 from eventide.operators.ordered import ordered_scan
 from eventide.plans.common import (GLOBAL_CHUNK_US, arrival_order, clicks,
@@ -156,3 +156,39 @@ SELECT url, timezone('UTC', make_timestamp(ws)) AS window_start,
        timezone('UTC', make_timestamp(ws + 10000000)) AS window_end, count(*) AS cnt
 FROM l WHERE label <> 'too_late' GROUP BY url, ws
 """
+
+
+def watermark_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of arrival, how far clicks lag behind the greatest event time
+    that came before them, to choose a watermark delay.
+
+    Lags fold into a count for each whole millisecond, over which the exact
+    percentiles are read off."""
+    df = clicks(spark, data_dir).select("event_id", "ts", "arrival_ts")
+    scanned = ordered_scan(df, [], arrival_order(), bucket_id(F.col("arrival_ts"), GLOBAL_CHUNK_US),
+                           maxes={"_seen": (F.col("ts"), True)}, super_chunk=seconds_to_hours)
+    lag_us = F.greatest(F.lit(0), F.coalesce(F.unix_micros("_seen") - F.unix_micros("ts"), F.lit(0)))
+    lags = scanned.select(utc_date(F.col("arrival_ts")).alias("day"), lag_us.alias("us"))
+    counts = lags.groupBy("day", (-floor_div(-F.col("us"), 1000)).alias("ms")).agg(
+        F.count("*").alias("n"), *(F.count_if(F.col("us") > micros(s)).alias(f"over_{s}s") for s in (2, 5)))
+    upto = F.sum("n").over(Window.partitionBy("day").orderBy("ms"))
+    total = F.sum("n").over(Window.partitionBy("day"))
+    walked = counts.withColumn("upto", upto).withColumn("total", total)
+    return walked.groupBy("day").agg(
+        F.sum("n").alias("clicks"), F.sum("over_2s").alias("over_2s"), F.sum("over_5s").alias("over_5s"),
+        *(F.min(F.when(100 * F.col("upto") >= p * F.col("total"), F.col("ms"))).alias(f"p{p}_ms") for p in (50, 95, 99)),
+        F.max("ms").alias("max_ms"))
+
+
+WATERMARK_DELAY_REPORT_SQL = """
+WITH s AS (SELECT CAST(timezone('UTC', arrival_ts) AS DATE) AS day, epoch_us(ts) AS us,
+                  max(epoch_us(ts)) OVER (ORDER BY arrival_ts, event_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+           FROM page_events),
+l AS (SELECT day, greatest(0, coalesce(seen - us, 0)) AS lag FROM s),
+r AS (SELECT day, lag, (lag + 999) // 1000 AS ms, row_number() OVER (PARTITION BY day ORDER BY lag) AS i,
+             count(*) OVER (PARTITION BY day) AS n FROM l)
+SELECT day, count(*) AS clicks, count(*) FILTER (lag > 2000000) AS over_2s, count(*) FILTER (lag > 5000000) AS over_5s,
+       min(ms) FILTER (100 * i >= 50 * n) AS p50_ms, min(ms) FILTER (100 * i >= 95 * n) AS p95_ms,
+       min(ms) FILTER (100 * i >= 99 * n) AS p99_ms, max(ms) AS max_ms
+FROM r GROUP BY day
+"""

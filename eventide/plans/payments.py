@@ -121,3 +121,31 @@ SELECT day, max(total) AS matched,
        max(delay_ms) AS max_delay_ms
 FROM o GROUP BY day
 """
+
+
+def order_payment_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order known to the shop, the app or the provider, with its first
+    payment and first confirmation, and whether it is paid and confirmed.
+
+    The three tables meet in one grouping, reduced before the shuffle."""
+    orders = read_table(spark, data_dir, "purchases").select(
+        "order_id", "user_id", F.col("ts").alias("order_ts"))
+    app = read_table(spark, data_dir, "app_payments").select("order_id", F.col("ts").alias("app_ts"))
+    confirmed = F.when(F.lower("status") == "success", F.col("ts"))
+    provider = read_table(spark, data_dir, "provider_payments").select(
+        "order_id", confirmed.alias("confirmed_ts"))
+    known = orders.unionByName(app, allowMissingColumns=True).unionByName(provider, allowMissingColumns=True)
+    columns = ["user_id", "order_ts", "app_ts", "confirmed_ts"]
+    return known.groupBy("order_id").agg(*(F.min(c).alias(c) for c in columns)).withColumn(
+        "state", F.when(F.col("confirmed_ts").isNotNull(), "confirmed")
+        .when(F.col("app_ts").isNotNull(), "unconfirmed").otherwise("unpaid"))
+
+
+ORDER_PAYMENT_STATUS_SQL = """
+WITH p AS (SELECT order_id, any_value(user_id) AS user_id, any_value(ts) AS order_ts FROM purchases GROUP BY order_id),
+a AS (SELECT order_id, min(ts) AS app_ts FROM app_payments GROUP BY order_id),
+c AS (SELECT order_id, min(ts) FILTER (lower(status) = 'success') AS confirmed_ts FROM provider_payments GROUP BY order_id)
+SELECT order_id, user_id, order_ts, app_ts, confirmed_ts,
+       CASE WHEN confirmed_ts IS NOT NULL THEN 'confirmed' WHEN app_ts IS NOT NULL THEN 'unconfirmed' ELSE 'unpaid' END AS state
+FROM p FULL JOIN a USING (order_id) FULL JOIN c USING (order_id)
+"""
