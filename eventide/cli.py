@@ -15,8 +15,11 @@ otherwise it runs until stopped. A restart with the same ``--checkpoint``
 resumes after the last committed micro-batch. ``load`` reads the site-visit
 table (from ``--input`` or from a warehouse given by ``--jdbc`` options),
 appends the city code to user names and loads the rows as JSON in labelled
-batches of at most three, with retries; here the target is a folder, and a
-batch already stored under its label is not stored again.
+batches of at most three, with retries; here the target is a folder in a store
+that all executors share, and a batch already stored under its label is not
+stored again. ``insert`` adds parsed site-visit messages to a warehouse table
+over JDBC, each named batch once. ``topic`` rewrites clicks from one Kafka
+topic to another; it needs Spark's Kafka connector.
 """
 
 from __future__ import annotations
@@ -124,6 +127,8 @@ STREAM = {
         s, i, o, c, available_now=once),
     "url_views_late_data": lambda s, i, o, c, once: stateful.stream_url_views_with_lateness(
         s, i, o, c, once),
+    "log_url_views_late_data": lambda s, i, o, c, once: stateful.stream_log_url_views(
+        s, i, o, c, once),
     "action_rule_matches": lambda s, i, o, c, once: _rules_job(s, i, o, c, once),
     "interval_join_purchases_clicks": lambda s, i, o, c, once: more.stream_interval_join(
         s, i, o, c, available_now=once),
@@ -196,6 +201,15 @@ def main(argv: list[str] | None = None) -> None:
     load.add_argument("--label", default="site-visits", help="label prefix of the batches")
     load.add_argument("--jdbc", action="append", default=[], metavar="KEY=VALUE",
                       help="connection option of the warehouse table (url, dbtable, ...)")
+    insert = sub.add_parser("insert", help="insert parsed site-visit messages into the warehouse table")
+    insert.add_argument("--input", required=True, help="folder of tables holding visit_messages")
+    insert.add_argument("--batch", required=True, help="name of the batch; a known one is not inserted again")
+    insert.add_argument("--jdbc", action="append", default=[], metavar="KEY=VALUE", required=True,
+                        help="connection option of the warehouse table (url, dbtable, ...)")
+    topic = sub.add_parser("topic", help="rewrite the clicks of one Kafka topic into another")
+    for name in ("servers", "source", "target", "checkpoint"):
+        topic.add_argument(f"--{name}", required=True)
+    topic.add_argument("--group", help="consumer group")
     args = parser.parse_args(argv)
 
     spark = build_session(f"eventide-{args.mode}")
@@ -208,6 +222,14 @@ def main(argv: list[str] | None = None) -> None:
             visits = read_table(spark, args.input, "site_visits")
         more.load_enriched_visits(visits, lambda: files.FolderLoader(args.output), args.label)
         return
+    if args.mode == "insert":
+        options = dict(item.split("=", 1) for item in args.jdbc)
+        warehouse.insert_batch(spark, site_visits.site_visit_json_load(spark, args.input), args.batch, options)
+        return
+    if args.mode == "topic":
+        more.kafka_rewrite_job(spark, args.servers, args.source, args.target, args.checkpoint,
+                               args.group).awaitTermination()
+        return
     if args.mode == "run":
         writer = BATCH[args.query](spark, args.input).write.mode("overwrite")
         if args.query in ROUTED:

@@ -24,7 +24,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventide.operators.lateness import LATE, ON_TIME, TOO_LATE
 from eventide.plans.rules import match_rules
-from eventide.streaming.jobs import LATEST_ARRIVAL, per_batch_folder, start_query, stream_table
+from eventide.sources import clicklog
+from eventide.streaming.jobs import (LATEST_ARRIVAL, append_to_parquet, per_batch_folder, run_to_end,
+                                     start_query, stream_table)
 
 def epoch_ms(col: str):
     """Epoch milliseconds of a TIMESTAMP column, rounded down."""
@@ -235,8 +237,26 @@ def stream_url_views_with_lateness(spark: SparkSession, source_dir: str, output:
     """The late-data job on a stream: every micro-batch adds the view counts
     of its on-time and late rows per URL window to ``output/increments`` and
     routes its too-late rows to ``output/too_late``."""
-    labelled = labelled_click_stream(stream_table(spark, source_dir, "page_events"))
-
+    return _route_labelled(labelled_click_stream(stream_table(spark, source_dir, "page_events")),
+                           output, checkpoint, available_now, interval)
+
+
+def stream_log_url_views(spark: SparkSession, source_dir: str, output: str, checkpoint: str,
+                         available_now: bool = True, interval: str = "10 seconds"):
+    """The late-data job from raw log lines: as above for the lines that
+    parse; the others go to ``output/rejects`` by a query of their own, which
+    is read to its end first when only the arrived files are wanted."""
+    parsed = clicklog.parse_click_lines(stream_table(spark, source_dir, "click_lines"))
+    rejects = append_to_parquet(clicklog.rejected_lines(parsed), os.path.join(output, "rejects"),
+                                os.path.join(checkpoint, "rejects"), available_now, interval)
+    if available_now:
+        run_to_end(rejects)
+    clicks = clicklog.accepted_clicks(parsed).withColumnRenamed("line_id", "event_id")
+    return _route_labelled(labelled_click_stream(clicks), output, os.path.join(checkpoint, "clicks"),
+                           available_now, interval)
+
+
+def _route_labelled(labelled: DataFrame, output: str, checkpoint: str, available_now: bool, interval: str):
     def route(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:

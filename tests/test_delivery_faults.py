@@ -6,11 +6,12 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from eventide.plans import payments, site_visits
+from eventide.plans import ingest, payments, site_visits
 from eventide.sinks import batches, buffered, files
 from eventide.sources.tables import SCHEMAS, read_table
-from eventide.streaming import jobs, more
+from eventide.streaming import jobs, more, stateful
 from helpers import sf_dir, spark_rows
 from tables import ms
 
@@ -76,3 +77,17 @@ def test_replays_with_other_splits_store_each_row_once(spark, scratch_dir):
         found.append((stored(f"{scratch_dir}/flushes"), stored(f"{scratch_dir}/loads")))
     assert found[0] == found[1]
     assert len(found[0][0]) == clicks.count() and len(found[0][1]) == visits.count()
+
+
+def test_log_views_stream_routes_every_line_and_resumes(spark, scratch_dir):
+    lines = read_table(spark, sf_dir("sf0.001"), "click_lines")
+    parts = lines.randomSplit([0.5, 0.5], seed=2)
+    for part in [*parts, lines.limit(0)]:
+        part.coalesce(2).write.mode("append").parquet(f"{scratch_dir}/in/click_lines.parquet")
+        jobs.run_to_end(stateful.stream_log_url_views(
+            spark, f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ck"))
+    rejects = spark.read.parquet(f"{scratch_dir}/out/rejects")
+    assert spark_rows(rejects) == spark_rows(ingest.click_log_rejects(spark, sf_dir("sf0.001")))
+    counted = stateful.current_window_counts(spark, f"{scratch_dir}/out").agg(F.sum("cnt")).first()[0]
+    too_late = spark.read.parquet(f"{scratch_dir}/out/too_late").count()
+    assert counted + too_late == ingest.click_log_ingest(spark, sf_dir("sf0.001")).count()
