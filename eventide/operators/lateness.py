@@ -64,23 +64,23 @@ def window_firings(labelled: DataFrame, key: str, order: Sequence[Column]) -> Da
 
     A window fires once when the watermark passes its end, with its on-time
     rows, and once more per late row, the count rising by one each time. A
-    window whose rows are all late starts at the first late row. Late rows
-    of one window arrive within the lateness period, so the per-window
-    ranking of late rows stays small.
+    window whose rows are all late starts at the first late row. The rows of
+    one key and window are numbered together; its first row stands for the
+    first firing.
     """
-    rows = labelled.where(F.col(key).isNotNull())
-    on_time = (rows.groupBy(key, "window_start")
-                   .agg(F.sum(F.when(F.col("label") == ON_TIME, 1).otherwise(0))
-                        .cast("long").alias("_on")))
-    first = on_time.where(F.col("_on") > 0).select(
-        key, "window_start", F.lit(1).cast("long").alias("fire_no"),
-        F.col("_on").alias("cnt"))
-    w = Window.partitionBy(key, "window_start").orderBy(*order)
-    late = (rows.where(F.col("label") == LATE)
-                .withColumn("_j", F.row_number().over(w).cast("long"))
-                .join(on_time, [key, "window_start"]))
-    again = late.select(
-        key, "window_start",
-        (F.col("_j") + F.when(F.col("_on") > 0, 1).otherwise(0)).alias("fire_no"),
-        (F.col("_on") + F.col("_j")).alias("cnt"))
-    return first.unionByName(again)
+    rows = labelled.where(F.col(key).isNotNull() & (F.col("label") != TOO_LATE))
+    window = Window.partitionBy(key, "window_start")
+    so_far = window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    late = F.col("label") == LATE
+    counted = rows.select(
+        key, "window_start", late.alias("_late"), F.row_number().over(window.orderBy(*order)).alias("_row"),
+        F.count_if(~late).over(window).alias("_on"), F.count_if(late).over(so_far).alias("_j"))
+
+    def firing(number: Column, count: Column) -> Column:
+        return F.struct(number.cast("long").alias("fire_no"), count.cast("long").alias("cnt"))
+
+    fired = F.array(
+        F.when((F.col("_row") == 1) & (F.col("_on") > 0), firing(F.lit(1), F.col("_on"))),
+        F.when(F.col("_late"), firing(F.col("_j") + (F.col("_on") > 0).cast("int"), F.col("_on") + F.col("_j"))))
+    return (counted.select(key, "window_start", F.explode(fired).alias("_f"))
+            .where(F.col("_f").isNotNull()).select(key, "window_start", "_f.*"))

@@ -2,17 +2,14 @@
 
 In batch, ``row_number`` over a per-group window with a ``<= n`` filter is
 planned by Spark as a ``WindowGroupLimit`` below the shuffle, so each task
-forwards at most ``n`` rows per group. On streams, where ``row_number`` is
-not allowed, the top n come from ``slice(sort_array(collect_list))``, first
-per hash bucket of the items and then over the bucket winners, so no single
-list grows with the number of items in a group.
+forwards at most ``n`` rows per group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -23,21 +20,3 @@ def top_n(df: DataFrame, groups: Sequence[str], score: str, item: str, n: int,
     w = Window.partitionBy(*groups).orderBy(F.col(score).desc(), F.col(item).asc())
     return (df.withColumn(rank, F.row_number().over(w))
               .where(F.col(rank) <= n))
-
-
-def top_n_by_lists(df: DataFrame, groups: Sequence[str], score: str, item: str, n: int,
-                   rank: str = "rank", buckets: int = 64) -> DataFrame:
-    """Streaming-safe top-N: two rounds of bounded sorted lists."""
-    def best(frame: DataFrame, by: Sequence[Column | str]) -> DataFrame:
-        return frame.groupBy(*by).agg(
-            F.slice(F.sort_array(F.collect_list(
-                F.struct((-F.col(score)).alias("neg"), F.col(item).alias("item")))), 1, n)
-            .alias("_top"))
-
-    bucket = F.pmod(F.xxhash64(F.col(item)), F.lit(buckets)).alias("_b")
-    first = best(df, [*groups, bucket]).select(*groups, F.explode("_top").alias("t"))
-    first = first.select(*groups, (-F.col("t.neg")).alias(score), F.col("t.item").alias(item))
-    second = best(first, groups)
-    return second.select(*groups, F.posexplode("_top").alias("_pos", "t")).select(
-        *groups, (F.col("_pos") + 1).cast("int").alias(rank),
-        F.col("t.item").alias(item), (-F.col("t.neg")).alias(score))

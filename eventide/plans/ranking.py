@@ -40,11 +40,8 @@ FROM r WHERE rank <= 3
 
 
 def top_urls_from_counts(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
-    """Two-stage top-N: per-URL window counts, then the top 2 per window,
-    ranked with bounded sorted lists (the form that also runs on streams)."""
-    counts = url_counts_sliding(spark, data_dir)
-    top = ranking.top_n_by_lists(counts, ["window_start", "window_end"], "cnt", "url", n)
-    return top.select("window_start", "window_end", "rank", "url", "cnt")
+    """Two-stage top-N: per-URL window counts, then the top 2 per window."""
+    return top_urls_sliding_window(spark, data_dir, n)
 
 
 TOP_URLS_FROM_COUNTS_SQL = TOP_URLS_SLIDING_WINDOW_SQL.replace("rank <= 3", "rank <= 2")
