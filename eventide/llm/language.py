@@ -32,6 +32,7 @@ UNKNOWN = "und"
 class LanguageFilters:
     languages: list[str]
     masks: np.ndarray  # one row of masks for each 64 languages
+    usual: int = 0  # the language of texts too short for an n-gram
 
     @classmethod
     def of(cls, grams: dict[str, np.ndarray]) -> LanguageFilters:
@@ -53,8 +54,10 @@ class LanguageFilters:
 
     def shares(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The share of each text's n-grams (rows) that each language contains
-        (columns), and the number of its n-grams."""
-        grams, owner = letter_runs(*letter_codes(texts), WIDTH)
+        (columns), and whether it has letters at all."""
+        codes, places = letter_codes(texts)
+        lettered = np.bincount(places[codes > 0], minlength=len(texts)) > 0
+        grams, owner = letter_runs(codes, places, WIDTH)
         counts = np.bincount(owner, minlength=len(texts))
         places = self.places(grams, self.masks.shape[1])
         found = np.zeros((len(texts), len(self.languages)))
@@ -65,15 +68,14 @@ class LanguageFilters:
                 hits = np.bincount(owner[(held & bit) > 0], minlength=len(texts))
                 wrong = np.mean((masks & bit) > 0) ** PLACES
                 found[:, i] = (hits - wrong * counts) / ((1 - wrong) * np.maximum(counts, 1))
-        return found.clip(0, 1), counts
+        return found.clip(0, 1), lettered
 
     def decide(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """Language and score of each text; equal shares go to the first."""
-        shares, counts = self.shares(texts)
+        shares, known = self.shares(texts)
         if not self.languages:
             return [UNKNOWN] * len(texts), [0.0] * len(texts)
-        best = shares.argmax(axis=1)
-        known = counts > 0
+        best = np.where(shares.any(axis=1), shares.argmax(axis=1), self.usual)
         return ([self.languages[b] if k else UNKNOWN for b, k in zip(best, known)],
                 np.where(known, shares.max(axis=1), 0.0).tolist())
 
@@ -102,9 +104,12 @@ def learn_languages(labelled: DataFrame, most_texts: int = TRAINING_TEXTS) -> La
     counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     held = counts.join(totals, "lang").where(F.col("n") >= LEAST_SHARE * F.col("total"))
-    grams = held.select("lang", "gram").toPandas()
-    return LanguageFilters.of(
+    grams = held.select("lang", "gram", "n").toPandas()
+    filters = LanguageFilters.of(
         {name: part["gram"].to_numpy().view(np.uint64) for name, part in grams.groupby("lang")})
+    if filters.languages:
+        filters.usual = filters.languages.index(grams.groupby("lang")["n"].sum().idxmax())
+    return filters
 
 
 def language_udf(filters: LanguageFilters):

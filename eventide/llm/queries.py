@@ -6,6 +6,7 @@ Every function takes the session and the folder that holds the tables.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,11 +72,17 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return embeddings.near_vectors(table(spark, folder, "embeddings"), threshold=0.95)
 
 
+def full_uri(spark: SparkSession, folder: str) -> str:
+    """The folder with the scheme and authority that Spark finds it under."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return re.sub("^file:/+", "file:///", store.makeQualified(path).toString())
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to WARC archives below the shared checkpoint folder and
     list the records read back from them."""
-    target = checkpoint_path(spark, f"archives-{uuid.uuid4()}")
-    target = target if ":" in target else f"file://{target}"
+    target = full_uri(spark, checkpoint_path(spark, f"archives-{uuid.uuid4()}"))
     warc.write_archives(table(spark, folder, "pages"), target)
     return warc.read_archives(spark, target).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

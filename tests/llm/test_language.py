@@ -18,13 +18,14 @@ def test_held_out_texts_are_recognised(spark):
     rows = [(i, invented(draw, name, draw.randrange(3, 200)), name)
             for i in range(600) for name in [draw.choice("abc") * 2]]
     odd = [(9001, None, "aa"), (9002, "", "bb"), (9003, "123 !?", None), (9004, "ka to mi " * 40_000, None),
-           (None, "ungein", None), (9005, "\0 \0", "zz")]
+           (None, "ungein", None), (9005, "\0 \0", "zz"), (9006, "x 1", None)]
     docs = spark.createDataFrame(rows + odd, "doc_id long, text string, lang string").selectExpr(
         "*", "1 as score", "'x' as found")
     got = {r.doc_id: r for r in language.identify_languages(docs).collect()}
     checked = [got[i].lang_pred == name for i, _, name in rows if got[i].held_out]
     assert len(checked) > 80 and np.mean(checked) > 0.98
     assert [got[i].lang_pred for i in (9001, 9002, 9003, 9004, None)] == ["und", "und", "und", "aa", "bb"]
+    assert got[9006].lang_pred in SYLLABLES and got[9006].score == 0
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
