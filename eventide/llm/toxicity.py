@@ -98,23 +98,28 @@ def fit_risk(rows: np.ndarray, runs: np.ndarray, toxic: np.ndarray, width: int,
     return weights
 
 
+def drawn(column: str) -> F.Column:
+    """A repeatable random number from 0 to 1 for each value."""
+    return F.pmod(F.xxhash64(column), F.lit(1_000_000)) / 1_000_000
+
+
 def learn_toxicity(texts: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The telling runs (sorted) and their weights with the bias at the end.
 
-    Learns from at most about MOST_TOXIC toxic and MOST_UNLABELLED other
-    texts, drawn by a hash of the text, and from the share of toxic labels.
+    Learns from about MOST_TOXIC toxic and MOST_UNLABELLED other texts at
+    most, drawn by hashes, and from the share of toxic labels.
     """
     texts = texts.select("doc_id", "text").where("text is not null")
     labels = labels.select("doc_id", "toxic").where("toxic is not null").dropDuplicates(["doc_id"])
-    seen, bad = labels.join(texts.select("doc_id"), "doc_id", "left_semi").agg(
-        F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    seen, bad = labels.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not bad:
         return np.zeros(0, dtype=np.int64), np.array([-np.inf])
     prior = bad / seen
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    examples = texts.join(labels.where("toxic = 1"), "doc_id", "left_semi").where(drawn < MOST_TOXIC / bad)
+    # The draw bounds the names to look for, so that no text has to be moved.
+    picked = labels.where("toxic = 1").where(drawn("doc_id") < MOST_TOXIC / bad).select("doc_id")
+    examples = texts.join(F.broadcast(picked), "doc_id", "left_semi")
     # Unlabelled text is a fair draw from all text, the examples included.
-    others = texts.where(drawn < MOST_UNLABELLED / max(1, texts.count()))
+    others = texts.where(drawn("text") < MOST_UNLABELLED / max(1, texts.count()))
     sample = cut_lineage(examples.select("text", F.lit(1).alias("toxic")).unionByName(
         others.select("text", F.lit(0).alias("toxic"))))
 
@@ -165,6 +170,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     predicted (1 from a score of 0.5 on). Null and empty texts get the score
     of a text without telling runs; without toxic examples all scores are next to 0.
     """
-    score = toxicity_udf(*learn_toxicity(documents.where(~held_out()), labels))
+    score = toxicity_udf(*learn_toxicity(
+        documents.where(~held_out()), labels.where(~held_out())))
     return (documents.select("doc_id", held_out().alias("held_out"), score("text").alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
