@@ -81,9 +81,9 @@ def by_slices(judge):
 
 def learn_text_quality(documents: DataFrame, labels: DataFrame) -> TextJudge | None:
     """Fit the text classifier on about TRAINING_TEXTS labelled documents at
-    most, drawn by a hash of the text. None without labels of both kinds."""
+    most, drawn by a hash. None without labels of both kinds."""
     labels = labels.where("quality is not null").dropDuplicates(["doc_id"]).select("doc_id", "quality")
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.lit(
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.lit(
         TRAINING_TEXTS / max(1, labels.count()) * 1_000_000)
     run = by_slices(lambda traits: traits)
 
@@ -91,7 +91,7 @@ def learn_text_quality(documents: DataFrame, labels: DataFrame) -> TextJudge | N
     def traits(texts: pa.Array) -> pa.Array:
         return run(texts, pa.list_(pa.float64()))
 
-    rows = (documents.select("doc_id", "text").where(drawn).join(labels, "doc_id")
+    rows = (documents.select("doc_id", "text").join(F.broadcast(labels.where(drawn)), "doc_id")
             .select(traits("text").alias("traits"), "quality").toPandas())
     good = rows["quality"].to_numpy() == 1
     return TextJudge(np.stack(rows["traits"].to_numpy()), good) if 0 < good.sum() < len(good) else None
