@@ -31,7 +31,7 @@ from eventide.session import cut_lineage
 
 SHARD_BYTES = 64 << 20
 FILE_BYTES = 32 << 20
-RANGES = 1 << 16
+RANGES = 1 << 14
 BATCH_ROWS = 200
 DATE = "1970-01-01T00:00:00Z"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -122,16 +122,18 @@ def file_namer(folder: str):
     return run
 
 
-def page_shards(pages: DataFrame, shard_bytes: int) -> DataFrame:
-    """Add ``shard``: ranges of page_id with about ``shard_bytes`` of payload."""
+def page_shards(pages: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
+    """Add ``shard``, ranges of page_id with about ``shard_bytes`` of payload,
+    and tell how many there are."""
     ends = pages.agg(F.min("page_id"), F.max("page_id")).first()
     low, width = ends[0] or 0, ((ends[1] or 0) - (ends[0] or 0)) // RANGES + 1
     part = F.coalesce(F.floor((F.col("page_id") - F.lit(low)) / F.lit(width)), F.lit(-1)).cast("int")
     # At most RANGES + 1 rows, however many pages there are.
     sums = pages.groupBy(part.alias("part")).agg(F.sum(F.coalesce(F.octet_length("html"), F.lit(0))).alias("size"))
     before = F.sum("size").over(Window.orderBy("part")) - F.col("size")
-    shards = sums.select("part", F.floor(before / shard_bytes).cast("int").alias("shard"))
-    return pages.withColumn("part", part).join(F.broadcast(shards), "part").drop("part")
+    shards = cut_lineage(sums.select("part", F.floor(before / shard_bytes).cast("int").alias("shard")))
+    count = (shards.agg(F.max("shard")).first()[0] or 0) + 1
+    return pages.withColumn("part", part).join(F.broadcast(shards), "part").drop("part"), count
 
 
 def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0,
@@ -150,14 +152,15 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0,
     pages = pages.select("page_id", "url", "html", F.sha1(text.cast("binary")).alias("name"))
     first = cut_lineage(pages.where(F.octet_length(text) >= least_bytes).groupBy("name").agg(
         F.min("page_id").alias("first"), F.count("*").alias("copies")).where("copies > 1"))
-    pages = (page_shards(pages, shard_bytes).join(first, "name", "left")
+    pages, shards = page_shards(pages, shard_bytes)
+    pages = (pages.join(first, "name", "left")
              .withColumn("refers_to", F.when(F.col("first") < F.col("page_id"), F.col("first"))))
     attempts = f"_temporary-{uuid.uuid4().hex}"
     store, base = fs.FileSystem.from_uri(folder)
     store.create_dir(f"{base}/{attempts}", recursive=True)
     written = cut_lineage(
         pages.select("shard", "page_id", "url", "html", "refers_to")
-        .repartition("shard").sortWithinPartitions("shard", "page_id", "url", "html")
+        .repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "page_id", "url", "html")
         .mapInArrow(archive_writer(folder, attempts, file_bytes), MANIFEST))
     written.mapInArrow(file_namer(folder), MANIFEST).drop("temporary").write.parquet(f"{folder}/manifest")
     store.delete_dir(f"{base}/{attempts}")  # made above; holds what failed attempts left
