@@ -31,6 +31,8 @@ PRIOR_TEXTS = 200
 # Texts that rates are smoothed with, in words of a usual length.
 SMOOTHING = 50
 WORD_LENGTH = 5
+# Sites whose estimates are sent to every executor, a few hundred bytes each.
+MOST_SENT_SITES = 50_000
 # Squared distance that one in a hundred million normal vectors exceeds.
 FARTHEST = 43.0
 
@@ -125,6 +127,13 @@ def pooled(groups: DataFrame, overall: DataFrame) -> DataFrame:
         for c in names))
 
 
+def join_sites(rows: DataFrame, sites: DataFrame, how: str = "inner") -> DataFrame:
+    """Give rows what is known of their site. While the sites are few, rows
+    stay where they are, so that a large site isn't gathered in one task."""
+    few = sites.count() <= MOST_SENT_SITES
+    return rows.join(F.broadcast(sites) if few else sites, "site", how)
+
+
 def outlier_distances(rows: DataFrame) -> DataFrame:
     """Add ``distance``, the squared robust distance of x_0 ... from the centre
     of the row's ``site``, to rows whose ``usual`` is true."""
@@ -139,12 +148,12 @@ def outlier_distances(rows: DataFrame) -> DataFrame:
          else F.lit(0.0)).alias(f"c_{i}{j}") for i in range(RATES) for j in range(i + 1)))
     estimate = cut_lineage(cholesky(start))
     for _ in range(TURNS):
-        far = usual.join(estimate, "site").select(
+        far = join_sites(usual, estimate).select(
             "site", *(f"x_{i}" for i in range(RATES)), squared_distance().alias("distance"))
         limit = cut_lineage(far.groupBy("site").agg(F.percentile_approx("distance", BULK).alias("limit")))
-        bulk = far.join(limit, "site").where("distance <= limit")
+        bulk = join_sites(far, limit).where("distance <= limit")
         estimate = cut_lineage(cholesky(pooled(moments(bulk, "site"), moments(bulk))))
-    return rows.join(estimate, "site", "left").withColumn("distance", squared_distance())
+    return join_sites(rows, estimate, "left").withColumn("distance", squared_distance())
 
 
 def apply_quality_rules(documents: DataFrame, by: tuple[str, ...] = ("lang", "source")) -> DataFrame:
