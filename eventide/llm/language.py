@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.text import letter_codes, letter_runs
+from eventide.session import cut_lineage
 
 WIDTH = 4
 PLACES = 3
 LEAST_SHARE = 2e-5
-TRAINING_TEXTS = 20_000
+TRAINING_TEXTS = 20_000  # of each language
 SLICE_TEXTS = 500
 UNKNOWN = "und"
 
@@ -93,22 +94,26 @@ def gram_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def learn_languages(labelled: DataFrame, most_texts: int = TRAINING_TEXTS) -> LanguageFilters:
     """Build the filters from texts with a non-null lang.
 
-    About ``most_texts`` texts are used, drawn by a hash of the text. A
-    language contains the n-grams that make up at least LEAST_SHARE of its
-    own, so there are at most 1 / LEAST_SHARE for each.
+    Needs doc_id, text and lang. Of each language about ``most_texts`` texts
+    are used, drawn by a hash, and all if it has no more than that, so a rare
+    language is learnt however large the table is. A language contains the
+    n-grams that make up at least LEAST_SHARE of its own, so there are at most
+    1 / LEAST_SHARE for each.
     """
-    labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
-    share = most_texts / max(1, labelled.count())
-    drawn = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-    counts = drawn.mapInPandas(gram_counts, "lang string, gram long, n long")
+    labelled = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
+    sizes = cut_lineage(labelled.groupBy("lang").agg(F.count("*").alias("texts")))
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000))
+    drawn = labelled.join(F.broadcast(sizes), "lang").where(place * F.col("texts") < most_texts * 1_000_000)
+    counts = drawn.select("text", "lang").mapInPandas(gram_counts, "lang string, gram long, n long")
     counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     held = counts.join(totals, "lang").where(F.col("n") >= LEAST_SHARE * F.col("total"))
-    grams = held.select("lang", "gram", "n").toPandas()
+    grams = held.select("lang", "gram").toPandas()
     filters = LanguageFilters.of(
         {name: part["gram"].to_numpy().view(np.uint64) for name, part in grams.groupby("lang")})
     if filters.languages:
-        filters.usual = filters.languages.index(grams.groupby("lang")["n"].sum().idxmax())
+        texts = {r.lang: r.texts for r in sizes.collect()}
+        filters.usual = int(np.argmax([texts[name] for name in filters.languages]))
     return filters
 
 

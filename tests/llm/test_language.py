@@ -29,6 +29,17 @@ def test_held_out_texts_are_recognised(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_rare_language_is_learnt_whole(spark):
+    draw = random.Random(4)
+    rows = [(i, invented(draw, "aa", 20), "aa") for i in range(2000)]
+    rows += [(5000 + i, invented(draw, "bb", 200), "bb") for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    filters = language.learn_languages(docs, most_texts=100)
+    assert filters.languages == ["aa", "bb"] and filters.usual == 0
+    names, scores = filters.decide([r[1] for r in rows[2000:]])
+    assert names == ["bb"] * 5 and min(scores) > 0.99
+
+
 def test_filters_of_many_languages():
     draw = np.random.default_rng(1)
     grams = {f"l{i:03}": draw.integers(0, 1 << 63, 300).astype(np.uint64) for i in range(130)}
