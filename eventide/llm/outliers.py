@@ -2,10 +2,11 @@
 
 Plain counts of a text are turned into a vector of rates. For each language
 and source the minimum covariance determinant gives the centre and covariance
-of the bulk of the texts: starting from medians, the three quarters of the
-texts nearest to the estimate give the next estimate, which never has a larger
-determinant. Texts far from the centre by the Mahalanobis distance are
-rejected. All work is done by built-in functions and grouped aggregates.
+of the bulk of the texts: starting from medians, the half of the texts nearest
+to the estimate gives the next estimate, which never has a larger determinant.
+A site may thus hold four tenths of junk without the junk passing as usual.
+Texts far from the centre by the Mahalanobis distance are rejected. All work is
+done by built-in functions and grouped aggregates.
 """
 
 from __future__ import annotations
@@ -19,11 +20,11 @@ SPACE = r"[\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 RUN = 5
 RATES = 4
-BULK = 0.75
+BULK = 0.5
 TURNS = 3
-# Makes the covariance of the inner three quarters of a normal distribution in
-# four dimensions that of the whole.
-BULK_TO_WHOLE = 1.49
+# Makes the covariance of the inner half of a normal distribution in four
+# dimensions that of the whole.
+BULK_TO_WHOLE = 2.11
 # Rates that hardly vary in a group may still differ this much (as variances).
 LEAST_VARIANCE = (0.01, 0.04, 0.02, 0.1)
 # A group's own estimate weighs as many texts as it has; that of all texts, so many.

@@ -56,3 +56,20 @@ def test_no_usual_rows(spark):
     docs = spark.createDataFrame([(1, None, "a", None)], "doc_id long, text string, lang string, source string")
     assert [r.kept for r in outliers.apply_quality_rules(docs).collect()] == [False]
     assert outliers.apply_quality_rules(docs.limit(0)).count() == 0
+
+
+def made_up_site(draw, clean, junk, junk_words, junk_every):
+    """Clean texts, and junk with a symbol at every ``junk_every``-th word, all made up for the test."""
+    words = ["".join(draw.choices("abcdefgh", k=draw.randrange(2, 9))) for _ in range(300)]
+    rows = [(i, " ".join(draw.choices(words, k=draw.randrange(40, 150)))) for i in range(clean)]
+    return rows + [(10_000 + i, " ".join(w + "$" * (k % junk_every == 0) for k, w in enumerate(
+        draw.choices(words, k=junk_words)))) for i in range(junk)]
+
+
+def kept_ids(spark, rows):
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'x' as lang", "'x' as source")
+    return {r.doc_id for r in outliers.apply_quality_rules(docs).where("kept").collect()}
+
+
+def test_junk_heavy_site(spark):
+    assert kept_ids(spark, made_up_site(random.Random(6), 600, 400, 120, 1)) == set(range(600))
