@@ -34,8 +34,9 @@ SMOOTHING = 50
 WORD_LENGTH = 5
 # Sites whose estimates are sent to every executor, a few hundred bytes each.
 MOST_SENT_SITES = 50_000
-# Squared distance that one in a hundred million normal vectors exceeds.
-FARTHEST = 43.0
+# Squared distance that one in a thousand normal vectors exceeds; clean texts stay
+# far below it, as variances are widened and rates smoothed.
+FARTHEST = 18.5
 
 
 def once(value: Column, body) -> Column:
@@ -174,4 +175,4 @@ def apply_quality_rules(documents: DataFrame, by: tuple[str, ...] = ("lang", "so
     return outlier_distances(rows).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (~F.col("usual")).alias("base_failed"), F.when(F.col("usual"), F.col("distance")).alias("distance"),
-        (F.col("usual") & (F.col("distance") <= FARTHEST)).alias("kept"))
+        (F.col("usual") & (F.col("distance") < FARTHEST)).alias("kept"))

@@ -73,3 +73,7 @@ def kept_ids(spark, rows):
 
 def test_junk_heavy_site(spark):
     assert kept_ids(spark, made_up_site(random.Random(6), 600, 400, 120, 1)) == set(range(600))
+
+
+def test_short_junk_texts(spark):
+    assert kept_ids(spark, made_up_site(random.Random(7), 600, 10, 60, 3)) == set(range(600))
