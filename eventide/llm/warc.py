@@ -1,7 +1,8 @@
 """Writing pages to WARC archives in parallel, and reading them back.
 
-Pages are dealt to shards by ranges of their id. The ranges come from sums
-over the table, so a re-run makes the same shards. Each task writes its shards
+Pages are dealt to shards by ranges of their id, and pages with the same id or
+none by ranges of a hash. The ranges come from a draw by hash and from sums over
+the table, so a re-run makes the same shards. Each task writes its shards
 in order and begins a new file when the compressed size is reached. Files have
 temporary names of their own for every attempt; when all are written, those of
 the attempts that count get their final names, and last the manifest is
@@ -19,6 +20,7 @@ import gzip
 import hashlib
 import re
 import uuid
+from bisect import bisect
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -32,6 +34,7 @@ from eventide.session import cut_lineage
 SHARD_BYTES = 64 << 20
 FILE_BYTES = 32 << 20
 RANGES = 1 << 14
+RECORD_BYTES = 600  # of a record besides its payload, about
 BATCH_ROWS = 200
 DATE = "1970-01-01T00:00:00Z"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -53,21 +56,23 @@ def fields(pairs: list[tuple[str, object]]) -> bytes:
 
 
 def warc_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None,
-                ordinal: int) -> bytes:
-    """One record; a page with ``refers_to`` becomes a revisit without payload."""
+                refers_url: str | None, ordinal: int) -> bytes:
+    """One record; a page with ``refers_to`` becomes a revisit without payload.
+    ``ordinal`` tells equal pages apart."""
     http = b"HTTP/1.1 200 OK\r\n" + fields(
         [("Content-Type", "text/html; charset=utf-8"), ("Content-Length", len(payload))]) + b"\r\n"
     revisit = refers_to is not None
     block = http if revisit else http + payload
+    name = digest(payload)
     # Whatever could break a header line is percent-encoded.
     target = quote(url or "about:blank", safe="!#$%&'()*+,/:;=?@[]~")
     header = fields([
         ("WARC-Type", "revisit" if revisit else "response"),
-        ("WARC-Record-ID", record_id(page_id, ordinal)), ("WARC-Date", DATE), ("WARC-Target-URI", target),
+        ("WARC-Record-ID", record_id(page_id, url, name, ordinal)), ("WARC-Date", DATE), ("WARC-Target-URI", target),
         ("WARC-Profile", SAME_PAYLOAD if revisit else None),
-        ("WARC-Refers-To", record_id(refers_to, 0) if revisit else None),
+        ("WARC-Refers-To", record_id(refers_to, refers_url, name, 0) if revisit else None),
         ("X-Page-ID", page_id), ("X-Refers-To-Page-ID", refers_to),
-        ("WARC-Payload-Digest", f"sha1:{digest(payload)}"), ("WARC-Block-Digest", f"sha1:{digest(block)}"),
+        ("WARC-Payload-Digest", f"sha1:{name}"), ("WARC-Block-Digest", f"sha1:{digest(block)}"),
         ("Content-Type", "application/http; msgtype=response"), ("Content-Length", len(block))])
     return b"WARC/1.1\r\n" + header + b"\r\n" + block + b"\r\n\r\n"
 
@@ -77,7 +82,7 @@ def archive_writer(folder: str, attempt_folder: str, file_bytes: int):
     tell of every file."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = fs.FileSystem.from_uri(folder)
-        attempt, sink, held, ids = uuid.uuid4().hex, None, {}, (None, 0)
+        attempt, sink, held, last = uuid.uuid4().hex, None, {}, (None, 0)
 
         def closed() -> pa.RecordBatch:
             sink.close()
@@ -96,9 +101,10 @@ def archive_writer(folder: str, attempt_folder: str, file_bytes: int):
                     held = {"shard": page["shard"], "number": number, "file": name, "records": 0, "bytes": 0,
                             "temporary": f"{attempt_folder}/{attempt}-{name}"}
                     sink, summed = store.open_output_stream(f"{base}/{held['temporary']}", compression=None), hashlib.sha256()
-                ids = (page["page_id"], ids[1] + 1 if ids[0] == page["page_id"] else 0)
-                data = gzip.compress(warc_record(page["page_id"], page["url"], (page["html"] or "").encode(),
-                                                 page["refers_to"], ids[1]), mtime=0)
+                same = page["page_id"], page["url"], page["html"] or ""
+                last = (same, last[1] + 1 if last[0] == same else 0)
+                data = gzip.compress(warc_record(page["page_id"], page["url"], same[2].encode(),
+                                                 page["refers_to"], page["refers_url"], last[1]), mtime=0)
                 sink.write(data)
                 summed.update(data)
                 held["records"] += 1
@@ -122,18 +128,37 @@ def file_namer(folder: str):
     return run
 
 
+def range_finder(marks: list[tuple[bool, int, int]]):
+    """A column function from page_id and place to the range between ``marks``."""
+    @F.arrow_udf("int")
+    def found(ids: pa.Array, places: pa.Array) -> pa.Array:
+        return pa.array([bisect(marks, (i is not None, i or 0, p))
+                         for i, p in zip(ids.to_pylist(), places.to_pylist())], pa.int32())
+    return found
+
+
 def page_shards(pages: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
-    """Add ``shard``, ranges of page_id with about ``shard_bytes`` of payload,
-    and tell how many there are."""
-    ends = pages.agg(F.min("page_id"), F.max("page_id")).first()
-    low, width = ends[0] or 0, ((ends[1] or 0) - (ends[0] or 0)) // RANGES + 1
-    part = F.coalesce(F.floor((F.col("page_id") - F.lit(low)) / F.lit(width)), F.lit(-1)).cast("int")
-    # At most RANGES + 1 rows, however many pages there are.
-    sums = pages.groupBy(part.alias("part")).agg(F.sum(F.coalesce(F.octet_length("html"), F.lit(0))).alias("size"))
+    """Add ``shard``, ranges of page_id with about ``shard_bytes`` of records,
+    and tell how many there are. Pages with the same id, or none, are ordered by
+    a hash of url and html, so that they may fill several shards."""
+    text = F.coalesce("html", F.lit(""))
+    place = F.xxhash64("url", text)
+    sizes = cut_lineage(pages.select(
+        "page_id", place.alias("place"), (F.octet_length(text) + RECORD_BYTES).cast("long").alias("size")))
+    total = sizes.agg(F.sum("size")).first()[0] or 1
+    # Pages are drawn in proportion to their size, so ranges between them are
+    # of similar size wherever the ids lie.
+    chance = F.pmod(F.xxhash64("page_id", "place"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    drawn = sizes.where(chance < F.col("size") * F.lit(RANGES / total)).select("page_id", "place").distinct()
+    marks = sorted((r.page_id is not None, r.page_id or 0, r.place) for r in drawn.collect())
+    part = range_finder(marks)
+    # At most one row for each range, however many pages there are.
+    sums = sizes.groupBy(part("page_id", "place").alias("part")).agg(F.sum("size").alias("size"))
     before = F.sum("size").over(Window.orderBy("part")) - F.col("size")
     shards = cut_lineage(sums.select("part", F.floor(before / shard_bytes).cast("int").alias("shard")))
     count = (shards.agg(F.max("shard")).first()[0] or 0) + 1
-    return pages.withColumn("part", part).join(F.broadcast(shards), "part").drop("part"), count
+    return (pages.withColumn("place", place).withColumn("part", part("page_id", "place"))
+            .join(F.broadcast(shards), "part").drop("part", "place"), count)
 
 
 def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0,
@@ -151,15 +176,18 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0,
     text = F.coalesce("html", F.lit(""))
     pages = pages.select("page_id", "url", "html", F.sha1(text.cast("binary")).alias("name"))
     first = cut_lineage(pages.where(F.octet_length(text) >= least_bytes).groupBy("name").agg(
-        F.min("page_id").alias("first"), F.count("*").alias("copies")).where("copies > 1"))
+        F.min(F.when(F.col("page_id").isNotNull(), F.struct("page_id", "url"))).alias("first"),
+        F.count("*").alias("copies")).where("copies > 1"))
     pages, shards = page_shards(pages, shard_bytes)
+    again = F.col("first.page_id") < F.col("page_id")
     pages = (pages.join(first, "name", "left")
-             .withColumn("refers_to", F.when(F.col("first") < F.col("page_id"), F.col("first"))))
+             .withColumn("refers_to", F.when(again, F.col("first.page_id")))
+             .withColumn("refers_url", F.when(again, F.col("first.url"))))
     attempts = f"_temporary-{uuid.uuid4().hex}"
     store, base = fs.FileSystem.from_uri(folder)
     store.create_dir(f"{base}/{attempts}", recursive=True)
     written = cut_lineage(
-        pages.select("shard", "page_id", "url", "html", "refers_to")
+        pages.select("shard", "page_id", "url", "html", "refers_to", "refers_url")
         .repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "page_id", "url", "html")
         .mapInArrow(archive_writer(folder, attempts, file_bytes), MANIFEST))
     written.mapInArrow(file_namer(folder), MANIFEST).drop("temporary").write.parquet(f"{folder}/manifest")

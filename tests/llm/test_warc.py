@@ -1,5 +1,6 @@
 import base64
 import glob
+import gzip
 import hashlib
 import random
 
@@ -49,6 +50,19 @@ def test_same_files_again(spark, scratch_dir):
     assert sums[0] == sums[1]
 
 
+def test_shards_are_even_wherever_ids_lie(spark, scratch_dir):
+    draw = random.Random(8)
+    pages = [(i, f"u{i}", draw.randbytes(500).hex()) for i in range(400)]
+    pages += [(None, f"v{i}", draw.randbytes(500).hex()) for i in range(400)]
+    pages += [(500, f"w{i}", draw.randbytes(500).hex()) for i in range(400)] + [(1 << 62, "far", "x"), (1 << 62, "far", "x")]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    manifest = warc.write_archives(df, f"file://{scratch_dir}/even", shard_bytes=100_000).collect()
+    assert sum(m.records for m in manifest) == len(pages) and max(m.records for m in manifest) < 100
+    names = [line for file in glob.glob(f"{scratch_dir}/even/*.warc.gz")
+             for line in gzip.open(file).read().split(b"\r\n") if line.startswith(b"WARC-Record-ID")]
+    assert len(set(names)) == len(pages)
+
+
 def test_no_pages(spark, scratch_dir):
     df = spark.createDataFrame([], "page_id long, url string, html string")
     warc.write_archives(df, f"file://{scratch_dir}/none")
