@@ -46,8 +46,9 @@ def mixed_sources(spark: SparkSession, documents: DataFrame, folder: str) -> Dat
 
 
 def token_ids(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Encode every text; the result has doc_id and the packed ids."""
-    return bpe.encode_documents(
+    """Encode every text and decode it again; the result has doc_id, the packed
+    ids and the text that they give back."""
+    return bpe.encode_and_decode(
         documents, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
@@ -56,7 +57,7 @@ STAGES = [
     ("quality classifier", good_texts),
     ("near-duplicate removal", distinct_texts),
     ("source mixing", mixed_sources),
-    ("byte-pair encoding", token_ids),
+    ("byte-pair encoding and decoding", token_ids),
 ]
 
 

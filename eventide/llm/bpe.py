@@ -143,6 +143,23 @@ def decoder(tokenizer: str):
     return run
 
 
+def round_trip(tokenizer: str):
+    """Task code: (doc_id, text) to (doc_id, ids, text), the text decoded from
+    the ids. One process does both, so it holds the vocabulary once."""
+    encode, decode = encoder(tokenizer), decoder(tokenizer)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return decode(encode(batches))
+    return run
+
+
+def by_common_lines(documents: DataFrame) -> DataFrame:
+    """doc_id and text, with texts that share lines in the same tasks."""
+    lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+    return (documents.select("doc_id", "text").withColumn("likeness", F.array_min(lines))
+            .hint("rebalance", F.col("likeness")).select("doc_id", "text"))
+
+
 def encode_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """Token ids of every whole text: doc_id and ids, the ids in one binary
     value as little-endian unsigned 32-bit integers.
@@ -152,10 +169,14 @@ def encode_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     tokenizer's own special tokens are found in texts, none are added.
     ``tokenizer_file`` is read by the driver.
     """
-    lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
-    near = (documents.select("doc_id", "text").withColumn("likeness", F.array_min(lines))
-            .hint("rebalance", F.col("likeness")).select("doc_id", "text"))
-    return near.mapInArrow(encoder(Path(tokenizer_file).read_text()), "doc_id long, ids binary")
+    return by_common_lines(documents).mapInArrow(
+        encoder(Path(tokenizer_file).read_text()), "doc_id long, ids binary")
+
+
+def encode_and_decode(documents: DataFrame, tokenizer_file: str) -> DataFrame:
+    """As encode_documents, with the texts that decode_documents gives back."""
+    return by_common_lines(documents).mapInArrow(
+        round_trip(Path(tokenizer_file).read_text()), "doc_id long, ids binary, text string")
 
 
 def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:

@@ -25,3 +25,5 @@ def test_each_stage_keeps_clean_documents(spark, scratch_dir):
     encoded = corpus_pipeline.run(spark, scratch_dir)
     assert {r.doc_id for r in encoded.collect()} <= left[2]
     assert encoded.where("length(ids) > 0").count() == encoded.count() > 250
+    texts = {r.doc_id: r.text for r in documents.collect()}
+    assert all(r.text == texts[r.doc_id] for r in encoded.collect())
