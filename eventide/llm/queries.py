@@ -12,7 +12,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import bpe, embeddings, language, minhash, mixing, outliers, quality, sharding, toxicity, warc
+from eventide.llm import (bpe, embeddings, language, minhash, mixing, outliers, pieces, quality, sharding, toxicity,
+                          warc)
 from eventide.session import checkpoint_path
 
 
@@ -45,6 +46,16 @@ def document_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
 
 
+def document_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """As document_tokens, with a sentencepiece model; here the checksum is that
+    of the ids as decimal numbers with commas between them."""
+    model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return pieces.encode_and_decode(table(spark, folder, "documents"), model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learnt from the labelled ones."""
     return language.identify_languages(table(spark, folder, "documents"))
