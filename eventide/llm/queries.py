@@ -12,8 +12,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import (bpe, embeddings, language, minhash, mixing, outliers, pieces, quality, sharding, toxicity,
-                          warc)
+from eventide.llm import (bpe, divergence, embeddings, language, minhash, mixing, outliers, pieces, quality,
+                          sharding, toxicity, warc)
 from eventide.session import checkpoint_path
 
 
@@ -61,6 +61,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language.identify_languages(table(spark, folder, "documents"))
 
 
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and by which terms."""
+    return divergence.audit_sources(table(spark, folder, "documents"))
+
+
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document, learnt from the labels table."""
     return toxicity.score_toxicity(
