@@ -29,6 +29,8 @@ from eventide.llm.text import mixed, text_slices
 
 # The split pattern that byte-level vocabularies of this kind are made with.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Runs of white space too long for the coder's search to turn back in.
+LONG_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 BREAK = re.compile(r"(?<=\S)[ \n\r\t]")
 CHUNK_BITS = 10
 REUSE_BYTES = 32 << 20
@@ -64,9 +66,20 @@ class Vocabulary:
             i: t.encode() for t, i in self.special.items()}
 
     def ids(self, text: str) -> np.ndarray:
+        found, start = [], 0
+        for run in LONG_BLANKS.finditer(text):
+            # The last blank goes with the word after it, the others stay together.
+            alone = run.end() == len(text) or text.startswith(tuple(self.special), run.end())
+            end = run.end() if alone else run.end() - 1
+            found += self.short_ids(text[start:run.start()])
+            found += self.coder._encode_single_piece(text[run.start():end])
+            start = end
+        return np.array(found + self.short_ids(text[start:]), dtype="<u4")
+
+    def short_ids(self, text: str) -> list[int]:
         if any(s in text for s in self.special):
-            return np.array(self.coder.encode(text, allowed_special="all"), dtype="<u4")
-        return np.array(self.coder.encode_ordinary(text), dtype="<u4")
+            return self.coder.encode(text, allowed_special="all")
+        return self.coder.encode_ordinary(text)
 
     def text(self, ids: np.ndarray) -> str:
         return b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode("utf-8", "replace")

@@ -59,3 +59,9 @@ def test_documents_come_back(spark):
     back = bpe.decode_documents(bpe.encode_documents(docs, FILE), FILE).collect()
     assert sorted((str(r.doc_id), r.text) for r in back) == sorted((str(d), t or "") for d, t in rows)
     assert bpe.encode_documents(docs.limit(0), FILE).count() == 0
+
+
+@pytest.mark.parametrize("blanks", [" " * 1_000_000, "\n" * 1_000_001, "\t" * 1_000_000, " \n" * 20_000, " " * 12_001])
+def test_long_runs_of_white_space(coder, plain, blanks):
+    for text in (blanks, f"two{blanks}words", f"a {blanks}<|endoftext|>{blanks}b\n", f"{blanks}\x1c{blanks}"):
+        assert coder.ids(text).tolist() == plain.encode(text, add_special_tokens=False).ids
