@@ -29,10 +29,10 @@ def test_words_taken_meet_the_targets_and_repeat(spark):
     assert len(got) == 3004
     by_target = {}
     for r in got:
-        assert 0 <= r.taken <= 3 * r.size and (r.size == 0 or r.taken == r.size * len(r.shards))
+        assert 0 <= r.taken <= 3 * r.size and bool(r.taken) == bool(r.shards)
         by_target.setdefault((r.target, r.source_size), []).append(r.taken)
     for (target, _), taken in by_target.items():
-        assert abs(sum(taken) - target) <= 8
+        assert sum(taken) == round(target)
     again = mixing.mixed_words(docs.repartition(5)).collect()
     assert sorted(map(str, got)) == sorted(map(str, again))
 
@@ -41,6 +41,9 @@ def test_mixed_documents_keep_their_columns(spark):
     docs = documents(spark)
     mix = mixing.mixed_documents(docs)
     assert mix.schema == docs.schema
+    # Whole documents of up to 8 words: each source misses its target by half of one at most.
+    words = dict(mix.groupBy("source").agg({"text": "count"}).select("source", "count(text)").collect())
+    assert set(words) == {"a", "b", None, "hot", "lone"}
     words = mix.selectExpr("sum(regexp_count(text, 'word|x'))").first()[0]
-    assert words == sum(r.taken for r in mixing.mixed_words(docs).collect())
+    assert abs(words - sum(r.taken for r in mixing.mixed_words(docs).collect())) <= 4 * 5
     assert mixing.mixed_documents(docs.limit(0)).count() == 0
