@@ -14,15 +14,19 @@ from __future__ import annotations
 
 import math
 import uuid
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.session import checkpoint_path, cut_lineage
 
-# Runs of letters: all but the other ASCII characters.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+# Terms are runs of letters. All ASCII characters but A-Z and a-z part them.
+BETWEEN = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BILLION = 1_000_000_000
 # Terms that one vocabulary may hold. The driver and every executor keep it.
@@ -40,16 +44,34 @@ def distance(p: Column, q: Column) -> Column:
 
 
 def term_lists(documents: DataFrame) -> DataFrame:
-    """lang, source and the terms of each document, written once and read back."""
+    """lang, source and the terms of each document, written once and read back.
+    Each term is led by its language and a null character."""
     spark = documents.sparkSession
     path = checkpoint_path(spark, f"terms-{uuid.uuid4()}")
-    text = F.translate(F.coalesce("text", F.lit("")), UPPER, LOWER)
-    documents.select(
-        *(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source")),
-        F.regexp_extract_all(text, F.lit(TERM), F.lit(0)).alias("terms")).write.parquet(path)
+    text = F.coalesce("text", F.lit(""))
+    # Only A-Z change. In a text of ASCII characters the faster function does that, too.
+    lower = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
+    lang, source = (F.coalesce(c, F.lit("")) for c in ("lang", "source"))
+    terms = F.transform(F.array_remove(F.split(lower, BETWEEN), ""), lambda term: F.concat(lang, F.lit("\0"), term))
+    documents.select(lang.alias("lang"), source.alias("source"), terms.alias("terms")).write.parquet(path)
     return spark.read.parquet(path)
 
 
+def vector_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Task code: add up the sparse vectors of each source within a batch."""
+    for batch in batches:
+        sources = batch.column("source").dictionary_encode()
+        indices = batch.column("indices")
+        sizes = pc.list_value_length(indices).to_numpy(zero_copy_only=False)
+        # Source and term in one number.
+        keys = (np.repeat(sources.indices.to_numpy().astype(np.int64), sizes) << 32) + indices.flatten().to_numpy()
+        found, place = np.unique(keys, return_inverse=True)
+        counts = np.bincount(place, batch.column("values").flatten().to_numpy(), len(found))
+        yield pa.RecordBatch.from_arrays(
+            [sources.dictionary.take(pa.array(found >> 32)), pa.array((found & 0xFFFFFFFF).astype(np.int32)),
+             pa.array(counts.astype(np.int64))], ["source", "number", "n"])
+
+
 def source_counts(lists: DataFrame, least_documents: int, most_terms: int = MOST_TERMS) -> DataFrame:
     """How often each source uses the terms that at least ``least_documents``
     documents of the language hold: lang, source, term, n, with n > 0.
@@ -59,26 +81,26 @@ def source_counts(lists: DataFrame, least_documents: int, most_terms: int = MOST
     vocabulary may hold, they are dealt to several by a hash.
     """
     spark = lists.sparkSession
-    distinct = lists.select("lang", F.explode("terms").alias("term")).agg(
-        F.approx_count_distinct(F.struct("lang", "term"))).first()[0]
+    distinct = lists.select(F.explode("terms").alias("term")).agg(F.approx_count_distinct("term")).first()[0]
     slices = max(1, math.ceil(distinct / most_terms))
     counts = []
     for number in range(slices):
         own = F.col("terms") if slices == 1 else F.filter(
             "terms", lambda t: F.pmod(F.xxhash64(t), F.lit(slices)) == number)
-        named = lists.select("lang", "source", F.transform(own, lambda t: F.concat("lang", F.lit("\0"), t)).alias("terms"))
+        part = lists.select("lang", "source", own.alias("terms"))
         # A vocabulary can't be empty. No term is as short as this one.
         filler = spark.range(least_documents).select(F.array(F.lit("\0")).alias("terms"))
         model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=least_documents, vocabSize=2**31 - 1).fit(
-            named.select("terms").unionByName(filler))
-        vector = F.unwrap_udt("vector")
-        sums = (model.transform(named).select("lang", "source", vector.alias("v"))
-                .select("lang", "source", F.explode(F.arrays_zip("v.indices", "v.values")).alias("e"))
-                .groupBy("lang", "source", F.col("e.indices").alias("number"))
-                .agg(F.sum(F.col("e.values").cast("long")).alias("n")))
-        names = spark.createDataFrame(list(enumerate(model.vocabulary)), "number int, name string")
-        counts.append(cut_lineage(sums.join(names, "number").select(
-            "lang", "source", F.substring_index("name", "\0", -1).alias("term"), "n")))
+            part.select("terms").unionByName(filler))
+        # A term's number also tells its language.
+        sums = (model.transform(part).select("source", F.unwrap_udt("vector").alias("v"))
+                .select("source", "v.indices", "v.values")
+                .mapInArrow(vector_sums, "source string, number int, n long")
+                .groupBy("source", "number").agg(F.sum("n").alias("n")))
+        names = spark.createDataFrame(
+            [(i, *name.rsplit("\0", 1)) for i, name in enumerate(model.vocabulary) if name != "\0"],
+            "number int, lang string, term string")
+        counts.append(cut_lineage(sums.join(names, "number").select("lang", "source", "term", "n")))
     for more in counts[1:]:
         counts[0] = counts[0].unionByName(more)
     return counts[0]
