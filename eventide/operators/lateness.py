@@ -29,11 +29,16 @@ ON_TIME, LATE, TOO_LATE = "on_time", "late", "too_late"
 
 def label_rows(df: DataFrame, ts: str, order: Sequence[Column], arrival: Column,
                chunk_us: int, delay_us: int, window_us: int, lateness_us: int,
-               previous: Sequence[str] = (), super_chunk=None) -> DataFrame:
-    """Add ``watermark``, ``window_start``, ``window_end`` and ``label``."""
+               previous: Sequence[str] = (), super_chunk=None, seen_us: int | None = None) -> DataFrame:
+    """Add ``watermark``, ``window_start``, ``window_end`` and ``label``.
+
+    ``seen_us`` is the greatest event time of rows that came before all of
+    ``df``, if ``df`` is a later part of a stream."""
     scanned = ordered_scan(df, [], order, bucket_id(arrival, chunk_us),
                            maxes={"_seen": (F.col(ts), True)}, previous=previous,
                            super_chunk=super_chunk)
+    if seen_us is not None:
+        scanned = scanned.withColumn("_seen", F.greatest("_seen", F.timestamp_micros(F.lit(seen_us))))
     wm = F.unix_micros("_seen") - F.lit(delay_us)
     end = F.unix_micros(plus(floor_to(F.col(ts), window_us), window_us))
     label = (F.when(F.col("_seen").isNull() | (wm < end), F.lit(ON_TIME))

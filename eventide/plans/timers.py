@@ -11,7 +11,7 @@ from eventide.plans.common import clicks
 
 FOLLOWUP_US = micros(10)
 PERIOD_US = micros(10)
-SEGMENT_CHUNK_US = micros(1, "min")
+CHUNK_US = micros(1, "h")
 
 
 def event_time_followups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +42,7 @@ def processing_time_followups(spark: SparkSession, data_dir: str) -> DataFrame:
 def periodic_pv_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, the firings of a 10 s report timer armed by a click when
     none is pending, each with the user's cumulative click count."""
-    return tm.periodic_reports(clicks(spark, data_dir), "user_id", "ts", "event_id",
-                               PERIOD_US, SEGMENT_CHUNK_US)
+    return tm.periodic_reports(clicks(spark, data_dir), "user_id", "ts", PERIOD_US, CHUNK_US)
 
 
 PERIODIC_PV_REPORTS_SQL = """

@@ -1,6 +1,6 @@
 """Periodic reports equal a brute-force walk of the timer chain, with gaps
 of exactly the period, repeated times, several users, and Arrow batches
-small enough to cut segments apart."""
+small enough to cut chunks apart."""
 
 from __future__ import annotations
 
@@ -41,7 +41,7 @@ def test_periodic_reports_match_brute_force(spark, rows):
     old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
     try:
-        out = periodic_reports(df, "user_id", "ts", "event_id", PERIOD_MS * 1000, 7_000_000)
+        out = periodic_reports(df, "user_id", "ts", PERIOD_MS * 1000, 7_000_000)
         got = sorted((r.user_id, r.f, r.pv) for r in
                      out.select("user_id", F.unix_millis("fire_ts").alias("f"), "pv").collect())
     finally:
@@ -50,3 +50,23 @@ def test_periodic_reports_match_brute_force(spark, rows):
     for u, t in rows:
         by_user.setdefault(u, []).append(t)
     assert got == sorted(_brute(by_user))
+
+
+def test_user_without_a_pause_is_split_by_time(spark):
+    """A click a second for a day, where chains from different starts never meet,
+    beside a user with several clicks at the same times."""
+    busy = [1000 * i for i in range(86_400)]
+    twice = [t for t in range(0, 7_200_000, 3500) for _ in range(2)]
+    rows = [("busy", t) for t in busy] + [("twice", t) for t in twice] + [(None, 5)]
+    df = spark.createDataFrame(rows, "user_id string, ms long").select("user_id", F.timestamp_millis("ms").alias("ts"))
+    out = periodic_reports(df, "user_id", "ts", PERIOD_MS * 1000, 3_600_000_000)
+    got = sorted(map(tuple, out.select("user_id", F.unix_millis("fire_ts"), "pv").collect()))
+    expected = []
+    for user, times in (("busy", busy), ("twice", twice)):
+        fire = None
+        for i, t in enumerate(times):
+            if fire is None or t > fire:
+                expected += [(user, fire, i)] if fire is not None else []
+                fire = t + PERIOD_MS
+        expected.append((user, fire, len(times)))
+    assert got == sorted(expected)
