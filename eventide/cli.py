@@ -161,10 +161,20 @@ STREAM = {
         s, i, o, c, available_now=once),
     "count_window_per_user": lambda s, i, o, c, once: jobs.append_to_parquet(
         more.count_windows_stream(jobs.stream_table(s, i, "page_events")), o, c, once),
+    "event_time_followups": lambda s, i, o, c, once: jobs.append_to_parquet(
+        stateful.event_time_followups_stream(jobs.stream_table(s, i, "page_events")), o, c, once),
+    "processing_time_followups": lambda s, i, o, c, once: jobs.append_to_parquet(
+        stateful.processing_time_followups_stream(jobs.stream_table(s, i, "page_events")), o, c, once),
     "url_select_one_user": lambda s, i, o, c, once: jobs.stream_sql_select(
         s, i, o, c, "nova7", available_now=once),
 }
 
+# Stream jobs whose rows go to a store of the caller's.
+UPSERTS = {
+    "latest_url_upsert": more.stream_latest_urls,
+    "wide_column_upsert": more.stream_url_cells,
+}
+
 # Queries written as one folder per value of a column, in one pass.
 ROUTED = {"events_by_user_route": "route", "late_row_labels": "label"}
 
@@ -188,17 +198,21 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--input", required=True)
     run.add_argument("--output", required=True)
     stream = sub.add_parser("stream", help="run a stream job")
-    stream.add_argument("job", choices=sorted(STREAM))
+    stream.add_argument("job", choices=sorted([*STREAM, *UPSERTS]))
     stream.add_argument("--input", required=True)
     stream.add_argument("--output", required=True)
     stream.add_argument("--checkpoint", required=True)
+    stream.add_argument("--store", metavar="MODULE:FUNCTION",
+                        help="upserts: makes a store from --output (see eventide.sinks.upserts); a folder if not given")
+    stream.add_argument("--jdbc", action="append", default=[], metavar="KEY=VALUE",
+                        help="site_visit_json_load: insert into this warehouse table instead of a folder")
     stream.add_argument("--once", action="store_true",
                         help="process the files that have arrived, then stop")
     load = sub.add_parser("load", help="enrich site visits and load them as JSON batches")
     load.add_argument("--input", required=True,
                       help="folder of tables holding site_visits (ignored with --jdbc)")
     load.add_argument("--output", required=True, help="folder receiving labelled batches")
-    load.add_argument("--label", default="site-visits", help="label prefix of the batches")
+    load.add_argument("--label", default="site-visits", help="name of the load; new rows need a new one")
     load.add_argument("--jdbc", action="append", default=[], metavar="KEY=VALUE",
                       help="connection option of the warehouse table (url, dbtable, ...)")
     insert = sub.add_parser("insert", help="insert parsed site-visit messages into the warehouse table")
@@ -220,7 +234,8 @@ def main(argv: list[str] | None = None) -> None:
                                                                    options))
         else:
             visits = read_table(spark, args.input, "site_visits")
-        more.load_enriched_visits(visits, lambda: files.FolderLoader(args.output), args.label)
+        more.load_enriched_visits(visits, lambda: files.FolderLoader(args.output), args.label,
+                                  files.LoadLog(args.output.rstrip("/") + ".log"))
         return
     if args.mode == "insert":
         options = dict(item.split("=", 1) for item in args.jdbc)
@@ -236,11 +251,22 @@ def main(argv: list[str] | None = None) -> None:
             writer = writer.partitionBy(ROUTED[args.query])
         writer.parquet(args.output)
         return
-    query = STREAM[args.job](spark, args.input, args.output, args.checkpoint, args.once)
+    if args.store and args.job not in UPSERTS:
+        parser.error("--store is for " + " and ".join(UPSERTS))
+    if args.jdbc and args.job != "site_visit_json_load":
+        parser.error("--jdbc is for site_visit_json_load")
+    if args.job in UPSERTS:
+        query = UPSERTS[args.job](spark, args.input, args.output, args.checkpoint,
+                                  args.store or more.FOLDER_STORE, args.once)
+    elif args.jdbc:
+        query = more.stream_visit_insert(spark, args.input, os.path.join(args.output, "rejects"), args.checkpoint,
+                                         dict(item.split("=", 1) for item in args.jdbc), args.once)
+    else:
+        query = STREAM[args.job](spark, args.input, args.output, args.checkpoint, args.once)
     if args.once:
         jobs.run_to_end(query)
     else:
-        query.awaitTermination()
+        spark.streams.awaitAnyTermination()  # some jobs run two queries; the failure of either ends the job
 
 
 if __name__ == "__main__":

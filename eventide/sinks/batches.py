@@ -19,18 +19,18 @@ import time
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from eventide.sinks.numbering import number_groups
 
 Loader = Callable[[str, list[str]], None]
 
 
-def _send(loader: Loader, label: str, lines: list[str], retries: int,
-          backoff_s: float) -> None:
+def with_retries(action: Callable[[], object], retries: int, backoff_s: float = 0.001) -> None:
     attempt = 0
     while True:
         try:
-            loader(label, lines)
+            action()
             return
         except Exception:
             attempt += 1
@@ -39,6 +39,11 @@ def _send(loader: Loader, label: str, lines: list[str], retries: int,
             time.sleep(backoff_s * attempt)
 
 
+def _send(loader: Loader, label: str, lines: list[str], retries: int,
+          backoff_s: float) -> None:
+    with_retries(lambda: loader(label, lines), retries, backoff_s)
+
+
 def load_json_batches(df: DataFrame, json_col: str, loader_factory: Callable[[], Loader],
                       label_prefix: str, batch_size: int = 3, retries: int = 3,
                       backoff_s: float = 0.001) -> None:
@@ -60,10 +65,7 @@ def load_json_batches(df: DataFrame, json_col: str, loader_factory: Callable[[],
     named.foreachPartition(per_task)
 
 
-def load_stream_batch(json_col: str, loader_factory: Callable[[], Loader],
-                      batch_size: int = 3, retries: int = 3):
-    """A ``foreachBatch`` function: each micro-batch loads under labels
-    prefixed with its batch id, so a replayed micro-batch reuses them."""
-    def run(batch: DataFrame, batch_id: int) -> None:
-        load_json_batches(batch, json_col, loader_factory, f"b{batch_id}", batch_size, retries)
-    return run
+def fingerprint(df: DataFrame, json_col: str) -> str:
+    """Number and checksum of the rows, whatever their order."""
+    rows, checksum = df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(json_col).cast("decimal(38,0)"))).first()
+    return f"{rows}-{checksum or 0}"

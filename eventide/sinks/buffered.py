@@ -50,8 +50,10 @@ def deliver(layout: DataFrame, writer_factory: Callable[[], FlushWriter],
 
 
 def deliver_stream_batch(size: int, writer_factory: Callable[[], FlushWriter],
-                         columns: Sequence[str]):
-    """A ``foreachBatch`` function delivering each micro-batch in flushes."""
+                         columns: Sequence[str], batch_name: Callable[[int], str] = str):
+    """A ``foreachBatch`` function delivering each micro-batch in flushes.
+    ``batch_name`` makes a batch's number unique among all streams that
+    deliver to the writer."""
     def run(batch: DataFrame, batch_id: int) -> None:
-        deliver(flush_layout(batch, size, batch_id), writer_factory, columns)
+        deliver(flush_layout(batch, size, batch_name(batch_id)), writer_factory, columns)
     return run

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterable, Iterator
 
 from pyarrow import fs
 from pyspark.sql import DataFrame
@@ -65,6 +66,14 @@ def _replace_file(folder: str, name: str, text: str) -> None:
     store.move(held, f"{base}/{name}")
 
 
+def _read_file(folder: str, name: str) -> str | None:
+    store, base = fs.FileSystem.from_uri(folder)
+    if store.get_file_info(f"{base}/{name}").type == fs.FileType.NotFound:
+        return None
+    with store.open_input_stream(f"{base}/{name}") as stream:
+        return stream.read().decode()
+
+
 class FolderFlushWriter:
     """Stores each flush as ``<flush_id>.jsonl``; a repeated flush id
     replaces the earlier file, so replays write nothing twice."""
@@ -79,13 +88,64 @@ class FolderFlushWriter:
 
 class FolderLoader:
     """Stores each labelled batch as ``<label>.jsonl``; a label already
-    stored is ignored, as a warehouse ignores a committed load label."""
+    stored is ignored, as a warehouse ignores a committed load label, unless
+    it comes with other rows."""
 
     def __init__(self, folder: str) -> None:
         self.folder = folder
 
     def __call__(self, label: str, lines: list[str]) -> None:
+        text = "".join(x + "\n" for x in lines)
+        held = _read_file(self.folder, f"{label}.jsonl")
+        if held is None:
+            _replace_file(self.folder, f"{label}.jsonl", text)
+        elif sorted(held.split("\n")) != sorted(text.split("\n")):
+            raise ValueError(f"batch {label} was loaded before, with other rows")
+
+
+class LoadLog:
+    """What was loaded under each name, as one small file for each load."""
+
+    def __init__(self, folder: str) -> None:
+        self.folder = folder
+
+    def enter(self, name: str, fingerprint: str) -> None:
+        """Note a load before it starts. The same load may start again, but its
+        name can't be given to other rows."""
+        held = _read_file(self.folder, name)
+        if held is None:
+            _replace_file(self.folder, name, fingerprint)
+        elif held != fingerprint:
+            raise ValueError(f"{name} names an earlier load of other rows; choose a new label for new rows")
+
+
+class FolderStore:
+    """A store of upserts in a folder (see ``upserts``): each task's rows in a
+    file of their own, and for each micro-batch a list of the files that count."""
+
+    def __init__(self, folder: str) -> None:
+        self.folder = folder
+
+    def stage(self, rows: Iterable[tuple]) -> str:
+        name = f"{uuid.uuid4().hex}.jsonl"
+        store, base = fs.FileSystem.from_uri(self.folder)
+        store.create_dir(f"{base}/staged", recursive=True)
+        with store.open_output_stream(f"{base}/staged/{name}") as stream:
+            for row in rows:
+                stream.write((json.dumps(row) + "\n").encode())
+        return name
+
+    def publish(self, batch: int, receipts: list[str]) -> None:
+        if _read_file(f"{self.folder}/batches", f"{batch:012d}") is None:
+            _replace_file(f"{self.folder}/batches", f"{batch:012d}", "\n".join(receipts))
+
+    def discard(self, receipts: list[str]) -> None:
+        """Files that no list names are never read."""
+
+    def rows(self) -> Iterator[list]:
+        """All published rows, the earliest micro-batch first."""
         store, base = fs.FileSystem.from_uri(self.folder)
-        if store.get_file_info(f"{base}/{label}.jsonl").type != fs.FileType.NotFound:
-            return
-        _replace_file(self.folder, f"{label}.jsonl", "".join(x + "\n" for x in lines))
+        batches = store.get_file_info(fs.FileSelector(f"{base}/batches", allow_not_found=True))
+        for batch in sorted(b.base_name for b in batches):
+            for name in filter(None, _read_file(f"{self.folder}/batches", batch).split("\n")):
+                yield from map(json.loads, _read_file(f"{self.folder}/staged", name).splitlines())

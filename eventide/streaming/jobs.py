@@ -15,8 +15,10 @@ a way that a restart from the checkpoint neither loses nor repeats output:
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,6 +85,16 @@ def start_query(writer, checkpoint: str, available_now: bool, interval: str):
     return writer.start()
 
 
+def batch_names(spark: SparkSession, checkpoint: str) -> Callable[[int], str]:
+    """Names for the micro-batches of the stream with this checkpoint. They hold
+    the id that Spark gives a stream on its first start, so they stay the same
+    after a restart and no other stream has them."""
+    def name(batch_id: int) -> str:
+        held = spark.read.text(os.path.join(checkpoint, "metadata")).first()["value"]
+        return f"{json.loads(held)['id'].replace('-', '')}-{batch_id}"
+    return name
+
+
 def per_batch_folder(output: str, partition_cols: tuple[str, ...] = ()):
     """A ``foreachBatch`` writer: each micro-batch overwrites the folder of
     its own batch id, so replaying a batch replaces, never duplicates."""

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventide.functions.text import event_text
-from eventide.sinks import batches, buffered, files, keyvalue
-from eventide.sources import clicklog, sitevisits
-from eventide.streaming.jobs import (LATEST_ARRIVAL, per_batch_folder, start_query,
+from eventide.sinks import batches, buffered, files, keyvalue, upserts
+from eventide.sources import clicklog, sitevisits, warehouse
+from eventide.streaming.jobs import (LATEST_ARRIVAL, batch_names, per_batch_folder, start_query,
                                      stream_table)
 from eventide.streaming.stateful import epoch_ms
 
@@ -275,6 +275,7 @@ def stream_visit_load(spark: SparkSession, source: str, rejects: str, checkpoint
     """Parse arriving messages; quarantine rejects per micro-batch and load
     accepted rows as JSON in labelled batches of at most 3 with retries."""
     messages = stream_table(spark, source, "visit_messages")
+    name = batch_names(spark, checkpoint)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         parsed = sitevisits.parse_visit_messages(batch).persist()
@@ -283,7 +284,34 @@ def stream_visit_load(spark: SparkSession, source: str, rejects: str, checkpoint
              .parquet(os.path.join(rejects, f"batch_id={batch_id}")))
             rows = sitevisits.accepted_visits(parsed).withColumn(
                 "json", F.to_json(F.struct("siteid", "citycode", "username", "pv")))
-            batches.load_json_batches(rows, "json", loader_factory, f"b{batch_id}")
+            batches.load_json_batches(rows, "json", loader_factory, name(batch_id))
+        finally:
+            parsed.unpersist()
+
+    return start_query(messages.writeStream.foreachBatch(run), checkpoint, available_now, interval)
+
+
+def stream_visit_insert(spark: SparkSession, source: str, rejects: str, checkpoint: str,
+                        options: dict[str, str], available_now: bool = True, interval: str = "1 second",
+                        retries: int = 3):
+    """Parse arriving messages and insert the accepted ones into the warehouse
+    table, three rows to a statement.
+
+    The rows of a micro-batch and its name become visible in one transaction. A
+    stream that is stopped anywhere and started again finds the name, or no trace
+    of the micro-batch, so each row is in the table once.
+    """
+    messages = stream_table(spark, source, "visit_messages")
+    name = batch_names(spark, checkpoint)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        parsed = sitevisits.parse_visit_messages(batch).persist()
+        try:
+            (sitevisits.rejected_messages(parsed).write.mode("overwrite")
+             .parquet(os.path.join(rejects, f"batch_id={batch_id}")))
+            rows = sitevisits.accepted_visits(parsed)
+            batches.with_retries(lambda: warehouse.insert_batch(
+                spark, rows, name(batch_id), {"batchsize": "3", **options}), retries)
         finally:
             parsed.unpersist()
 
@@ -291,9 +319,13 @@ def stream_visit_load(spark: SparkSession, source: str, rejects: str, checkpoint
 
 
 def load_enriched_visits(visits: DataFrame, loader_factory: Callable[[], batches.Loader],
-                         label: str) -> None:
-    """Enrich a site-visit table (or a scan of the warehouse) and load it."""
-    batches.load_json_batches(sitevisits.enrich_visit(visits), "json", loader_factory, label)
+                         label: str, log: files.LoadLog | None = None) -> None:
+    """Enrich a site-visit table (or a scan of the warehouse) and load it.
+    ``log`` keeps a label from being used for a table that has changed."""
+    rows = sitevisits.enrich_visit(visits)
+    if log:
+        log.enter(label, batches.fingerprint(rows, "json"))
+    batches.load_json_batches(rows, "json", loader_factory, label)
 
 
 # -- sink jobs ----------------------------------------------------------------------------------
@@ -317,22 +349,35 @@ def stream_buffered_clicks(spark: SparkSession, source: str, checkpoint: str,
     clicks = stream_table(spark, source, "page_events").select(
         "event_id", "user_id", "url", "ts")
     run = buffered.deliver_stream_batch(size, writer_factory,
-                                        ["event_id", "user_id", "url", "ts"])
+                                        ["event_id", "user_id", "url", "ts"], batch_names(spark, checkpoint))
     return start_query(clicks.writeStream.foreachBatch(run), checkpoint, available_now, interval)
 
 
-def stream_latest_urls(spark: SparkSession, source: str, checkpoint: str,
-                       client_factory: Callable[[], keyvalue.HashClient],
+def stream_upserts(rows: DataFrame, store: str, target: str, checkpoint: str, mode: str,
+                   available_now: bool = True, interval: str = "10 seconds"):
+    """Send the changed rows of each micro-batch to a caller's store (see ``upserts``)."""
+    writer = rows.writeStream.outputMode(mode).foreachBatch(upserts.send_batch(store, target))
+    return start_query(writer, checkpoint, available_now, interval)
+
+
+FOLDER_STORE = "eventide.sinks.files:FolderStore"
+
+
+def stream_latest_urls(spark: SparkSession, source: str, target: str, checkpoint: str, store: str = FOLDER_STORE,
                        available_now: bool = True, interval: str = "10 seconds"):
-    """HSET each user's latest URL of every micro-batch into hash 'Events'."""
+    """Keep each user's latest URL in the hash 'Events'. Spark remembers the
+    latest click of each user, so a click that arrived earlier but is delivered
+    in a later file changes nothing."""
     clicks = stream_table(spark, source, "page_events")
+    latest = keyvalue.latest_values(clicks, "user_id", "url", [F.col("arrival_ts"), F.col("event_id")], "Events")
+    return stream_upserts(latest, store, target, checkpoint, "update", available_now, interval)
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        fields = keyvalue.latest_values(batch, "user_id", "url",
-                                        [F.col("arrival_ts"), F.col("event_id")], "Events")
-        keyvalue.put_hash(fields, client_factory, "user_id", "url")
 
-    return start_query(clicks.writeStream.foreachBatch(run), checkpoint, available_now, interval)
+def stream_url_cells(spark: SparkSession, source: str, target: str, checkpoint: str, store: str = FOLDER_STORE,
+                     available_now: bool = True, interval: str = "10 seconds"):
+    """Put one wide-column cell for each URL that was not seen before."""
+    cells = keyvalue.wide_cells(stream_table(spark, source, "page_events"), "url")
+    return stream_upserts(cells, store, target, checkpoint, "append", available_now, interval)
 
 
 def kafka_click_rewrite(lines: DataFrame, suffix: str = "kafka") -> DataFrame:

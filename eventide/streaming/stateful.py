@@ -1,8 +1,8 @@
 """Keyed state and timers on streams, with ``applyInPandasWithState``.
 
 Each processor keeps a small per-key state in the query's checkpoint (the
-previous action of a user, the pending timers of a user), so a restarted
-query continues where it stopped. Rows of one key inside a micro-batch
+previous action of a user), so a restarted query continues where it stopped;
+timers are described in ``timers``. Rows of one key inside a micro-batch
 arrive unordered and possibly in several pandas chunks; processors collect
 a key's chunks and sort them before use. Across micro-batches a key's rows
 must keep rising in the processing order.
@@ -22,12 +22,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from eventide.operators.lateness import LATE, ON_TIME, TOO_LATE
+from eventide.operators.lateness import counts_with_lateness, label_rows, too_late_rows
+from eventide.plans.common import GLOBAL_CHUNK_US, seconds_to_hours
+from eventide.plans.lateness import DELAY_US, LATENESS_US, WINDOW_US
 from eventide.plans.rules import match_rules
 from eventide.sources import clicklog
+from eventide.streaming import timers
 from eventide.streaming.jobs import (LATEST_ARRIVAL, append_to_parquet, per_batch_folder, run_to_end,
                                      start_query, stream_table)
 
+
 def epoch_ms(col: str):
     """Epoch milliseconds of a TIMESTAMP column, rounded down."""
     return F.floor(F.unix_micros(col) / 1000).cast("long")
@@ -96,38 +100,7 @@ def stream_rule_matches(spark: SparkSession, source_dir: str, rules_table: str,
     return start_query(writer, checkpoint, available_now, interval)
 
 
-# -- event-time follow-up timers --------------------------------------------------
-
-FOLLOWUP_SCHEMA = "kind string, user_id string, event_id long, at_ms long"
-PENDING_STATE = "pending array<long>"
-
-
-def _event_time_followups(delay_ms: int):
-    def run(key: tuple, chunks: Iterator[pd.DataFrame],
-            state: GroupState) -> Iterator[pd.DataFrame]:
-        user = key[0]
-        pending = set(state.get[0]) if state.exists else set()
-        out = []
-        if not state.hasTimedOut:
-            for pdf in chunks:
-                ms = pdf["ts_ms"].tolist()
-                for eid, t in zip(pdf["event_id"].tolist(), ms):
-                    out.append(("arrival", user, eid, t))
-                    pending.add(t + delay_ms)
-        wm = state.getCurrentWatermarkMs()
-        due = sorted(p for p in pending if p <= wm)
-        out.extend(("timer", user, None, p) for p in due)
-        pending.difference_update(due)
-        if pending:
-            state.update((sorted(pending),))
-            state.setTimeoutTimestamp(min(pending))
-        else:
-            state.remove()
-        if out:
-            frame = pd.DataFrame(out, columns=["kind", "user_id", "event_id", "at_ms"])
-            frame["event_id"] = frame["event_id"].astype("Int64")
-            yield frame
-    return run
+# -- follow-up timers -------------------------------------------------------------------
 
 
 def event_time_followups_stream(clicks: DataFrame, delay_s: int = 10,
@@ -138,140 +111,86 @@ def event_time_followups_stream(clicks: DataFrame, delay_s: int = 10,
                   .withWatermark("ts", watermark)
                   .select("user_id", "event_id", "ts", epoch_ms("ts").alias("ts_ms"))
                   .groupBy("user_id")
-                  .applyInPandasWithState(_event_time_followups(delay_s * 1000),
-                                          FOLLOWUP_SCHEMA, PENDING_STATE, "append",
-                                          GroupStateTimeout.EventTimeTimeout)
+                  .transformWithStateInPandas(timers.EventTimeFollowUps(delay_s * 1000), timers.FOLLOWUPS,
+                                              "append", "EventTime")
                   .select("kind", "user_id", "event_id",
                           F.timestamp_millis("at_ms").alias("at")))
 
 
-# -- processing-time follow-ups -----------------------------------------------------
-
-PT_SCHEMA = "user_id string, event_id long, due_ms long, fired_ms long"
-PT_STATE = "ids array<long>, due array<long>"
-
-
-def _processing_time_followups(delay_ms: int):
-    def run(key: tuple, chunks: Iterator[pd.DataFrame],
-            state: GroupState) -> Iterator[pd.DataFrame]:
-        now = state.getCurrentProcessingTimeMs()
-        ids, due = (list(state.get[0]), list(state.get[1])) if state.exists else ([], [])
-        if not state.hasTimedOut:
-            for pdf in chunks:
-                for eid in pdf["event_id"].tolist():
-                    ids.append(eid)
-                    due.append(now + delay_ms)
-        fire = [i for i, d in enumerate(due) if d <= now]
-        out = [(key[0], ids[i], due[i], now) for i in fire]
-        keep = [i for i in range(len(due)) if due[i] > now]
-        ids, due = [ids[i] for i in keep], [due[i] for i in keep]
-        if ids:
-            state.update((ids, due))
-            state.setTimeoutDuration(max(1, min(due) - now))
-        else:
-            state.remove()
-        if out:
-            yield pd.DataFrame(out, columns=["user_id", "event_id", "due_ms", "fired_ms"])
-    return run
-
-
 def processing_time_followups_stream(clicks: DataFrame, delay_s: int = 10) -> DataFrame:
     """Per click, a follow-up row fired ``delay`` later on the wall clock."""
     return (clicks.where(F.col("user_id").isNotNull()).select("user_id", "event_id")
                   .groupBy("user_id")
-                  .applyInPandasWithState(_processing_time_followups(delay_s * 1000),
-                                          PT_SCHEMA, PT_STATE, "append",
-                                          GroupStateTimeout.ProcessingTimeTimeout)
+                  .transformWithStateInPandas(timers.ClockFollowUps(delay_s * 1000), timers.CLOCK_FOLLOWUPS,
+                                              "append", "ProcessingTime")
                   .select("user_id", "event_id", F.timestamp_millis("due_ms").alias("due"),
                           F.timestamp_millis("fired_ms").alias("fired_at")))
 
 
 # -- late-data labels ------------------------------------------------------------------
 
-# Labels need only the global watermark, so rows are grouped by a hash of
-# their id: a busy URL spreads over all groups.
-LABEL_BUCKETS = 256
-LABEL_SCHEMA = ("event_id long, user_id string, url string, ts_us long, "
-                "window_start_ms long, label string")
-
-
-def _label_against_watermark(window_ms: int, lateness_ms: int):
-    def run(key: tuple, chunks: Iterator[pd.DataFrame],
-            state: GroupState) -> Iterator[pd.DataFrame]:
-        wm = state.getCurrentWatermarkMs()
-        for pdf in chunks:
-            ms = pdf["ts_us"] // 1000
-            start = ms - ms % window_ms
-            end = start + window_ms
-            label = pd.Series(ON_TIME, index=pdf.index)
-            if wm > 0:
-                label[(wm >= end) & (wm < end + lateness_ms)] = LATE
-                label[wm >= end + lateness_ms] = TOO_LATE
-            yield pd.DataFrame({
-                "event_id": pdf["event_id"], "user_id": pdf["user_id"], "url": pdf["url"],
-                "ts_us": pdf["ts_us"], "window_start_ms": start, "label": label})
-    return run
-
-
-def labelled_click_stream(clicks: DataFrame, delay: str = "2 seconds",
-                          window_s: int = 10, lateness_s: int = 60) -> DataFrame:
-    """Clicks labelled against the micro-batch's watermark. Labels are at
-    least as lenient as the per-row labels of the batch form, because the
-    watermark only moves between micro-batches."""
-    return (clicks.withWatermark("ts", delay)
-                  .withColumn("_b", F.pmod(F.xxhash64("event_id"), F.lit(LABEL_BUCKETS)))
-                  .withColumn("ts_us", F.unix_micros("ts"))
-                  .groupBy("_b")
-                  .applyInPandasWithState(_label_against_watermark(window_s * 1000,
-                                                                   lateness_s * 1000),
-                                          LABEL_SCHEMA, "unused int", "append",
-                                          GroupStateTimeout.NoTimeout)
-                  .select("event_id", "user_id", "url", F.timestamp_micros("ts_us").alias("ts"),
-                          F.timestamp_millis("window_start_ms").alias("window_start"),
-                          "label"))
-
 
 def stream_url_views_with_lateness(spark: SparkSession, source_dir: str, output: str,
                                    checkpoint: str, available_now: bool = True,
-                                   interval: str = "10 seconds"):
+                                   interval: str = "10 seconds",
+                                   max_files_per_trigger: int | None = None):
     """The late-data job on a stream: every micro-batch adds the view counts
     of its on-time and late rows per URL window to ``output/increments`` and
     routes its too-late rows to ``output/too_late``."""
-    return _route_labelled(labelled_click_stream(stream_table(spark, source_dir, "page_events")),
-                           output, checkpoint, available_now, interval)
+    clicks = stream_table(spark, source_dir, "page_events", max_files_per_trigger)
+    return _count_in_arrival_order(clicks, ["arrival_ts", "event_id"], output, checkpoint, available_now, interval)
 
 
 def stream_log_url_views(spark: SparkSession, source_dir: str, output: str, checkpoint: str,
-                         available_now: bool = True, interval: str = "10 seconds"):
+                         available_now: bool = True, interval: str = "10 seconds",
+                         max_files_per_trigger: int | None = None):
     """The late-data job from raw log lines: as above for the lines that
     parse; the others go to ``output/rejects`` by a query of their own, which
     is read to its end first when only the arrived files are wanted."""
-    parsed = clicklog.parse_click_lines(stream_table(spark, source_dir, "click_lines"))
+    parsed = clicklog.parse_click_lines(stream_table(spark, source_dir, "click_lines", max_files_per_trigger))
     rejects = append_to_parquet(clicklog.rejected_lines(parsed), os.path.join(output, "rejects"),
                                 os.path.join(checkpoint, "rejects"), available_now, interval)
     if available_now:
         run_to_end(rejects)
-    clicks = clicklog.accepted_clicks(parsed).withColumnRenamed("line_id", "event_id")
-    return _route_labelled(labelled_click_stream(clicks), output, os.path.join(checkpoint, "clicks"),
-                           available_now, interval)
-
-
-def _route_labelled(labelled: DataFrame, output: str, checkpoint: str, available_now: bool, interval: str):
-    def route(batch: DataFrame, batch_id: int) -> None:
+    clicks = clicklog.accepted_clicks(parsed, extra=("received",))
+    return _count_in_arrival_order(clicks, ["received", "line_id"], output, os.path.join(checkpoint, "clicks"),
+                                   available_now, interval)
+
+
+def _count_in_arrival_order(clicks: DataFrame, order: list[str], output: str, checkpoint: str,
+                            available_now: bool, interval: str):
+    """Label the rows of each micro-batch as if the watermark advanced after
+    every row, and count or route them by their labels.
+
+    Spark's own watermark stands still within a micro-batch. So each one scans
+    its rows in ``order``, whose first column is the arrival time, and starts
+    from the greatest event time of all rows before it. That time is kept in
+    ``output/progress`` under the number of the micro-batch; a replay finds the
+    one it started from and replaces what it wrote. Labels don't depend on where
+    the stream is cut, as long as files arrive in the order of their rows.
+    """
+    progress = os.path.join(output, "progress")
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = (spark.read.parquet(os.path.join(progress, f"batch_id={batch_id - 1}")).first()["seen_us"]
+                  if batch_id else None)
         batch = batch.persist()
+        labelled = label_rows(batch, "ts", [F.col(c) for c in order], F.col(order[0]), GLOBAL_CHUNK_US, DELAY_US,
+                              WINDOW_US, LATENESS_US, super_chunk=seconds_to_hours, seen_us=before).persist()
         try:
-            counted = (batch.where(F.col("url").isNotNull() & (F.col("label") != TOO_LATE))
-                            .groupBy("url", "window_start")
-                            .agg(F.count(F.lit(1)).alias("cnt")))
-            counted.write.mode("overwrite").parquet(
+            counts_with_lateness(labelled, "url").write.mode("overwrite").parquet(
                 os.path.join(output, "increments", f"batch_id={batch_id}"))
-            batch.where(F.col("label") == TOO_LATE).write.mode("overwrite").parquet(
+            too_late_rows(labelled).select(batch.columns).write.mode("overwrite").parquet(
                 os.path.join(output, "too_late", f"batch_id={batch_id}"))
+            seen = F.greatest(F.max(F.unix_micros("ts")), F.lit(before).cast("long"))
+            batch.agg(seen.alias("seen_us")).write.mode("overwrite").parquet(
+                os.path.join(progress, f"batch_id={batch_id}"))
         finally:
+            labelled.unpersist()
             batch.unpersist()
 
-    writer = labelled.writeStream.foreachBatch(route)
-    return start_query(writer, checkpoint, available_now, interval)
+    return start_query(clicks.writeStream.foreachBatch(run), checkpoint, available_now, interval)
 
 
 def current_window_counts(spark: SparkSession, output: str) -> DataFrame:
@@ -279,4 +198,3 @@ def current_window_counts(spark: SparkSession, output: str) -> DataFrame:
     inc = spark.read.parquet(os.path.join(output, "increments"))
     return (inc.groupBy("url", "window_start").agg(F.sum("cnt").alias("cnt"))
                .withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 10 SECONDS")))
-

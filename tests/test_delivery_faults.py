@@ -8,6 +8,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from eventide import cli
+from eventide.plans import common as clicks
 from eventide.plans import ingest, payments, site_visits
 from eventide.sinks import batches, buffered, files
 from eventide.sources.tables import SCHEMAS, read_table
@@ -91,3 +93,30 @@ def test_log_views_stream_routes_every_line_and_resumes(spark, scratch_dir):
     counted = stateful.current_window_counts(spark, f"{scratch_dir}/out").agg(F.sum("cnt")).first()[0]
     too_late = spark.read.parquet(f"{scratch_dir}/out/too_late").count()
     assert counted + too_late == ingest.click_log_ingest(spark, sf_dir("sf0.001")).count()
+
+
+def test_grown_table_needs_a_new_label(spark, scratch_dir):
+    """Loading a table that has grown since stores nothing under the old label."""
+    visits = read_table(spark, sf_dir("sf0.001"), "site_visits")
+    grown = visits.unionByName(visits.limit(7))
+    for name, table in (("old", visits), ("new", grown)):
+        table.write.parquet(f"{scratch_dir}/{name}/site_visits.parquet")
+    load = ["load", "--output", f"{scratch_dir}/loads", "--label", "march"]
+    cli.main([*load, "--input", f"{scratch_dir}/old"])
+    before = stored(f"{scratch_dir}/loads")
+    with pytest.raises(ValueError, match="new label"):
+        cli.main([*load, "--input", f"{scratch_dir}/new"])
+    assert stored(f"{scratch_dir}/loads") == before and len(before) == visits.count()
+
+
+def test_two_streams_into_one_target_keep_apart(spark, scratch_dir):
+    """Streams number their micro-batches alike, but not their loads and flushes."""
+    for run, data in enumerate(("sf0.001", "odd")):
+        jobs.run_to_end(more.stream_visit_load(
+            spark, sf_dir(data), f"{scratch_dir}/rejects{run}", f"{scratch_dir}/loads-ck{run}",
+            lambda: files.FolderLoader(f"{scratch_dir}/loads")))
+        jobs.run_to_end(more.stream_buffered_clicks(
+            spark, sf_dir(data), f"{scratch_dir}/flushes-ck{run}",
+            lambda: files.FolderFlushWriter(f"{scratch_dir}/flushes")))
+    for folder, query in (("loads", site_visits.site_visit_json_load), ("flushes", clicks.clicks)):
+        assert len(stored(f"{scratch_dir}/{folder}")) == sum(query(spark, sf_dir(d)).count() for d in ("sf0.001", "odd"))
