@@ -31,6 +31,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BILLION = 1_000_000_000
 # Terms that one vocabulary may hold. The driver and every executor keep it.
 MOST_TERMS = 5_000_000
+SAMPLE = 0.25  # of the documents, to foresee how many terms there are
 
 
 def share(count: Column, total: Column, terms: Column) -> Column:
@@ -52,7 +53,8 @@ def term_lists(documents: DataFrame) -> DataFrame:
     # Only A-Z change. In a text of ASCII characters the faster function does that, too.
     lower = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
     lang, source = (F.coalesce(c, F.lit("")) for c in ("lang", "source"))
-    terms = F.transform(F.array_remove(F.split(lower, BETWEEN), ""), lambda term: F.concat(lang, F.lit("\0"), term))
+    # Empty terms at a text's ends are left out of the vocabulary later.
+    terms = F.transform(F.split(lower, BETWEEN), lambda term: F.concat(lang, F.lit("\0"), term))
     documents.select(lang.alias("lang"), source.alias("source"), terms.alias("terms")).write.parquet(path)
     return spark.read.parquet(path)
 
@@ -81,14 +83,17 @@ def source_counts(lists: DataFrame, least_documents: int, most_terms: int = MOST
     vocabulary may hold, they are dealt to several by a hash.
     """
     spark = lists.sparkSession
-    distinct = lists.select(F.explode("terms").alias("term")).agg(F.approx_count_distinct("term")).first()[0]
+    # A term that enough documents hold is also in a part of them, all but surely.
+    missed = (1 - SAMPLE) ** least_documents
+    distinct = (lists.sample(SAMPLE, seed=1).select(F.explode("terms").alias("term"))
+                .agg(F.approx_count_distinct("term")).first()[0]) / (1 - missed)
     slices = max(1, math.ceil(distinct / most_terms))
     counts = []
     for number in range(slices):
         own = F.col("terms") if slices == 1 else F.filter(
             "terms", lambda t: F.pmod(F.xxhash64(t), F.lit(slices)) == number)
         part = lists.select("lang", "source", own.alias("terms"))
-        # A vocabulary can't be empty. No term is as short as this one.
+        # A vocabulary can't be empty.
         filler = spark.range(least_documents).select(F.array(F.lit("\0")).alias("terms"))
         model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=least_documents, vocabSize=2**31 - 1).fit(
             part.select("terms").unionByName(filler))
@@ -98,7 +103,7 @@ def source_counts(lists: DataFrame, least_documents: int, most_terms: int = MOST
                 .mapInArrow(vector_sums, "source string, number int, n long")
                 .groupBy("source", "number").agg(F.sum("n").alias("n")))
         names = spark.createDataFrame(
-            [(i, *name.rsplit("\0", 1)) for i, name in enumerate(model.vocabulary) if name != "\0"],
+            [(i, *name.rsplit("\0", 1)) for i, name in enumerate(model.vocabulary) if not name.endswith("\0")],
             "number int, lang string, term string")
         counts.append(cut_lineage(sums.join(names, "number").select("lang", "source", "term", "n")))
     for more in counts[1:]:
