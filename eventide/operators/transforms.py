@@ -100,3 +100,9 @@ def rebalance_exact(df: DataFrame, n: int) -> DataFrame:
     out = indexed.withColumn("_target", target)
     return out.repartitionById(n, F.col("_target")).drop(
         "_rid", "_part", "_local", "_offset", "_target")
+
+
+def evaluated_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that filters and later columns read. Spark would
+    otherwise work it out anew for each of them; a generator keeps it apart."""
+    return (df.withColumn(f"_{name}", value).withColumn(name, F.explode(F.array(f"_{name}"))).drop(f"_{name}"))

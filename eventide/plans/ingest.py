@@ -9,6 +9,7 @@ from eventide.functions.text import event_text
 from eventide.functions.time import bucket_id, micros
 from eventide.operators.ordered import ordered_scan
 from eventide.plans.common import GLOBAL_CHUNK_US, clicks, seconds_to_hours
+from eventide.session import cut_lineage
 from eventide.sources import clicklog
 from eventide.sources.tables import read_table
 
@@ -101,7 +102,7 @@ def union_watermark_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     logged = clicklog.accepted_clicks(parsed, extra=("received",)).select(
         F.lit("click_lines").alias("source"), F.col("line_id").alias("id"),
         "ts", F.col("received").alias("arrived"))
-    merged = typed.unionByName(logged)
+    merged = cut_lineage(typed.unionByName(logged))  # parse once for all scans
     is_pe = F.col("source") == "page_events"
     scanned = ordered_scan(
         merged, [], [F.col("arrived"), F.col("source"), F.col("id")],

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from eventide.functions.time import bucket_id, micros, utc_date
 from eventide.operators.ordered import ordered_scan
 from eventide.plans.common import clicks
+from eventide.session import cut_lineage
 from eventide.sources.tables import read_table
 
 LONGEST_PAUSE_US = micros(2, "h")
@@ -53,8 +54,9 @@ def purchase_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     began, and the last page before it."""
     seen = (clicks(spark, data_dir).where(F.col("user_id").isNotNull())
             .dropDuplicates(["event_id"]).select("user_id", "ts", "event_id", "url"))
-    numbered = ordered_scan(seen, ["user_id"], [F.col("ts"), F.col("event_id")],
-                            bucket_id(F.col("ts"), CHUNK_US), position="number", previous=["ts"])
+    numbered = cut_lineage(ordered_scan(  # the second scan reads it twice
+        seen, ["user_id"], [F.col("ts"), F.col("event_id")], bucket_id(F.col("ts"), CHUNK_US),
+        position="number", previous=["ts"]))
     click = F.struct("ts", "event_id", "number", "url")
     begins = F.coalesce(F.unix_micros("ts") - F.unix_micros("prev_ts") > LONGEST_PAUSE_US, F.lit(True))
     orders = read_table(spark, data_dir, "purchases").dropDuplicates(["order_id"])

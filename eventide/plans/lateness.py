@@ -16,6 +16,7 @@ from eventide.operators.ordered import ordered_scan
 from eventide.plans.common import (GLOBAL_CHUNK_US, arrival_order, clicks,
                                    seconds_to_hours)
 from eventide.plans.ingest import CLICK_LINE_PARSE_CTE, parsed_click_lines
+from eventide.session import cut_lineage
 from eventide.sources import clicklog
 
 DELAY_US = micros(2)
@@ -121,7 +122,7 @@ FROM page_events
 
 def labelled_log_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = parsed_click_lines(spark, data_dir)
-    accepted = clicklog.accepted_clicks(parsed, extra=("received",))
+    accepted = cut_lineage(clicklog.accepted_clicks(parsed, extra=("received",)))  # parse once for all scans
     order = [F.col("received"), F.col("line_id")]
     return lt.label_rows(accepted, "ts", order, F.col("received"), GLOBAL_CHUNK_US,
                          DELAY_US, WINDOW_US, LATENESS_US, super_chunk=seconds_to_hours)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.text import line_words, text_lines
 from eventide.operators.ordered import ordered_scan
+from eventide.session import cut_lineage
 from eventide.sources.tables import read_table
 
 # Documents per chunk of the running count, and chunks per super-chunk.
@@ -58,7 +59,7 @@ def word_count_running(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word occurrence with the running count of that word, in order
     of (doc_id, position)."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    words = document_words(docs)
+    words = cut_lineage(document_words(docs))  # the scan reads them twice
     scanned = ordered_scan(words, ["word"], [F.col("doc_id"), F.col("pos")],
                            F.floor(F.col("doc_id") / DOCS_PER_CHUNK), position="cnt",
                            super_chunk=lambda c: F.floor(c / CHUNKS_PER_SUPER))

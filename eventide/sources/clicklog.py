@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.operators.transforms import evaluated_once
+
 # Largest |epoch ms| whose microseconds still fit in a signed 64-bit integer.
 MAX_ABS_MS = 9_223_372_036_854_775
 _CTL_TRIM = r"^[\x00-\x20]+|[\x00-\x20]+\z"
@@ -43,7 +45,7 @@ def parse_click_line(value: Column) -> Column:
 
 def parse_click_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Add the parse result as column ``_p`` (ok, user_id, url, ts)."""
-    return lines.withColumn("_p", parse_click_line(F.col(value_col)))
+    return evaluated_once(lines, "_p", parse_click_line(F.col(value_col)))
 
 
 def accepted_clicks(parsed: DataFrame, id_col: str = "line_id",

@@ -2,7 +2,7 @@
 
 A payload must be a JSON object (surrounding white space is ignored).
 Fields are looked up by name in any order; extra fields are ignored; a
-missing field or JSON null gives null. ``siteid``, ``citycode`` and ``pv``
+missing field or JSON null gives null, and of a repeated field the last counts. ``siteid``, ``citycode`` and ``pv``
 may be JSON integers or JSON strings of an optional '-' and ASCII digits;
 they must fit INT (siteid, citycode) or BIGINT (pv). ``username`` must be a
 JSON string. Anything else rejects the message.
@@ -16,9 +16,15 @@ object: text that follows the value breaks one of the two.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.operators.transforms import evaluated_once
+
+REPEATED_FIELDS = "spark.sql.variant.allowDuplicateKeys"
 _DIGITS = r"^-?[0-9]+\z"
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
@@ -37,6 +43,22 @@ def _number(name: str, sql_type: str) -> tuple[Column, Column]:
 
 def parse_visit_messages(messages: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Add ``_p`` = struct(ok, siteid, citycode, username, pv)."""
+    with _repeated_fields_allowed(messages.sparkSession):
+        return _parsed(messages, payload_col)
+
+
+@contextmanager
+def _repeated_fields_allowed(spark: SparkSession) -> Iterator[None]:
+    """Let columns made meanwhile parse objects that repeat a field."""
+    before = spark.conf.get(REPEATED_FIELDS)
+    spark.conf.set(REPEATED_FIELDS, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(REPEATED_FIELDS, before)
+
+
+def _parsed(messages: DataFrame, payload_col: str) -> DataFrame:
     with_v = messages.withColumn("_v", F.expr(
         f"variant_get(try_parse_json(concat('[', `{payload_col}`, ']')), '$[0]')"))
     alone = F.expr(f"""try_parse_json(concat('{{"_":', `{payload_col}`, '}}')) IS NOT NULL""")
@@ -50,7 +72,7 @@ def parse_visit_messages(messages: DataFrame, payload_col: str = "payload") -> D
                       F.expr("try_variant_get(_v, '$.username', 'string')"))
     ok_name = name_kind.isNull() | name_kind.isin("VOID", "STRING")
     ok = is_object & ok_site & ok_city & ok_pv & ok_name
-    return with_v.withColumn("_p", F.struct(
+    return evaluated_once(with_v, "_p", F.struct(
         F.coalesce(ok, F.lit(False)).alias("ok"), siteid.alias("siteid"),
         citycode.alias("citycode"), username.alias("username"), pv.alias("pv"))
     ).drop("_v")
