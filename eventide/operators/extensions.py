@@ -6,7 +6,8 @@ vectorised through Arrow:
 
 - a scalar function over whole columns (``pandas_udf``);
 - a table function giving zero or more rows per row (``explode``, shown in
-  ``operators.transforms.fields_to_rows``);
+  ``operators.transforms.fields_to_rows``), or one in Python that reads a
+  partitioned table in order and may give rows at any point (``udtf``);
 - per-task set-up and tear-down (``mapInPandas``, shown in
   ``operators.transforms.url_lengths_in_tasks``);
 - an aggregate over a group (grouped-aggregate ``pandas_udf``);
@@ -24,9 +25,11 @@ built-in forms in ``eventide.plans`` are the ones to run at scale.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,6 +68,36 @@ def mean_time_per_user_window(clicks: DataFrame, size_us: int) -> DataFrame:
                       F.timestamp_millis("_mean").alias("mean_ts"))
 
 
+@F.udtf(returnType="user_id string, start_us long, end_us long, cnt long")
+class GapSessions:
+    """Table-function example: reads a user's clicks in order of time and gives a
+    session whenever the next click is too far away, and at the user's end."""
+
+    def __init__(self) -> None:
+        self.session = None
+
+    def eval(self, click: Row, gap_us: int) -> Iterator[tuple]:
+        if self.session and click["us"] <= self.session[2]:
+            user, start, _, count = self.session
+            self.session = user, start, click["us"] + gap_us, count + 1
+            return
+        if self.session:
+            yield self.session
+        self.session = click["user_id"], click["us"], click["us"] + gap_us, 1
+
+    def terminate(self) -> Iterator[tuple]:
+        if self.session:
+            yield self.session
+
+
+def sessions_per_user(clicks: DataFrame, gap_us: int) -> DataFrame:
+    """Clicks per user session with the table function."""
+    rows = clicks.where(F.col("user_id").isNotNull()).select("user_id", F.unix_micros("ts").alias("us"))
+    found = GapSessions(rows.asTable().partitionBy("user_id").orderBy("us"), F.lit(gap_us))
+    return found.select("user_id", F.timestamp_micros("start_us").alias("session_start"),
+                        F.timestamp_micros("end_us").alias("session_end"), "cnt")
+
+
 def distinct_users_per_window(clicks: DataFrame, size_us: int) -> DataFrame:
     """Whole-window example: distinct users of each window, computed by a
     function that sees all of the window's (already de-duplicated) users."""

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HashClient = Callable[[str, list[tuple[str, str]]], None]
-CellClient = Callable[[list[tuple[str, str, str, str]]], None]
 
 
 def latest_values(df: DataFrame, key: str, value: str, order: Sequence[Column],
@@ -55,20 +54,3 @@ def wide_cells(df: DataFrame, value: str, row_key: str = "rowkey",
               .distinct()
               .select(F.lit(row_key).alias("row_key"), F.lit(family).alias("family"),
                       "qualifier", F.lit(cell_value).alias("value")))
-
-
-def put_cells(cells: DataFrame, client_factory: Callable[[], CellClient],
-              chunk: int = 500) -> None:
-    """Put the cells of each task in chunks of ``chunk``."""
-    def per_task(rows: Iterable) -> None:
-        client = client_factory()
-        batch = []
-        for row in rows:
-            batch.append((row["row_key"], row["family"], row["qualifier"], row["value"]))
-            if len(batch) >= chunk:
-                client(batch)
-                batch = []
-        if batch:
-            client(batch)
-
-    cells.foreachPartition(per_task)

@@ -46,3 +46,10 @@ def test_cogroup_matches_builtin(spark, small):
     got = ext.cogroup_lists(clicks(spark, small), read_table(spark, small, "purchases"),
                             micros(5))
     assert spark_rows(got) == spark_rows(joins.window_cogroup_clicks_purchases(spark, small))
+
+
+@pytest.mark.parametrize("data", ["small", "odd"])
+def test_table_function_matches_builtin(spark, small, data):
+    d = small if data == "small" else sf_dir(data)
+    got = ext.sessions_per_user(clicks(spark, d), micros(2))
+    assert spark_rows(got) == spark_rows(windows.session_windows_per_user(spark, d))
