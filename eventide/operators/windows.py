@@ -20,6 +20,11 @@ from eventide.functions.time import bucket_id, floor_to, plus
 from eventide.operators.ordered import ordered_scan
 
 
+# Slides per block when visitors are counted. Their bits and those of the
+# longest window that starts in the block fit a long.
+SLICES = 32
+
+
 def seconds(us: int) -> str:
     """A Spark duration string for a number of microseconds."""
     return f"{us} microseconds"
@@ -68,6 +73,32 @@ def sliding_counts(df: DataFrame, ts: str, size_us: int, slide_us: int,
                     .select("window_start", "window_end", *keys, out))
 
 
+def sliding_visitors(df: DataFrame, ts: str, size_us: int, slide_us: int, user: str) -> DataFrame:
+    """Distinct users per sliding window: window_start and uv.
+
+    Time is cut into blocks of ``SLICES`` slides. A user has one row per block,
+    whose bits say in which slides they were active, those of the next block
+    included that windows starting in this one reach. So a user is never copied
+    into every window.
+    """
+    n = size_us // slide_us
+    if size_us % slide_us or n > SLICES:
+        raise ValueError(f"size needs to be a multiple of slide, at most {SLICES} times as long")
+    width = SLICES * slide_us
+    block = floor_to(F.col(ts), width)
+    slot = F.call_function("div", F.pmod(F.unix_micros(ts), F.lit(width)), F.lit(slide_us)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot)
+    own = F.struct(block.alias("block"), bit.alias("bits"))
+    before = F.struct(plus(block, -width).alias("block"), F.shiftleft(bit, SLICES).alias("bits"))
+    seen = F.explode(F.when(slot < n - 1, F.array(own, before)).otherwise(F.array(own)))
+    active = df.select(user, seen.alias("s")).groupBy(user, "s.block").agg(F.bit_or("s.bits").alias("bits"))
+    reach = (1 << n) - 1
+    counts = active.groupBy("block").agg(*[
+        F.count_if(F.col("bits").bitwiseAND(F.lit(reach << k)) != 0).alias(f"_{k}") for k in range(SLICES)])
+    return counts.select("block", F.posexplode(F.array(*[f"_{k}" for k in range(SLICES)])).alias("k", "uv")).where(
+        "uv > 0").select(F.timestamp_micros(F.unix_micros("block") + F.col("k") * F.lit(slide_us)).alias("window_start"), "uv")
+
+
 def gapped_windows(df: DataFrame, ts: str, size_us: int, slide_us: int) -> DataFrame:
     """Windows [start, start + size) starting every ``slide`` > ``size``.
 

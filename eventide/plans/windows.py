@@ -90,17 +90,14 @@ FROM page_events WHERE user_id IS NOT NULL GROUP BY ALL
 def pv_per_visitor_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views per distinct visitor, 10 s windows sliding by 2 s.
 
-    Rows are counted per (user, 2 s pane), each pane total is copied into
-    the five windows covering it, and the windows are then summed per user
-    and per window.
+    Views need no user, so they are counted apart from the visitors.
     """
     size, slide = micros(10), micros(2)
     df = clicks(spark, data_dir).where(F.col("user_id").isNotNull())
-    per_user = win.sliding_counts(df, "ts", size, slide, ["user_id"], out="_n")
-    return (per_user.groupBy("window_start", "window_end")
-                    .agg(F.sum("_n").alias("pv"), F.count(F.lit(1)).alias("uv"))
-                    .withColumn("pv_per_uv", F.col("pv").cast("double") / F.col("uv"))
-                    .select("window_start", "window_end", "pv", "uv", "pv_per_uv"))
+    views = win.sliding_counts(df, "ts", size, slide, [], out="pv")
+    return (views.join(win.sliding_visitors(df, "ts", size, slide, "user_id"), "window_start")
+                 .withColumn("pv_per_uv", F.col("pv").cast("double") / F.col("uv"))
+                 .select("window_start", "window_end", "pv", "uv", "pv_per_uv"))
 
 
 PV_PER_VISITOR_SLIDING_SQL = """
