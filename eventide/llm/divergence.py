@@ -1,9 +1,10 @@
 """How far the sources of a corpus differ in the words they use.
 
 Each language has a vocabulary of its own: the terms in enough of its documents.
-``CountVectorizer`` finds it and turns documents into sparse vectors, which are
-summed up for each source. A term's share of a source is smoothed and held as a
-whole number of billionths, so all results are exact.
+``CountVectorizer`` finds it and turns lists of terms into sparse vectors, which are
+summed up for each source. It gets many documents at a time, packed into lists that
+name a term once and give the same sums. A term's share of a source is smoothed and
+held as a whole number of billionths, so all results are exact.
 
 Two sources are compared on all terms of their language, but only terms that
 occur are looked at: those of both sources one by one, those of one source by the
@@ -23,15 +24,18 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.llm.text import text_slices
 from eventide.session import checkpoint_path, cut_lineage
 
 # Terms are runs of letters. All ASCII characters but A-Z and a-z part them.
-BETWEEN = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+# For each byte of UTF-8 text: A-Z lower-cased, a blank for what parts terms.
+LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in bytes(range(256)).lower())
+PACKED_BYTES = 16 << 20  # of text, packed at a time
+LOWER_HALF = 0xFFFFFFFF
 BILLION = 1_000_000_000
 # Terms that one vocabulary may hold. The driver and every executor keep it.
 MOST_TERMS = 5_000_000
-SAMPLE = 0.25  # of the documents, to foresee how many terms there are
+SAMPLE = 8  # One term in so many is looked at to foresee how many a vocabulary holds.
 
 
 def share(count: Column, total: Column, terms: Column) -> Column:
@@ -44,34 +48,81 @@ def distance(p: Column, q: Column) -> Column:
     return F.call_function("div", (p - q) * (p - q), p + q)
 
 
-def term_lists(documents: DataFrame) -> DataFrame:
-    """lang, source and the terms of each document, written once and read back.
-    Each term is led by its language and a null character."""
+def split_terms(texts: pa.Array) -> pa.Array:
+    """The terms of each text in order; some may be empty."""
+    texts = texts.cast(pa.large_string())
+    _, ends, data = texts.buffers()
+    ends = np.frombuffer(ends, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    letters = (data.slice(ends[0], ends[-1] - ends[0]).to_pybytes() if data else b"").translate(LETTERS)
+    return pc.ascii_split_whitespace(pa.LargeStringArray.from_buffers(
+        len(texts), pa.py_buffer(ends - ends[0]), pa.py_buffer(letters)))
+
+
+def packed_terms(least_documents: int):
+    """Task code: pack the terms of many documents into lists without repeats.
+
+    ``used`` lists terms that a source uses ``times`` times each in these documents.
+    ``held`` lists terms of a language: a term is in as many of these lists as
+    documents hold it, or in ``least_documents`` if those are fewer, so that the
+    lists tell which terms enough documents hold. Each term is led by its language
+    and a null character.
+    """
+    columns = ["lang", "source", "times", "used", "held"]
+
+    def lists(run: np.ndarray, langs: pa.Array, terms: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """One list for each run of equal numbers, and where it starts."""
+        starts = np.flatnonzero(np.diff(run, prepend=-1))
+        named = pc.binary_join_element_wise(langs, terms, "\0")
+        return pa.array(starts), pa.ListArray.from_arrays(pa.array(np.append(starts, len(run)), pa.int32()), named)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, most=PACKED_BYTES):
+            split = split_terms(batch.column("text"))
+            coded = split.flatten().dictionary_encode()
+            words = coded.dictionary.cast(pa.string())
+            owner = np.repeat(np.arange(len(split)), pc.list_value_length(split).to_numpy())
+            codes = coded.indices.to_numpy().astype(np.int64)
+            lang, source = (batch.column(c).dictionary_encode() for c in ("lang", "source"))
+            langs = lang.indices.to_numpy().astype(np.int64)
+            groups = langs * len(source.dictionary) + source.indices.to_numpy()
+
+            # Two numbers in one: above the group or document, below the term.
+            found, times = np.unique(groups[owner] << 32 | codes, return_counts=True)
+            order = np.lexsort((times, found >> 32))
+            group, term, times = found[order] >> 32, found[order] & LOWER_HALF, times[order]
+            in_lang, in_source = (pa.array(n) for n in np.divmod(group, len(source.dictionary)))
+            starts, used = lists(group << 32 | times, lang.dictionary.take(in_lang), words.take(pa.array(term)))
+            yield pa.RecordBatch.from_arrays(
+                [lang.dictionary.take(in_lang.take(starts)), source.dictionary.take(in_source.take(starts)),
+                 pa.array(times).take(starts), used, pa.nulls(len(used), used.type)], columns)
+
+            once = np.sort(owner << 32 | codes)
+            once = once[np.diff(once, prepend=-1) > 0]
+            found, documents = np.unique(langs[once >> 32] << 32 | once & LOWER_HALF, return_counts=True)
+            for number in range(min(least_documents, documents.max(initial=0))):
+                part = found[documents > number]
+                _, held = lists(part >> 32, lang.dictionary.take(pa.array(part >> 32)),
+                                     words.take(pa.array(part & LOWER_HALF)))
+                nulls = [pa.nulls(len(held), t) for t in (pa.string(), pa.string(), pa.int64(), held.type)]
+                yield pa.RecordBatch.from_arrays([*nulls, held], columns)
+    return pack
+
+
+def term_lists(documents: DataFrame, least_documents: int = 10) -> DataFrame:
+    """The packed terms of all documents, written once and read back."""
     spark = documents.sparkSession
     path = checkpoint_path(spark, f"terms-{uuid.uuid4()}")
-    text = F.coalesce("text", F.lit(""))
-    # Only A-Z change. In a text of ASCII characters the faster function does that, too.
-    lower = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
-    lang, source = (F.coalesce(c, F.lit("")) for c in ("lang", "source"))
-    # Empty terms at a text's ends are left out of the vocabulary later.
-    terms = F.transform(F.split(lower, BETWEEN), lambda term: F.concat(lang, F.lit("\0"), term))
-    documents.select(lang.alias("lang"), source.alias("source"), terms.alias("terms")).write.parquet(path)
+    (documents.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")))
+     .mapInArrow(packed_terms(least_documents),
+                 "lang string, source string, times long, used array<string>, held array<string>").write.parquet(path))
     return spark.read.parquet(path)
 
 
-def vector_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Task code: add up the sparse vectors of each source within a batch."""
-    for batch in batches:
-        sources = batch.column("source").dictionary_encode()
-        indices = batch.column("indices")
-        sizes = pc.list_value_length(indices).to_numpy(zero_copy_only=False)
-        # Source and term in one number.
-        keys = (np.repeat(sources.indices.to_numpy().astype(np.int64), sizes) << 32) + indices.flatten().to_numpy()
-        found, place = np.unique(keys, return_inverse=True)
-        counts = np.bincount(place, batch.column("values").flatten().to_numpy(), len(found))
-        yield pa.RecordBatch.from_arrays(
-            [sources.dictionary.take(pa.array(found >> 32)), pa.array((found & 0xFFFFFFFF).astype(np.int32)),
-             pa.array(counts.astype(np.int64))], ["source", "number", "n"])
+def vocabulary_size(held: DataFrame, least_documents: int) -> int:
+    """About how many terms enough documents hold, from a part of the terms."""
+    some = F.filter("held", lambda t: F.pmod(F.xxhash64(t), F.lit(SAMPLE)) == 0)
+    return SAMPLE * (held.select(F.explode(some).alias("term")).groupBy("term").count()
+                     .where(F.col("count") >= least_documents).count())
 
 
 def source_counts(lists: DataFrame, least_documents: int, most_terms: int = MOST_TERMS) -> DataFrame:
@@ -83,25 +134,22 @@ def source_counts(lists: DataFrame, least_documents: int, most_terms: int = MOST
     vocabulary may hold, they are dealt to several by a hash.
     """
     spark = lists.sparkSession
-    # A term that enough documents hold is also in a part of them, all but surely.
-    missed = (1 - SAMPLE) ** least_documents
-    distinct = (lists.sample(SAMPLE, seed=1).select(F.explode("terms").alias("term"))
-                .agg(F.approx_count_distinct("term")).first()[0]) / (1 - missed)
-    slices = max(1, math.ceil(distinct / most_terms))
+    held = lists.select("held").where("held IS NOT NULL")
+    used = lists.select("source", "times", "used").where("used IS NOT NULL")
+    slices = max(1, math.ceil(vocabulary_size(held, least_documents) / most_terms))
     counts = []
     for number in range(slices):
-        own = F.col("terms") if slices == 1 else F.filter(
-            "terms", lambda t: F.pmod(F.xxhash64(t), F.lit(slices)) == number)
-        part = lists.select("lang", "source", own.alias("terms"))
+        def own(name: str) -> Column:
+            return (F.col(name) if slices == 1 else F.filter(
+                name, lambda t: F.pmod(F.xxhash64(t), F.lit(slices)) == number)).alias("terms")
         # A vocabulary can't be empty.
         filler = spark.range(least_documents).select(F.array(F.lit("\0")).alias("terms"))
         model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=least_documents, vocabSize=2**31 - 1).fit(
-            part.select("terms").unionByName(filler))
-        # A term's number also tells its language.
-        sums = (model.transform(part).select("source", F.unwrap_udt("vector").alias("v"))
-                .select("source", "v.indices", "v.values")
-                .mapInArrow(vector_sums, "source string, number int, n long")
-                .groupBy("source", "number").agg(F.sum("n").alias("n")))
+            held.select(own("held")).unionByName(filler))
+        # A term's number also tells its language. A list names a term once.
+        sums = (model.transform(used.select("source", "times", own("used")))
+                .select("source", "times", F.explode(F.unwrap_udt("vector")["indices"]).alias("number"))
+                .groupBy("source", "number").agg(F.sum("times").alias("n")))
         names = spark.createDataFrame(
             [(i, *name.rsplit("\0", 1)) for i, name in enumerate(model.vocabulary) if not name.endswith("\0")],
             "number int, lang string, term string")
@@ -151,13 +199,13 @@ def audit_sources(documents: DataFrame, least_documents: int = 10, top_terms: in
     like any other; in a language without terms all distances are 0. An empty
     table gives an empty result.
     """
-    lists = term_lists(documents)
+    lists = term_lists(documents, least_documents)
     counts = source_counts(lists, least_documents)
     languages = counts.groupBy("lang", "term").agg(F.sum("n").alias("n")).groupBy("lang").agg(
         F.count("*").alias("terms"), F.sum("n").alias("lang_total"))
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     groups = cut_lineage(
-        lists.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(languages, "lang", "left")
+        lists.where("used IS NOT NULL").select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(languages, "lang", "left")
         .withColumn("total", F.coalesce("total", F.lit(0)))
         .withColumn("absent", share(F.lit(0), F.col("total"), F.col("terms"))))
     counts = cut_lineage(counts.join(groups, ["lang", "source"]).withColumn(
