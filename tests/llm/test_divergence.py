@@ -6,6 +6,9 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 from eventide.llm import divergence
 
 WORDS = ["alpha", "Beta", "γάμμα", "x", "É", "zed", "the", "of", "one", "word"]
@@ -66,6 +69,22 @@ def test_audit_matches_plain_python(spark):
     assert set(map(tuple, found)) == expected(rows, 10)
 
 
+def test_many_documents_name_a_term_once():
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 40, "source": ["a"] * 30 + ["b"] * 10, "text": ["One two two"] * 40})
+    used, held = (part.to_pylist() for part in divergence.packed_terms([batch]))
+    one, two = "en\0one", "en\0two"
+    assert [(r["source"], r["times"], r["used"]) for r in used] == [
+        ("a", 30, [one]), ("a", 60, [two]), ("b", 10, [one]), ("b", 20, [two])]
+    assert [(r["times"], sorted(r["held"])) for r in held] == [(40, [one, two])]
+
+
+def test_shares_of_great_counts_are_exact(spark):
+    counts = [0, 10**9 - 1, 10**9, 10**10 + 7, 10**15 + 3]
+    table = spark.createDataFrame([(n,) for n in counts], "n long")
+    found = table.select("n", divergence.share(F.col("n"), F.lit(10**16), F.lit(7)).alias("share")).collect()
+    assert {r.n: r.share for r in found} == {n: 1 + 10**9 * (n + 2) // (10**16 + 14) for n in counts}
+
+
 def test_several_vocabularies_give_the_same_counts(spark):
     table = spark.createDataFrame(corpus(200), "text string, lang string, source string")
     lists = divergence.term_lists(table)
