@@ -9,6 +9,8 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,21 +87,46 @@ def rebalance_exact(df: DataFrame, n: int) -> DataFrame:
 
     Each row gets a global index: its position inside its input partition
     plus the row count of all earlier input partitions (a table with one row
-    per input partition). Row ``i`` then goes to partition ``i mod n``.
+    per input partition). Row ``i`` of ``total`` then goes to partition
+    ``i * n div total``. Neighbours thus stay together and are shuffled in
+    compressed blocks, since one task reads a whole n-th of the table.
     """
     tagged = df.withColumn("_rid", F.monotonically_increasing_id())
     tagged = tagged.withColumn("_part", F.shiftright(F.col("_rid"), 33))
     tagged = tagged.withColumn("_local", F.col("_rid") - F.shiftleft(F.col("_part"), 33))
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    sizes = sizes.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_size").over(Window.orderBy("_part")
-                                       .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    indexed = tagged.join(F.broadcast(sizes.select("_part", "_offset")), "_part")
-    target = F.pmod(F.col("_offset") + F.col("_local"), F.lit(n)).cast("int")
-    out = indexed.withColumn("_target", target)
-    return out.repartitionById(n, F.col("_target")).drop(
-        "_rid", "_part", "_local", "_offset", "_target")
+    up_to_here = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sizes = sizes.select("_part", (F.sum("_size").over(up_to_here) - F.col("_size")).alias("_offset"),
+                         F.sum("_size").over(Window.partitionBy()).alias("_total"))
+    indexed = tagged.join(F.broadcast(sizes), "_part")
+    placed = indexed.withColumn("_target", F.expr(f"CAST((_offset + _local) * {n} DIV _total AS INT)"))
+    placed = placed.drop("_rid", "_part", "_local", "_offset", "_total")
+    blocks = placed.mapInArrow(_pack_rows, "_target int, _rows binary")
+    return blocks.repartitionById(n, F.col("_target")).select("_rows").mapInArrow(_unpack_rows, df.schema)
+
+
+def _pack_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One compressed block for each run of rows with the same last column."""
+    options = pa.ipc.IpcWriteOptions(compression="zstd")
+    for batch in batches:
+        rows = batch.select(range(batch.num_columns - 1))
+        runs = pc.run_end_encode(batch.column(batch.num_columns - 1))
+        start = 0
+        for target, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
+            block = pa.BufferOutputStream()
+            with pa.ipc.new_stream(block, rows.schema, options=options) as writer:
+                writer.write_batch(rows.slice(start, end - start))
+            yield pa.RecordBatch.from_pydict(
+                {"_target": pa.array([target], pa.int32()), "_rows": [block.getvalue().to_pybytes()]})
+            start = end
+
+
+def _unpack_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of compressed blocks, block by block."""
+    for batch in batches:
+        for block in batch.column(0):
+            with pa.ipc.open_stream(block.as_buffer()) as reader:
+                yield from reader
 
 
 def evaluated_once(df: DataFrame, name: str, value: Column) -> DataFrame:

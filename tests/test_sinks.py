@@ -131,6 +131,25 @@ def test_rebalance_sizes_differ_by_at_most_one(spark):
     assert max(sizes) - min(sizes) <= 1
 
 
+def test_rebalanced_rows_are_read_compressed(spark, scratch_dir):
+    """A partition holds an n-th of the table, so its one task must not read
+    much more than the rows' own content. The clicks are made up."""
+    made = spark.range(80_000).select(
+        F.col("id").alias("event_id"),
+        F.when(F.col("id") % 50 > 0, F.concat(F.lit("user"), F.xxhash64("id") % 900)).alias("user_id"),
+        F.concat(F.lit("./prod?id="), F.xxhash64("id", F.lit(1)) % 2000).alias("url"),
+        F.timestamp_millis(F.col("id") * 6000 + F.pmod(F.xxhash64("id"), F.lit(6000))).alias("ts"),
+        F.timestamp_millis(F.col("id") * 6000 + 7000).alias("arrival_ts"))
+    made.union(made.where("event_id < 5")).write.parquet(os.path.join(scratch_dir, "page_events.parquet"))
+    df = click_plans.rebalance_events(spark, scratch_dir, 8)
+    rows = df.collect()
+    assert Counter(rows) == Counter(read_table(spark, scratch_dir, "page_events").collect())
+    last_stage = df._jdf.queryExecution().executedPlan().executedPlan().plan()
+    shuffle = last_stage.collectLeaves().head().shuffle()
+    written = shuffle.metrics().apply("shuffleBytesWritten").value()
+    assert 0 < written < 30 * len(rows)
+
+
 def _plans():
     out = []
     for info in pkgutil.iter_modules(eventide.plans.__path__):
