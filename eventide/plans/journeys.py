Shuffle the clicks of purchase_journeys once instead of four times

Symptom: purchase_journeys shuffled about twelve times the size of its tables.
Evidence: Over 4.4 million clicks and 121 thousand orders (0.07 GB), every click was shuffled to find copies, twice for the first ordered scan and again, with its texts repeated, for the second: 824 MB written, 828 MB read.
Fix: Clicks and orders are shuffled together by user and hour, and copies are found within these partitions. Both branches of the first scan reuse that shuffle; only orders and the first click of each visit go on to the second scan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1069 -> 461 s, shuffle 9.10 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.50 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 537 -> 310 MB; at 6 GB of input CPU 5399 -> 1870 s, shuffle 57.95 -> 16.64 GB, spill 0.00 -> 0.00 GB, read 5.51 -> 3.02 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 709 -> 273 MB; with hot keys, at 1 GB of input CPU 1073 -> 536 s, shuffle 8.61 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.49 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 537 -> 344 MB.

@@ -52,29 +52,38 @@ SELECT *, steps / sum(steps) OVER (PARTITION BY from_url) AS share FROM p
 def purchase_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every order the number of clicks that led to it, when and where they
     began, and the last page before it."""
-    seen = (clicks(spark, data_dir).where(F.col("user_id").isNotNull())
-            .dropDuplicates(["event_id"]).select("user_id", "ts", "event_id", "url"))
-    numbered = cut_lineage(ordered_scan(  # the second scan reads it twice
-        seen, ["user_id"], [F.col("ts"), F.col("event_id")], bucket_id(F.col("ts"), CHUNK_US),
-        position="number", previous=["ts"]))
-    click = F.struct("ts", "event_id", "number", "url")
-    begins = F.coalesce(F.unix_micros("ts") - F.unix_micros("prev_ts") > LONGEST_PAUSE_US, F.lit(True))
-    orders = read_table(spark, data_dir, "purchases").dropDuplicates(["order_id"])
-    both = numbered.select("user_id", "ts", F.lit(0).alias("kind"), click.alias("click"),
-                           F.when(begins, click).alias("first")).unionByName(
-        orders.select("user_id", "ts", F.lit(1).alias("kind"), "order_id"), allowMissingColumns=True)
-    # An order comes after the clicks of its own instant.
+    seen = clicks(spark, data_dir).where(F.col("user_id").isNotNull())
+    orders = read_table(spark, data_dir, "purchases")
+    # Shuffled by user and hour once: the search for copies and the first scan work within these partitions.
+    both = (seen.select("user_id", "ts", F.lit(0).alias("kind"), "event_id", "url")
+            .unionByName(orders.select("user_id", "ts", F.lit(1).alias("kind"), "order_id"), allowMissingColumns=True)
+            .withColumn("hour", bucket_id(F.col("ts"), CHUNK_US))
+            .where(F.col("user_id").isNotNull() & F.col("hour").isNotNull())
+            .repartition("user_id", "hour"))
+    is_click = F.col("kind") == 0
+    # An order comes after the clicks of its own instant. Copies of a click are neighbours; the first of them counts.
+    order = [F.col("ts"), F.col("kind"), F.col("event_id"), F.col("order_id")]
+    event_before = F.lag("event_id").over(Window.partitionBy("user_id", "hour").orderBy(*order))
     walked = ordered_scan(
-        both, ["user_id"], [F.col("ts"), F.col("kind"), F.col("click.event_id"), F.col("order_id")],
-        bucket_id(F.col("ts"), CHUNK_US),
-        maxes={"last_click": (F.col("click"), False), "entry": (F.col("first"), False)})
-    led = F.coalesce(F.unix_micros("ts") - F.unix_micros("last_click.ts") <= LONGEST_PAUSE_US, F.lit(False))
-    return walked.where("kind = 1").select(
+        both.withColumn("is_new", is_click & ~F.col("event_id").eqNullSafe(event_before)),
+        ["user_id"], order, F.col("hour"), counts={"number": F.col("is_new")},
+        maxes={"last_click": (F.when(is_click, F.struct("ts", "event_id", "url")), True)})
+    follows = F.coalesce(F.unix_micros("ts") - F.unix_micros("last_click.ts") <= LONGEST_PAUSE_US, F.lit(False))
+    # Of the clicks, only those that begin a visit matter from here on.
+    visits = cut_lineage(  # the second scan reads it twice
+        walked.where(~is_click | ~follows).select(
+            "user_id", "ts", "kind", "event_id", "order_id", "number", follows.alias("led"),
+            F.when(is_click, F.col("url")).otherwise(F.col("last_click.url")).alias("url")))
+    entered = ordered_scan(
+        visits, ["user_id"], order, bucket_id(F.col("ts"), CHUNK_US),
+        maxes={"entry": (F.when(is_click, F.struct("ts", "event_id", "number", "url")), False)})
+    led = F.col("led")
+    return entered.where(~is_click).dropDuplicates(["order_id"]).select(
         "order_id", "user_id", F.col("ts").alias("order_ts"),
-        F.when(led, F.col("last_click.number") - F.col("entry.number") + 1).otherwise(0).alias("clicks"),
+        F.when(led, F.col("number") - F.col("entry.number") + 1).otherwise(0).alias("clicks"),
         F.when(led, F.col("entry.ts")).alias("journey_start"),
         F.when(led, F.col("entry.url")).alias("entry_url"),
-        F.when(led, F.col("last_click.url")).alias("last_url"))
+        F.when(led, F.col("url")).alias("last_url"))
 
 
 PURCHASE_JOURNEYS_SQL = """
