@@ -33,7 +33,9 @@ def interval_join(left: DataFrame, right: DataFrame, key: str, left_ts: str,
 
     Right rows are bucketed by ``upper - lower``; each left row is copied to
     the (at most two) buckets its interval touches. The equi-join runs on
-    (key, bucket) and the exact bounds are checked after it.
+    (bucket, key) and the exact bounds are checked after it. The bucket comes
+    first, as both sides are sorted by it then: few rows share a bucket, and
+    numbers compare faster than keys. Rows stored by time are nearly in order.
     """
     width = max(upper_us - lower_us, 1)
     lo = F.unix_micros(F.col(left_ts)) + F.lit(lower_us)
@@ -42,7 +44,7 @@ def interval_join(left: DataFrame, right: DataFrame, key: str, left_ts: str,
         "_bucket", F.explode(F.sequence(F.floor(lo / width).cast("long"),
                                         F.floor(hi / width).cast("long"))))
     rb = right.withColumn("_bucket", bucket_id(F.col(right_ts), width))
-    joined = lb.join(rb, on=[key, "_bucket"], how="inner")
+    joined = lb.join(rb, on=["_bucket", key], how="inner")
     r_us = F.unix_micros(F.col(right_ts))
     return joined.where((r_us >= lo) & (r_us <= hi)).drop("_bucket")
 
