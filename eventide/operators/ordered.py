@@ -94,6 +94,7 @@ def ordered_scan(
     max_cols = {n: f"_os_m_{i}" for i, n in enumerate(maxes)}
     flag_cols = {n: f"_os_f_{i}" for i, n in enumerate(counts)}
     val_cols = {n: f"_os_v_{i}" for i, n in enumerate(maxes)}
+    prev_cols = {c: f"{_PREV}_{i}" for i, c in enumerate(previous)}
 
     for name, cond in counts.items():
         work = work.withColumn(flag_cols[name], F.when(cond, 1).otherwise(0).cast("long"))
@@ -105,8 +106,10 @@ def ordered_scan(
     for name, (_, exclusive) in maxes.items():
         frame = before if exclusive else running
         work = work.withColumn(max_cols[name], F.max(val_cols[name]).over(frame))
+    # Column by column: a struct of them would be shuffled beside the columns.
+    for name, col in prev_cols.items():
+        work = work.withColumn(col, F.lag(name).over(local))
     if previous:
-        work = work.withColumn(_PREV, F.lag(F.struct(*previous)).over(local))
         work = work.withColumn(_RN, F.row_number().over(local))
 
     # One summary row per (key, chunk).
@@ -128,10 +131,9 @@ def ordered_scan(
         out = out.withColumn(name, F.col(cnt_cols[name]) + F.col(f"_os_oc_{i}"))
     for i, name in enumerate(maxes):
         out = out.withColumn(name, F.greatest(F.col(max_cols[name]), F.col(f"_os_om_{i}")))
-    if previous:
-        prev = F.when(F.col(_RN) == 1, F.col(_PLAST)).otherwise(F.col(_PREV))
-        for c in previous:
-            out = out.withColumn(prev_prefix + c, prev.getField(c))
+    for name, col in prev_cols.items():
+        last = F.col(_PLAST).getField(name)  # of the chunk before
+        out = out.withColumn(prev_prefix + name, F.when(F.col(_RN) == 1, last).otherwise(F.col(col)))
     drop = [c for c in out.columns if c.startswith("_os_")]
     return out.drop(*drop)
 
